@@ -91,39 +91,57 @@ def k_hop_reach(links: DataFrame, keys: DataFrame, hops: int = 2) -> DataFrame:
     return visited.withColumn("hop", F.col("hop").cast("int"))
 
 
+# Id of the virtual node that gathers the rank of nodes without out-links.
+SINK = -(2 ** 63)
+
+
 def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+             tol: float = 1e-11, max_iter: int = 500, checkpoint_every: int = 10) -> DataFrame:
     """Stationary PageRank of every node (ranks sum to 1).
 
-    Links count with multiplicity; the rank of nodes without out-links is
-    spread evenly over all nodes.  Power iteration runs until the L1 change
-    is below ``tol``; lineage is cut with ``checkpoint`` every few steps.
+    Links count with multiplicity.  The rank of nodes without out-links is
+    gathered by a virtual sink node and handed back evenly to every node, so
+    each power-iteration step is one join and one aggregation with no value
+    returned to the driver.  Every ``checkpoint_every`` steps the ranks are
+    checkpointed to the session's checkpoint folder (cutting lineage) and the
+    L1 change is checked against ``tol``.
     """
-    nodes = node_ids.select("id").distinct().checkpoint()
+    spark = node_ids.sparkSession
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        return df.checkpoint()
+
+    nodes = node_ids.select("id").distinct()
+    if nodes.filter(F.col("id") == SINK).limit(1).count():
+        raise ValueError("node id collides with the sink id")
+    nodes = materialize(nodes, "nodes")
     n = nodes.count()
-    out_deg = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_deg"))
-    weights = (links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
-                    .join(out_deg.withColumnRenamed("id", "src"), "src")
-                    .select("src", "dst", (F.col("_mult") / F.col("_deg")).alias("_w"))).checkpoint()
-    dangling_ids = nodes.join(out_deg, "id", "left_anti").checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    out_deg = links.groupBy(F.col("src")).agg(F.count(F.lit(1)).alias("_deg"))
+    real = (links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
+                 .join(out_deg, "src")
+                 .select("src", "dst", (F.col("_mult") / F.col("_deg")).alias("_w")))
+    to_sink = (nodes.join(out_deg, nodes["id"] == out_deg["src"], "left_anti")
+                    .select(F.col("id").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("_w")))
+    from_sink = nodes.select(F.lit(SINK).alias("src"), F.col("id").alias("dst"),
+                             F.lit(1.0 / n).alias("_w"))
+    weights = materialize(real.unionByName(to_sink).unionByName(from_sink), "weights")
+
     base = (1.0 - damping) / n
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).unionByName(
+        spark.range(1).select(F.lit(SINK).alias("id"), F.lit(0.0).alias("rank")))
+    previous = materialize(ranks, "ranks-0")
+    ranks = previous
     for it in range(1, max_iter + 1):
-        dangling = (ranks.join(dangling_ids, "id", "left_semi")
-                         .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
         incoming = (ranks.join(weights, ranks["id"] == weights["src"])
                          .groupBy(F.col("dst").alias("id"))
                          .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        new = (nodes.join(incoming, "id", "left")
-                    .select("id", (F.lit(base) + F.lit(damping) *
-                                   (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
-        if it % checkpoint_every == 0:
-            new = new.checkpoint()
-            delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-                        .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-            ranks = new
+        ranks = incoming.select("id", F.when(F.col("id") == SINK, F.col("_in"))
+                                .otherwise(F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
+        if it % checkpoint_every == 0 or it == max_iter:
+            ranks = materialize(ranks, f"ranks-{it}")
+            delta = (ranks.join(previous.withColumnRenamed("rank", "_old"), "id")
+                          .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+            previous = ranks
             if delta is not None and delta < tol:
                 break
-        else:
-            ranks = new
-    return ranks
+    return ranks.filter(F.col("id") != SINK)
