@@ -8,7 +8,8 @@ _HERE = pathlib.Path(__file__).parent
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating the expected result of a job, keyed by job name.
 
-    Each ``<name>.sql`` file beside the jobs reads the tables as views named
+    Each ``<name>.sql`` file beside the jobs (here and in ``streaming``) reads the tables as views named
     after them; tests compare the Spark job with it.
     """
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    files = sorted(_HERE.glob("*.sql")) + sorted((_HERE.parent / "streaming").glob("*.sql"))
+    return {p.stem: p.read_text() for p in files}
