@@ -131,17 +131,26 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
         spark.range(1).select(F.lit(SINK).alias("id"), F.lit(0.0).alias("rank")))
     previous = materialize(ranks, "ranks-0")
     ranks = previous
-    for it in range(1, max_iter + 1):
-        incoming = (ranks.join(weights, ranks["id"] == weights["src"])
-                         .groupBy(F.col("dst").alias("id"))
-                         .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        ranks = incoming.select("id", F.when(F.col("id") == SINK, F.col("_in"))
-                                .otherwise(F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
-        if it % checkpoint_every == 0 or it == max_iter:
-            ranks = materialize(ranks, f"ranks-{it}")
-            delta = (ranks.join(previous.withColumnRenamed("rank", "_old"), "id")
-                          .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-            previous = ranks
-            if delta is not None and delta < tol:
-                break
+    # Adaptive execution re-plans the whole remaining block after every stage,
+    # which is quadratic in the block depth; the block's joins and
+    # aggregations are uniform, so plan them once.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for it in range(1, max_iter + 1):
+            incoming = (ranks.join(weights, ranks["id"] == weights["src"])
+                             .groupBy(F.col("dst").alias("id"))
+                             .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
+            ranks = incoming.select("id", F.when(F.col("id") == SINK, F.col("_in"))
+                                    .otherwise(F.lit(base) + F.lit(damping) * F.col("_in"))
+                                    .alias("rank"))
+            if it % checkpoint_every == 0 or it == max_iter:
+                ranks = materialize(ranks, f"ranks-{it}")
+                delta = (ranks.join(previous.withColumnRenamed("rank", "_old"), "id")
+                              .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+                previous = ranks
+                if delta is not None and delta < tol:
+                    break
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     return ranks.filter(F.col("id") != SINK)
