@@ -34,12 +34,23 @@ def poll_succeeded(status: str = "http_status", body: str = "body") -> Column:
                       F.lit(False))
 
 
-def flow_fields(body: str = "body") -> list[Column]:
-    """current_speed, free_flow_speed and confidence from a provider body."""
+FLOW_FIELDS = T.StructType([T.StructField("current_speed", T.DoubleType()),
+                            T.StructField("free_flow_speed", T.DoubleType()),
+                            T.StructField("confidence", T.DoubleType())])
+
+
+def flow_fields(body: str = "body") -> Column:
+    """Generator of current_speed, free_flow_speed and confidence from a provider body.
+
+    The body is parsed once; ``inline`` over a one-element array keeps the
+    optimizer from copying the parser into each field or pushed-down filter.
+    """
     seg = F.from_json(F.col(body), BODY_SCHEMA, {"mode": "PERMISSIVE"}).getField("flowSegmentData")
-    return [seg.getField("currentSpeed").alias("current_speed"),
-            seg.getField("freeFlowSpeed").alias("free_flow_speed"),
-            seg.getField("confidence").alias("confidence")]
+    fields = F.struct(seg.getField("currentSpeed").alias("current_speed"),
+                      seg.getField("freeFlowSpeed").alias("free_flow_speed"),
+                      seg.getField("confidence").alias("confidence"))
+    empty = F.struct(*[F.lit(None).cast("double").alias(f.name) for f in FLOW_FIELDS.fields])
+    return F.inline(F.array(F.coalesce(fields, empty)))
 
 
 def drop_failed_polls(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +64,7 @@ def normalize_responses(spark: SparkSession, root: str) -> DataFrame:
     """Speed fields of every distinct response; failed or empty bodies give nulls."""
     return (tables.poll_responses(spark, root)
                   .select("response_id", "point_id", "http_status",
-                          F.col("fetched_at").alias("timestamp"), *flow_fields()))
+                          F.col("fetched_at").alias("timestamp"), flow_fields()))
 
 
 def attach_points(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +92,7 @@ def wire_readings(responses: DataFrame, points: DataFrame) -> DataFrame:
     ok = responses.filter(poll_succeeded())
     return (ok.join(points.select("point_id", "avenue", "coords"), "point_id")
               .select("response_id", "avenue", "coords", F.col("fetched_at").alias("timestamp"),
-                      *flow_fields()))
+                      flow_fields()))
 
 
 def publish_readings(readings: DataFrame, path: str) -> None:

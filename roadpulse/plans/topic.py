@@ -18,7 +18,7 @@ from roadpulse.functions.congestion import (EMBOUTEILLAGE, bar_color, classify_s
 from roadpulse.operators.ordered import rolling_sums, time_bucket
 from roadpulse.session import work_path
 from roadpulse.sources import tables
-from roadpulse.sources.messages import WIRE_FIELDS, decode_readings, encode_json, parse_value
+from roadpulse.sources.messages import decode_readings, encode_json
 
 ARRIVAL_ORDER = ["publish_ts", "msg_partition", "msg_offset"]
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
@@ -158,8 +158,7 @@ def first_failed_rule() -> F.Column:
 
 def split_valid(messages: DataFrame):
     """Split messages into (scored valid readings, quarantined raw messages)."""
-    decoded = messages.select(*MESSAGE_KEY, "value", parse_value().alias("_r")) \
-                      .select(*MESSAGE_KEY, "value", *[F.col(f"_r.{f}").alias(f) for f in WIRE_FIELDS]) \
+    decoded = decode_readings(messages, keep=(*MESSAGE_KEY, "value")) \
                       .withColumn("failed_rule", first_failed_rule())
     valid = (decoded.filter(F.col("failed_rule").isNull())
                     .drop("value", "failed_rule")

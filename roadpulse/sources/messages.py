@@ -67,10 +67,15 @@ def parse_value(value: str = "value", schema: T.StructType = WIRE_SCHEMA) -> Col
 
 def decode_readings(messages: DataFrame, schema: T.StructType = WIRE_SCHEMA,
                     keep=("msg_partition", "msg_offset")) -> DataFrame:
-    """Flatten each message into the fields of ``schema``, keeping ``keep`` columns."""
+    """Flatten each message into the fields of ``schema``, keeping ``keep`` columns.
+
+    The parsed struct is expanded with ``inline`` over a one-element array.
+    That generator is a barrier for the optimizer: filters on the decoded
+    fields stay above it instead of being pushed down with a copy of the
+    parser per field reference, so each value is parsed exactly once.
+    """
     kept = [c for c in keep if c in messages.columns]
-    return (messages.select(*kept, parse_value("value", schema).alias("_r"))
-                    .select(*kept, *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields]))
+    return messages.select(*kept, F.inline(F.array(parse_value("value", schema))))
 
 
 def encode_json(df: DataFrame, columns=None, alias: str = "value") -> Column:
