@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from roadpulse.functions import timefeatures as TF
 from roadpulse.operators import graph as G
-from roadpulse.operators.ordered import last_value_before
+from roadpulse.operators.neighbors import reach_sums
 from roadpulse.plans.series import (DAY, SERIES_ORDER, add_congestion_lags, congestion_readings,
                                     with_bucket)
 from roadpulse.session import work_root
@@ -35,29 +35,19 @@ SCALE = 100.0
 
 
 def reach_of(spark: SparkSession, root: str, keys: DataFrame, hops: int = 2) -> DataFrame:
-    """(avenue, member, hop) on the avenue graph of the road network."""
-    links = G.avenue_adjacency(tables.road_edges(spark, root, ["u", "v", "names"]))
-    return G.k_hop_reach(links, keys.select("avenue").distinct(), hops)
+    """(avenue, member, hop) on the avenue graph of the road network.
 
+    The reach is small (it grows with the road network, not with readings)
+    and is used several times, so it is checkpointed once.
+    """
+    links = G.avenue_adjacency(tables.road_edges(spark, root, ["u", "v", "names"]))
+    work_root(spark)
+    return G.k_hop_reach(links, keys.select("avenue").distinct(), hops).checkpoint()
 
-def member_congestion(readings: DataFrame, reach: DataFrame,
-                      bucket_seconds: int = DAY) -> DataFrame:
-    """Per (reading, reach member): the member's latest index strictly before the reading.
 
-    ``readings`` has reading_id, avenue, timestamp, congestion_index.
-    Returns (reading_id, avenue, member, hop, seen).
-    """
-    probes = (readings.select("reading_id", "avenue", "timestamp")
-                      .join(reach, "avenue")
-                      .withColumnRenamed("avenue", "_avenue")
-                      .withColumnRenamed("member", "_member"))
-    probes = with_bucket(probes, bucket_seconds)
-    obs = with_bucket(readings.select(F.col("avenue").alias("_member"), "timestamp",
-                                      "reading_id", "congestion_index"), bucket_seconds)
-    out = last_value_before(probes, obs, ["_member"], SERIES_ORDER, "_bucket",
-                            "congestion_index", "seen")
-    return out.select("reading_id", F.col("_avenue").alias("avenue"),
-                      F.col("_member").alias("member"), "hop", "seen")
+def _bucketed(readings: DataFrame, bucket_seconds: int) -> DataFrame:
+    return with_bucket(readings.select("reading_id", "avenue", "timestamp", "congestion_index"),
+                       bucket_seconds)
 
 
 def add_neighbor_congestion(readings: DataFrame, reach: DataFrame,
@@ -67,28 +57,35 @@ def add_neighbor_congestion(readings: DataFrame, reach: DataFrame,
     Members not yet seen are skipped, except the reading's own avenue,
     which counts as 0 until it has been seen.
     """
-    seen = member_congestion(readings, reach, bucket_seconds)
-    value = F.when(F.col("hop") == 0, F.coalesce(F.col("seen"), F.lit(0.0))).otherwise(F.col("seen"))
-    return seen.groupBy("reading_id").agg(F.avg(value).alias("neighbor_congestion"))
+    sums = reach_sums(_bucketed(readings, bucket_seconds), reach, "_bucket")
+    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
+    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
+    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
+    return sums.select("reading_id", (total / (seen + own_unseen)).alias("neighbor_congestion"))
 
 
 def neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Mean latest congestion of each reading's two-hop road neighbourhood."""
     readings = congestion_readings(spark, root)
     reach = reach_of(spark, root, readings)
-    return (add_neighbor_congestion(readings, reach)
-            .join(readings.select("reading_id", "avenue"), "reading_id")
-            .select("reading_id", "avenue", "neighbor_congestion"))
+    sums = reach_sums(_bucketed(readings, DAY), reach, "_bucket")
+    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
+    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
+    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
+    return sums.select("reading_id", "avenue",
+                       (total / (seen + own_unseen)).alias("neighbor_congestion"))
 
 
 def hop_split_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Neighbour congestion split into one-hop and two-hop rings."""
     readings = congestion_readings(spark, root)
-    seen = member_congestion(readings, reach_of(spark, root, readings))
-    ring = seen.groupBy("reading_id").agg(
-        F.avg(F.when(F.col("hop") == 1, F.col("seen"))).alias("hop1_congestion"),
-        F.avg(F.when(F.col("hop") == 2, F.col("seen"))).alias("hop2_congestion"))
-    return readings.select("reading_id").join(ring, "reading_id", "left")
+    sums = reach_sums(_bucketed(readings, DAY), reach_of(spark, root, readings), "_bucket")
+
+    def ring(h):
+        return F.when(F.col(f"seen_{h}") > 0, F.col(f"sum_{h}") / F.col(f"seen_{h}"))
+
+    return sums.select("reading_id", ring(1).alias("hop1_congestion"),
+                       ring(2).alias("hop2_congestion"))
 
 
 def examples(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
