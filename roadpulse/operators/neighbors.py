@@ -26,21 +26,22 @@ from roadpulse.operators.ordered import series_lags
 ORDER = ["timestamp", "reading_id"]
 
 
-def change_events(readings: DataFrame, bucket: str) -> DataFrame:
+def change_events(readings: DataFrame, bucket: str, order=ORDER) -> DataFrame:
     """(avenue, timestamp, reading_id, bucket, delta, first) per reading.
 
     ``delta`` is the value minus the avenue's previous value (the value itself
     for its first reading); ``first`` is 1 for the first reading, else 0.
     """
-    lagged = series_lags(readings.select("avenue", *ORDER, bucket, "congestion_index"),
-                         ["avenue"], ORDER, bucket, ["congestion_index"], 1)
+    lagged = series_lags(readings.select("avenue", *order, bucket, "congestion_index"),
+                         ["avenue"], order, bucket, ["congestion_index"], 1)
     prev = F.col("congestion_index_lag_1")
-    return lagged.select("avenue", *ORDER, bucket,
+    return lagged.select("avenue", *order, bucket,
                          (F.col("congestion_index") - F.coalesce(prev, F.lit(0.0))).alias("delta"),
                          F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
 
 
-def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2)) -> DataFrame:
+def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2),
+               order=ORDER, key: str = "reading_id", probe=None) -> DataFrame:
     """Per reading: sum and count of the latest values of its reach, by hop.
 
     ``readings``: reading_id, avenue, timestamp, congestion_index and a
@@ -48,16 +49,23 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     (avenue, member, hop).  Returns reading_id, avenue and ``sum_<h>``,
     ``seen_<h>`` for each hop ``h``: the sum of the members' latest values
     strictly before the reading, and how many members have one.
+
+    ``order`` names the columns that order readings (a total order) and
+    ``key`` the reading's id column.  ``probe``, when given, is a boolean
+    column: only those readings get a result, the others only count as
+    observations (for example a carried-in state).
     """
-    events = change_events(readings, bucket)
+    events = change_events(readings, bucket, order)
     targets = reach.select(F.col("member").alias("avenue"), F.col("avenue").alias("_target"), "hop")
+    key_type = readings.schema[key].dataType
     fanned = events.join(targets, "avenue").select(
-        "_target", *ORDER, bucket, "hop", "delta", "first", F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_probe"))
-    probes = readings.select(F.col("avenue").alias("_target"), *ORDER, bucket,
-                             F.lit(None).cast("int").alias("hop"), F.lit(0.0).alias("delta"),
-                             F.lit(0).alias("first"), F.lit(0).alias("_kind"),
-                             F.col("reading_id").alias("_probe"))
+        "_target", *order, bucket, "hop", "delta", "first", F.lit(1).alias("_kind"),
+        F.lit(None).cast(key_type).alias("_probe"))
+    probe_rows = readings if probe is None else readings.filter(probe)
+    probes = probe_rows.select(F.col("avenue").alias("_target"), *order, bucket,
+                               F.lit(None).cast("int").alias("hop"), F.lit(0.0).alias("delta"),
+                               F.lit(0).alias("first"), F.lit(0).alias("_kind"),
+                               F.col(key).alias("_probe"))
     u = fanned.unionByName(probes)
 
     sums = []
@@ -65,11 +73,11 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
         on = F.col("hop") == h
         sums += [F.when(on, F.col("delta")).otherwise(F.lit(0.0)).alias(f"_d{h}"),
                  F.when(on, F.col("first")).otherwise(F.lit(0)).alias(f"_f{h}")]
-    u = u.select("_target", *ORDER, bucket, "_kind", "_probe", *sums)
+    u = u.select("_target", *order, bucket, "_kind", "_probe", *sums)
 
     # Probes sort before events at the same position: an event counts only
     # when it is strictly earlier than the reading.
-    w = (Window.partitionBy("_target", bucket).orderBy(*ORDER, "_kind")
+    w = (Window.partitionBy("_target", bucket).orderBy(*order, "_kind")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = u
     for h in hops:
@@ -93,7 +101,7 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
                           *[F.coalesce(F.sum(f"_tf{h}").over(before), F.lit(0)).alias(f"_bf{h}")
                             for h in hops])
     out = at_probes.join(carry, ["_target", bucket])
-    cols = [F.col("_probe").alias("reading_id"), F.col("_target").alias("avenue")]
+    cols = [F.col("_probe").alias(key), F.col("_target").alias("avenue")]
     for h in hops:
         cols += [(F.col(f"_s{h}") + F.col(f"_bd{h}")).alias(f"sum_{h}"),
                  (F.col(f"_c{h}") + F.col(f"_bf{h}")).cast("long").alias(f"seen_{h}")]

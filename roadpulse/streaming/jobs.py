@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from roadpulse.functions import timefeatures as TF
 from roadpulse.functions.congestion import is_missing
 from roadpulse.plans import models, topic
+from roadpulse.operators.neighbors import reach_sums
 from roadpulse.plans.online import reach_of
 from roadpulse.session import fresh_path
 from roadpulse.sources import tables
@@ -281,17 +283,20 @@ def _ordered(pdfs) -> pd.DataFrame:
 
 
 def _lags_step(key, pdfs, state):
-    """Emit each reading with the stored three values, then shift it in."""
+    """Emit each reading with the stored three values, then shift it in (vectorised)."""
     rows = _ordered(pdfs)
-    lags = list(state.get) if state.exists else [0.0, 0.0, 0.0]
-    out = []
-    for p, o, idx in zip(rows.get("msg_partition", []), rows.get("msg_offset", []),
-                         rows.get("congestion_index", [])):
-        out.append((int(p), int(o), key[0], float(idx), *lags))
-        lags = [float(idx), lags[0], lags[1]]
-    state.update(tuple(lags))
-    if out:
-        yield pd.DataFrame(out, columns=LAGS_OUT.fieldNames())
+    prior = list(state.get) if state.exists else [0.0, 0.0, 0.0]
+    if rows.empty:
+        return
+    values = rows["congestion_index"].to_numpy(dtype=float)
+    # Oldest first: lag3, lag2, lag1, then this batch's values.
+    ext = np.concatenate([prior[::-1], values])
+    n = len(values)
+    yield pd.DataFrame({"msg_partition": rows["msg_partition"].to_numpy(),
+                        "msg_offset": rows["msg_offset"].to_numpy(),
+                        "avenue": key[0], "congestion_index": values,
+                        "lag1": ext[2:2 + n], "lag2": ext[1:1 + n], "lag3": ext[0:n]})
+    state.update((float(ext[-1]), float(ext[-2]), float(ext[-3])))
 
 
 def congestion_lag_stream(stream: DataFrame) -> DataFrame:
@@ -320,73 +325,100 @@ def stream_congestion_lags(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------- stateful neighbour congestion
 
-NEIGHBOR_OUT = T.StructType([T.StructField("msg_partition", T.IntegerType()),
-                             T.StructField("msg_offset", T.LongType()),
-                             T.StructField("avenue", T.StringType()),
-                             T.StructField("neighbor_congestion", T.DoubleType())])
-NEIGHBOR_STATE = T.StructType([T.StructField("members", T.ArrayType(T.StringType())),
-                               T.StructField("values", T.ArrayType(T.DoubleType()))])
+NEIGHBOR_BUCKET_SECONDS = 3600
+_FIRST = -(2 ** 63)
 
 
-def _neighbor_step(key, pdfs, state):
-    """Per target avenue: track members' latest values, emit the mean at own readings."""
-    target = key[0]
-    rows = _ordered(pdfs)
-    if state.exists:
-        members, values = state.get
-        latest = dict(zip(members, values))
-    else:
-        latest = {}
-    out = []
-    for p, o, member, idx in zip(rows.get("msg_partition", []), rows.get("msg_offset", []),
-                                 rows.get("member", []), rows.get("congestion_index", [])):
-        if member == target:
-            seen = [v for m, v in latest.items() if m != target]
-            seen.append(latest.get(target, 0.0))
-            out.append((int(p), int(o), target, float(sum(seen) / len(seen))))
-        latest[member] = float(idx)
-    state.update((list(latest.keys()), list(latest.values())))
-    if out:
-        yield pd.DataFrame(out, columns=NEIGHBOR_OUT.fieldNames())
-
-
-def inverse_reach(spark: SparkSession, root: str, hops: int = 2) -> DataFrame:
-    """(member, target): target avenues whose reach holds member, other than itself.
-
-    Computed once from the road network over every named avenue.
-    """
+def full_reach(spark: SparkSession, root: str, hops: int = 2) -> DataFrame:
+    """Reach of every named avenue of the road network, computed once."""
     from roadpulse.operators.graph import edge_avenues
 
     keys = edge_avenues(tables.road_edges(spark, root, ["u", "v", "names"])).select("avenue").distinct()
-    reach = reach_of(spark, root, keys, hops)
-    return (reach.filter(F.col("hop") > 0)
-                 .select(F.col("member").alias("avenue"), F.col("avenue").alias("target")))
+    return reach_of(spark, root, keys, hops)
+
+
+def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame,
+                   bucket_seconds: int = NEIGHBOR_BUCKET_SECONDS):
+    """Neighbour congestion of one micro-batch and the latest values after it.
 
+    ``latest`` (avenue, congestion_index) is the state carried in from the
+    previous batch: each avenue's latest value, placed before every message
+    of this batch.  Only avenues read in this batch are targets, so events
+    fan out to the reaches that can use them.  Returns (results, new latest).
+    """
+    readings = scored_stream(batch).select(
+        "avenue", "congestion_index", "msg_partition", "msg_offset",
+        F.unix_micros("publish_ts").alias("_pos"),
+        F.struct("msg_partition", "msg_offset").alias("_mid"), F.lit(True).alias("_probe"))
+    if latest is not None:
+        carried = latest.select(
+            "avenue", "congestion_index", F.lit(-1).alias("msg_partition"),
+            F.lit(-1).cast("long").alias("msg_offset"), F.lit(_FIRST).alias("_pos"),
+            F.struct(F.lit(-1).alias("msg_partition"), F.lit(-1).cast("long").alias("msg_offset"))
+             .alias("_mid"), F.lit(False).alias("_probe"))
+        readings = readings.unionByName(carried)
+    readings = readings.withColumn(
+        "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+
+    keys = readings.filter("_probe").select("avenue").distinct()
+    known = reach.join(keys, "avenue", "left_semi")
+    unknown = (keys.join(reach.select("avenue").distinct(), "avenue", "left_anti")
+                   .select("avenue", F.col("avenue").alias("member"), F.lit(0).alias("hop")))
+    sums = reach_sums(readings, known.unionByName(unknown), "_bucket",
+                      order=["_pos", "msg_partition", "msg_offset"], key="_mid",
+                      probe=F.col("_probe"))
+    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
+    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
+    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
+    result = sums.select("_mid.msg_partition", "_mid.msg_offset", "avenue",
+                         (total / (seen + own_unseen)).alias("neighbor_congestion"))
+    order = F.struct("_pos", "msg_partition", "msg_offset")
+    new_latest = (readings.groupBy("avenue")
+                          .agg(F.max_by("congestion_index", order).alias("congestion_index")))
+    return result, new_latest
+
+
+def neighbor_writer(output: str, state: str, reach: DataFrame,
+                    bucket_seconds: int = NEIGHBOR_BUCKET_SECONDS):
+    """foreachBatch function: results and latest values stored under the batch id.
+
+    Batch ``b`` reads the latest values saved by batch ``b - 1``; its writes
+    overwrite ``batch_id=b``, so a retried batch replaces what it wrote.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            latest = spark.read.parquet(f"{state}/batch_id={batch_id - 1}")
+        except Exception:  # first batch: nothing seen yet
+            latest = None
+        result, new_latest = neighbor_batch(batch, latest, reach, bucket_seconds)
+        new_latest.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        result.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-def neighbor_stream(stream: DataFrame, inverse: DataFrame) -> DataFrame:
-    """Stream each reading to its own avenue and to every avenue that reaches it."""
-    readings = scored_stream(stream).select(*ARRIVAL, "avenue", "congestion_index")
-    # A stream-static join: the reach table grows with the road network only.
-    fanned = readings.join(inverse, "avenue").withColumn("member", F.col("avenue"))
-    own = readings.withColumn("target", F.col("avenue")).withColumn("member", F.col("avenue"))
-    cols = [*ARRIVAL, "target", "member", "congestion_index"]
-    return (own.select(*cols).unionByName(fanned.select(*cols))
-               .groupBy("target")
-               .applyInPandasWithState(_neighbor_step, NEIGHBOR_OUT, NEIGHBOR_STATE, "append",
-                                       GroupStateTimeout.NoTimeout))
+    return write
 
 
-def start_neighbor_congestion(stream: DataFrame, inverse: DataFrame, output: str,
+def start_neighbor_congestion(stream: DataFrame, reach: DataFrame, output: str,
                               checkpoint: str, trigger: dict | None = None):
-    return _file_sink(neighbor_stream(stream, inverse), output, checkpoint,
-                      trigger or {"processingTime": "0 seconds"})
+    """Neighbour congestion over the stream; latest values kept beside the checkpoint."""
+    w = (stream.writeStream.foreachBatch(neighbor_writer(output, f"{checkpoint}/latest", reach))
+               .option("checkpointLocation", checkpoint))
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All per-batch results written under ``folder``."""
+    return spark.read.parquet(folder).drop("batch_id")
 
 
 def stream_neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the topic through the stateful neighbour operator; return its output."""
+    """Replay the topic through the neighbour operator; return its output."""
     run = fresh_path(spark, "streams", "neighbor_congestion")
-    inverse = inverse_reach(spark, root)
-    q = start_neighbor_congestion(read_topic(spark, _topic_path(root)), inverse, f"{run}/out",
+    reach = full_reach(spark, root)
+    q = start_neighbor_congestion(read_topic(spark, _topic_path(root)), reach, f"{run}/out",
                                   f"{run}/checkpoint", {"availableNow": True})
     _run_to_end(q)
-    return spark.read.parquet(f"{run}/out")
+    return read_batches(spark, f"{run}/out")
