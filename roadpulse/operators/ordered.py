@@ -57,6 +57,8 @@ def series_lags(df: DataFrame, key: list[str], order: list[str], bucket: str,
     (which must be a total order within a key) and partitioned by
     ``(key, bucket)``; ``bucket`` must be non-decreasing along ``order``.
     """
+    # One shuffle by (key, slice) feeds the windows, the tails and the slice list.
+    df = df.repartition(*key, bucket)
     w = Window.partitionBy(*key, bucket).orderBy(*order)
     base = df.withColumn("_rn", F.row_number().over(w))
     for v in values:
@@ -82,6 +84,8 @@ def rolling_sums(df: DataFrame, key: list[str], order: list[str], bucket: str,
     counts).  Same partitioning contract as :func:`series_lags`.
     """
     k = n - 1
+    # One shuffle by (key, slice) feeds the windows, the tails and the slice list.
+    df = df.repartition(*key, bucket)
     w = Window.partitionBy(*key, bucket).orderBy(*order)
     frame = w.rowsBetween(-k, Window.currentRow)
     base = df.withColumn("_rn", F.row_number().over(w))
