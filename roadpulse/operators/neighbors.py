@@ -26,16 +26,16 @@ from roadpulse.operators.ordered import series_lags
 ORDER = ["timestamp", "reading_id"]
 
 
-def change_events(readings: DataFrame, bucket: str, order=ORDER) -> DataFrame:
-    """(avenue, timestamp, reading_id, bucket, delta, first) per reading.
+def change_events(readings: DataFrame, bucket: str, order=ORDER, extra=()) -> DataFrame:
+    """(avenue, order..., bucket, extra..., delta, first) per reading.
 
     ``delta`` is the value minus the avenue's previous value (the value itself
     for its first reading); ``first`` is 1 for the first reading, else 0.
     """
-    lagged = series_lags(readings.select("avenue", *order, bucket, "congestion_index"),
+    lagged = series_lags(readings.select("avenue", *order, bucket, "congestion_index", *extra),
                          ["avenue"], order, bucket, ["congestion_index"], 1)
     prev = F.col("congestion_index_lag_1")
-    return lagged.select("avenue", *order, bucket,
+    return lagged.select("avenue", *order, bucket, *extra,
                          (F.col("congestion_index") - F.coalesce(prev, F.lit(0.0))).alias("delta"),
                          F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
 
@@ -51,29 +51,36 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     strictly before the reading, and how many members have one.
 
     ``order`` names the columns that order readings (a total order) and
-    ``key`` the reading's id column.  ``probe``, when given, is a boolean
+    ``key`` the reading's id column.  ``probe``, when given, names a boolean
     column: only those readings get a result, the others only count as
     observations (for example a carried-in state).
     """
-    events = change_events(readings, bucket, order)
-    targets = reach.select(F.col("member").alias("avenue"), F.col("avenue").alias("_target"), "hop")
-    key_type = readings.schema[key].dataType
-    fanned = events.join(targets, "avenue").select(
-        "_target", *order, bucket, "hop", "delta", "first", F.lit(1).alias("_kind"),
-        F.lit(None).cast(key_type).alias("_probe"))
-    probe_rows = readings if probe is None else readings.filter(probe)
-    probes = probe_rows.select(F.col("avenue").alias("_target"), *order, bucket,
-                               F.lit(None).cast("int").alias("hop"), F.lit(0.0).alias("delta"),
-                               F.lit(0).alias("first"), F.lit(0).alias("_kind"),
-                               F.col(key).alias("_probe"))
-    u = fanned.unionByName(probes)
+    flag = [probe] if probe else []
+    extra = [c for c in (key, *flag) if c not in order]
+    events = change_events(readings, bucket, order, extra)
+    targets = reach.select(F.col("member").alias("_member"), F.col("avenue").alias("_target"), "hop")
+
+    # Each reading yields its probe (kind 0) and its change event (kind 1), so
+    # probes and events come out of one pass over the readings.
+    both = F.inline(F.array(
+        F.struct(F.lit(0).alias("_kind"), F.lit(0.0).alias("_delta"), F.lit(0).alias("_first")),
+        F.struct(F.lit(1).alias("_kind"), F.col("delta").alias("_delta"),
+                 F.col("first").alias("_first"))))
+    rows = events.select("avenue", *order, bucket, *extra, both)
+    if probe:
+        rows = rows.filter((F.col("_kind") == 1) | F.col(probe))
+    # Events go to every avenue whose reach holds their avenue; probes stay home.
+    fanned = (rows.join(targets, (rows["avenue"] == targets["_member"]) & (rows["_kind"] == 1), "left")
+                  .select(F.coalesce("_target", "avenue").alias("_target"), *order, bucket, "hop",
+                          "_kind", F.when(F.col("_kind") == 0, F.col(key)).alias("_probe"),
+                          "_delta", "_first"))
 
     sums = []
     for h in hops:
         on = F.col("hop") == h
-        sums += [F.when(on, F.col("delta")).otherwise(F.lit(0.0)).alias(f"_d{h}"),
-                 F.when(on, F.col("first")).otherwise(F.lit(0)).alias(f"_f{h}")]
-    u = u.select("_target", *order, bucket, "_kind", "_probe", *sums)
+        sums += [F.when(on, F.col("_delta")).otherwise(F.lit(0.0)).alias(f"_d{h}"),
+                 F.when(on, F.col("_first")).otherwise(F.lit(0)).alias(f"_f{h}")]
+    u = fanned.select("_target", *order, bucket, "_kind", "_probe", *sums)
 
     # Probes sort before events at the same position: an event counts only
     # when it is strictly earlier than the reading.
@@ -89,7 +96,8 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     # fan-out then moves one row per member and slice, not one per event.
     member_totals = events.groupBy("avenue", bucket).agg(F.sum("delta").alias("_td"),
                                                          F.sum("first").alias("_tf"))
-    totals = (member_totals.join(targets, "avenue").groupBy("_target", bucket).agg(
+    totals = (member_totals.join(targets, member_totals["avenue"] == targets["_member"])
+              .groupBy("_target", bucket).agg(
         *[F.sum(F.when(F.col("hop") == h, F.col("_td")).otherwise(F.lit(0.0))).alias(f"_td{h}")
           for h in hops],
         *[F.sum(F.when(F.col("hop") == h, F.col("_tf")).otherwise(F.lit(0))).alias(f"_tf{h}")

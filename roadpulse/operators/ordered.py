@@ -6,8 +6,8 @@ These operators therefore partition every series by ``(key, bucket)``, where
 ``bucket`` is a coarse time slice, and compute each slice in its own task.
 What a slice needs from before its start (the last ``k`` rows, or the last
 observed value) is gathered into a small per-slice *carry* and joined only
-onto the first rows of each slice.  The full data is shuffled once; the carry
-holds at most ``k * k`` rows per slice.
+onto the first rows of each slice.  The full data is shuffled once (all
+branches share that shuffle); the carry holds at most ``k`` rows per slice.
 """
 
 from __future__ import annotations
@@ -26,27 +26,34 @@ def carry_before(df: DataFrame, key: list[str], bucket: str, order: list[str],
     """The last ``k`` rows of each series before every non-empty slice.
 
     Returns ``(key..., bucket, _carry)`` where ``_carry`` is an array of
-    ``struct(order..., payload...)``, most recent first, holding up to ``k``
-    rows that precede the slice in ``order`` within the same key.  Those rows
-    all lie in the ``k`` preceding non-empty slices, within each slice's last
-    ``k`` rows, so only those tails are moved.
+    ``struct(order..., payload..., _rest)``, most recent first, holding up to
+    ``k`` rows that precede the slice in ``order`` within the same key.  Those
+    rows all lie in the ``k`` preceding non-empty slices, within each slice's
+    last ``k`` rows, so only those tails are moved.
+
+    Everything is derived in one chain from ``df``'s slice tails (no second
+    pass over ``df``), and every column of ``df`` stays referenced (in
+    ``_rest``), so the scan and shuffle under this branch are identical to the
+    caller's and Spark reuses them instead of shuffling the data again.
     """
-    rows = df.select(*key, bucket, *order, *payload)
+    rest = [c for c in df.columns if c not in (*key, bucket, *order, *payload)]
     w_desc = Window.partitionBy(*key, bucket).orderBy(*[F.col(c).desc() for c in order])
-    tails = rows.withColumn("_rn", F.row_number().over(w_desc)).filter(F.col("_rn") <= k)
-
-    groups = rows.select(*key, bucket).distinct()
+    tails = df.withColumn("_rn", F.row_number().over(w_desc)).filter(F.col("_rn") <= k)
+    # Number the non-empty slices of each key; only tail rows are ranked here.
     w_seq = Window.partitionBy(*key).orderBy(bucket) if key else Window.orderBy(bucket)
-    seq = groups.withColumn("_seq", F.row_number().over(w_seq))
-
-    targets = seq.select(*key, F.col(bucket).alias("_target"), F.col("_seq").alias("_tseq"))
-    moved = (tails.join(seq, [*key, bucket])
-                  .withColumn("_tseq", F.explode(F.sequence(F.col("_seq") + 1, F.col("_seq") + k)))
-                  .join(targets, [*key, "_tseq"]))
-    item = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
-    return (moved.groupBy(*key, "_target")
-                 .agg(F.slice(F.sort_array(F.collect_list(item), asc=False), 1, k).alias("_carry"))
-                 .withColumnRenamed("_target", bucket))
+    tails = tails.withColumn("_seq", F.dense_rank().over(w_seq))
+    # Offset 0 marks the slice itself (it names the target slice); offsets
+    # 1..k send the tail rows to the k following non-empty slices.
+    spread = (tails.withColumn("_off", F.explode(F.sequence(F.lit(0), F.lit(k))))
+                   .withColumn("_tseq", F.col("_seq") + F.col("_off")))
+    item = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload],
+                    F.struct(*[F.col(c) for c in rest]).alias("_rest"))
+    moved = F.when(F.col("_off") > 0, item)
+    return (spread.groupBy(*key, "_tseq")
+                  .agg(F.max(F.when(F.col("_off") == 0, F.col(bucket))).alias(bucket),
+                       F.slice(F.sort_array(F.collect_list(moved), asc=False), 1, k).alias("_carry"))
+                  .filter(F.col(bucket).isNotNull())
+                  .drop("_tseq"))
 
 
 def series_lags(df: DataFrame, key: list[str], order: list[str], bucket: str,
@@ -57,7 +64,7 @@ def series_lags(df: DataFrame, key: list[str], order: list[str], bucket: str,
     (which must be a total order within a key) and partitioned by
     ``(key, bucket)``; ``bucket`` must be non-decreasing along ``order``.
     """
-    # One shuffle by (key, slice) feeds the windows, the tails and the slice list.
+    # One shuffle by (key, slice) feeds the windows and the slice tails.
     df = df.repartition(*key, bucket)
     w = Window.partitionBy(*key, bucket).orderBy(*order)
     base = df.withColumn("_rn", F.row_number().over(w))
@@ -84,7 +91,7 @@ def rolling_sums(df: DataFrame, key: list[str], order: list[str], bucket: str,
     counts).  Same partitioning contract as :func:`series_lags`.
     """
     k = n - 1
-    # One shuffle by (key, slice) feeds the windows, the tails and the slice list.
+    # One shuffle by (key, slice) feeds the windows and the slice tails.
     df = df.repartition(*key, bucket)
     w = Window.partitionBy(*key, bucket).orderBy(*order)
     frame = w.rowsBetween(-k, Window.currentRow)

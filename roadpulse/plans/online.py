@@ -46,8 +46,10 @@ def reach_of(spark: SparkSession, root: str, keys: DataFrame, hops: int = 2) ->
 
 
 def _bucketed(readings: DataFrame, bucket_seconds: int) -> DataFrame:
-    return with_bucket(readings.select("reading_id", "avenue", "timestamp", "congestion_index"),
-                       bucket_seconds)
+    cols = ["reading_id", "avenue", "timestamp", "congestion_index"]
+    if "_bucket" in readings.columns:
+        cols.append("_bucket")
+    return with_bucket(readings.select(*cols), bucket_seconds)
 
 
 def add_neighbor_congestion(readings: DataFrame, reach: DataFrame,

@@ -21,13 +21,30 @@ SERIES_ORDER = ["timestamp", "reading_id"]
 DAY = 86400
 
 
-def keyed_history(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """Distinct readings that belong to a series (non-null avenue and timestamp)."""
-    return (tables.speed_history(spark, root, columns)
-                  .filter(F.col("avenue").isNotNull() & F.col("timestamp").isNotNull()))
+def keyed_history(spark: SparkSession, root: str, columns=None,
+                  bucket_seconds: int = DAY) -> DataFrame:
+    """Distinct readings that belong to a series (non-null avenue and timestamp).
+
+    Rows carry their time slice ``_bucket`` and come hash-partitioned by
+    ``(avenue, _bucket)``.  Replayed copies share avenue and timestamp, so they
+    are removed inside that same shuffle: the archive is moved once for both
+    the copy removal and the series windows that follow.
+    """
+    cols = list(columns) if columns else list(tables.HISTORY_COLUMNS)
+    cols = ["reading_id", *[c for c in cols if c != "reading_id"]]
+    for c in ("avenue", "timestamp"):
+        if c not in cols:
+            cols.append(c)
+    df = (tables.read_table(spark, root, "speed_history", cols)
+                .filter(F.col("avenue").isNotNull() & F.col("timestamp").isNotNull()))
+    return (with_bucket(df, bucket_seconds).repartition("avenue", "_bucket")
+            .dropDuplicates(["avenue", "_bucket", "reading_id"]))
 
 
 def with_bucket(df: DataFrame, bucket_seconds: int = DAY, seconds: str = "timestamp") -> DataFrame:
+    """Add the time slice ``_bucket`` unless the rows already carry it."""
+    if "_bucket" in df.columns:
+        return df
     return df.withColumn("_bucket", time_bucket(F.col(seconds), bucket_seconds))
 
 
@@ -107,8 +124,8 @@ def add_future_speed(df: DataFrame, horizon: float = 1800.0, tolerance: float =
                      bucket_seconds: int = DAY) -> DataFrame:
     """Append label_speed and label_reading_id: the avenue's first reading in
     ``[t + horizon, t + horizon + tolerance]`` (ties to the smaller reading_id)."""
-    obs = with_bucket(df.select("avenue", "timestamp", "reading_id", "current_speed"),
-                      bucket_seconds)
+    obs = with_bucket(df.select("avenue", "timestamp", "reading_id", "current_speed",
+                                *[c for c in ("_bucket",) if c in df.columns]), bucket_seconds)
     probes = (df.select("avenue", F.col("reading_id").alias("_own"),
                         (F.col("timestamp") + F.lit(float(horizon))).alias("timestamp"))
                 .withColumn("reading_id", F.lit(-(2 ** 63)).cast("long")))

@@ -366,7 +366,7 @@ def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame,
                    .select("avenue", F.col("avenue").alias("member"), F.lit(0).alias("hop")))
     sums = reach_sums(readings, known.unionByName(unknown), "_bucket",
                       order=["_pos", "msg_partition", "msg_offset"], key="_mid",
-                      probe=F.col("_probe"))
+                      probe="_probe")
     total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
     seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
     own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
