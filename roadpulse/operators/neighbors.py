@@ -41,12 +41,13 @@ def change_events(readings: DataFrame, bucket: str, order=ORDER, extra=()) -> Da
 
 
 def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2),
-               order=ORDER, key: str = "reading_id", probe=None) -> DataFrame:
+               order=ORDER, key: str = "reading_id", probe=None, events: DataFrame = None,
+               keep=()) -> DataFrame:
     """Per reading: sum and count of the latest values of its reach, by hop.
 
     ``readings``: reading_id, avenue, timestamp, congestion_index and a
     ``bucket`` column (time slice, non-decreasing in time).  ``reach``:
-    (avenue, member, hop).  Returns reading_id, avenue and ``sum_<h>``,
+    (avenue, member, hop).  Returns reading_id, avenue, the order columns and ``sum_<h>``,
     ``seen_<h>`` for each hop ``h``: the sum of the members' latest values
     strictly before the reading, and how many members have one.
 
@@ -54,10 +55,15 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     ``key`` the reading's id column.  ``probe``, when given, names a boolean
     column: only those readings get a result, the others only count as
     observations (for example a carried-in state).
+
+    ``events`` may be given instead of ``readings`` when the caller already
+    has the change events (``delta``, ``first``); ``keep`` names columns of the
+    events that ride along on each reading's probe into the result.
     """
     flag = [probe] if probe else []
-    extra = [c for c in (key, *flag) if c not in order]
-    events = change_events(readings, bucket, order, extra)
+    extra = [c for c in (key, *flag, *keep) if c not in order]
+    if events is None:
+        events = change_events(readings, bucket, order, extra)
     targets = reach.select(F.col("member").alias("_member"), F.col("avenue").alias("_target"), "hop")
 
     # Each reading yields its probe (kind 0) and its change event (kind 1), so
@@ -70,17 +76,18 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     if probe:
         rows = rows.filter((F.col("_kind") == 1) | F.col(probe))
     # Events go to every avenue whose reach holds their avenue; probes stay home.
+    kept = [F.when(F.col("_kind") == 0, F.col(c)).alias(c) for c in keep]
     fanned = (rows.join(targets, (rows["avenue"] == targets["_member"]) & (rows["_kind"] == 1), "left")
                   .select(F.coalesce("_target", "avenue").alias("_target"), *order, bucket, "hop",
                           "_kind", F.when(F.col("_kind") == 0, F.col(key)).alias("_probe"),
-                          "_delta", "_first"))
+                          "_delta", "_first", *kept))
 
     sums = []
     for h in hops:
         on = F.col("hop") == h
         sums += [F.when(on, F.col("_delta")).otherwise(F.lit(0.0)).alias(f"_d{h}"),
                  F.when(on, F.col("_first")).otherwise(F.lit(0)).alias(f"_f{h}")]
-    u = fanned.select("_target", *order, bucket, "_kind", "_probe", *sums)
+    u = fanned.select("_target", *order, bucket, "_kind", "_probe", *keep, *sums)
 
     # Probes sort before events at the same position: an event counts only
     # when it is strictly earlier than the reading.
@@ -109,7 +116,8 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
                           *[F.coalesce(F.sum(f"_tf{h}").over(before), F.lit(0)).alias(f"_bf{h}")
                             for h in hops])
     out = at_probes.join(carry, ["_target", bucket])
-    cols = [F.col("_probe").alias(key), F.col("_target").alias("avenue")]
+    cols = [F.col("_probe").alias(key), F.col("_target").alias("avenue"), *keep,
+            *[c for c in order if c != key]]
     for h in hops:
         cols += [(F.col(f"_s{h}") + F.col(f"_bd{h}")).alias(f"sum_{h}"),
                  (F.col(f"_c{h}") + F.col(f"_bf{h}")).cast("long").alias(f"seen_{h}")]

@@ -154,6 +154,43 @@ def last_value_before(probes: DataFrame, observations: DataFrame, key: list[str]
              .select(*probe_cols, out))
 
 
+def walk_forward(u: DataFrame, key: list[str], order: list[str], bucket: str,
+                 out: str) -> DataFrame:
+    """Forward as-of walk over probes and observations already in one DataFrame.
+
+    ``u`` holds ``key``, ``order``, ``bucket``, ``_kind`` (1 probe, 0
+    observation) and ``_obs`` (a struct, null on probes).  Returns the probe
+    rows with ``out``: the first observation at or after each probe in
+    ``order`` within its key.  ``u`` is shuffled once by (key, slice); the
+    per-slice first observations that seed earlier slices are aggregated from
+    that same shuffled data.
+    """
+    u = u.repartition(*key, bucket)
+    # Walk each slice backwards: the running last observation is the first at or after.
+    w = (Window.partitionBy(*key, bucket)
+               .orderBy(*[F.col(c).desc() for c in order], F.col("_kind").desc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    walked = u.withColumn("_walk", F.last("_obs", ignorenulls=True).over(w))
+
+    # First observation of each slice (the count keeps every column referenced,
+    # so this branch reads the same shuffled data as the walk above).
+    first = F.min(F.when(F.col("_kind") == 0, F.struct(*[F.col(c) for c in order],
+                                                        F.col("_obs").alias("_o"))))
+    per_bucket = u.groupBy(*key, bucket).agg(
+        first.getField("_o").alias("_bf"),
+        F.count(F.struct(*[F.col(c) for c in u.columns])).alias("_rows"))
+    wb = (Window.partitionBy(*key).orderBy(F.col(bucket).desc()) if key
+          else Window.orderBy(F.col(bucket).desc()))
+    carry = per_bucket.withColumn(
+        "_carry", F.last("_bf", ignorenulls=True).over(
+            wb.rowsBetween(Window.unboundedPreceding, -1))).select(*key, bucket, "_carry")
+
+    return (walked.filter(F.col("_kind") == 1)
+                  .join(carry, [*key, bucket], "left")
+                  .withColumn(out, F.coalesce(F.col("_walk"), F.col("_carry")))
+                  .drop("_walk", "_carry"))
+
+
 def first_value_from(probes: DataFrame, observations: DataFrame, key: list[str],
                      order: list[str], bucket: str, payload: list[str], out: str) -> DataFrame:
     """Forward as-of lookup: for each probe, the first observation at or after it.
@@ -172,21 +209,4 @@ def first_value_from(probes: DataFrame, observations: DataFrame, key: list[str],
         if c not in o.columns:
             o = o.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))
     u = p.unionByName(o.select(*p.columns))
-    # Walk each slice backwards: the running last observation is the first at or after.
-    w = (Window.partitionBy(*key, bucket)
-               .orderBy(*[F.col(c).desc() for c in order], F.col("_kind").desc())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = u.withColumn("_next", F.last("_obs", ignorenulls=True).over(w))
-
-    per_bucket = observations.groupBy(*key, bucket).agg(F.min_by(item, F.struct(*order)).alias("_bf"))
-    groups = probes.select(*key, bucket).distinct().join(per_bucket, [*key, bucket], "full")
-    wb = (Window.partitionBy(*key).orderBy(F.col(bucket).desc()) if key
-          else Window.orderBy(F.col(bucket).desc()))
-    carry = groups.withColumn(
-        "_carry", F.last("_bf", ignorenulls=True).over(
-            wb.rowsBetween(Window.unboundedPreceding, -1))).select(*key, bucket, "_carry")
-
-    return (u.filter(F.col("_kind") == 1)
-             .join(carry, [*key, bucket], "left")
-             .withColumn(out, F.coalesce(F.col("_next"), F.col("_carry")))
-             .select(*probe_cols, out))
+    return walk_forward(u, key, order, bucket, out).select(*probe_cols, out)

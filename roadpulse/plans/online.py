@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from roadpulse.functions import timefeatures as TF
 from roadpulse.operators import graph as G
 from roadpulse.operators.neighbors import reach_sums
-from roadpulse.plans.series import (DAY, SERIES_ORDER, add_congestion_lags, congestion_readings,
-                                    with_bucket)
+from roadpulse.operators.ordered import series_lags
+from roadpulse.plans.series import DAY, SERIES_ORDER, congestion_readings, with_bucket
 from roadpulse.session import work_root
 from roadpulse.sources import tables
 
@@ -91,15 +91,33 @@ def hop_split_congestion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def examples(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
-    """Labelled examples: three lags, neighbour congestion, cyclic hour."""
+    """Labelled examples: three lags, neighbour congestion, cyclic hour.
+
+    One sliced lag pass yields both the three lags and the change events that
+    feed the neighbour sums; the lags ride along on each reading's probe, so
+    no join back to the readings is needed.
+    """
     readings = congestion_readings(spark, root)
-    lags = add_congestion_lags(readings)
-    nb = add_neighbor_congestion(readings, reach_of(spark, root, readings))
-    df = lags.join(nb, "reading_id")
+    lagged = series_lags(_bucketed(readings, DAY), ["avenue"], SERIES_ORDER, "_bucket",
+                         ["congestion_index"], 3)
+    prev = F.col("congestion_index_lag_1")
+    events = lagged.select(
+        "avenue", *SERIES_ORDER, "_bucket",
+        *[F.coalesce(F.col(f"congestion_index_lag_{i}"), F.lit(0.0)).alias(f"lag{i}")
+          for i in (1, 2, 3)],
+        F.col("congestion_index").alias("label"),
+        (F.col("congestion_index") - F.coalesce(prev, F.lit(0.0))).alias("delta"),
+        F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
+    keep = ["timestamp", "label", "lag1", "lag2", "lag3"]
+    sums = reach_sums(None, reach_of(spark, root, readings), "_bucket", events=events,
+                      keep=[c for c in keep if c not in SERIES_ORDER])
+    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
+    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
+    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
+    df = sums.withColumn("neighbor_congestion", total / (seen + own_unseen))
     df = TF.cyclic_hour(df, "timestamp", tz)
     return df.select("reading_id", "avenue", "timestamp",
-                     TF.event_timestamp("timestamp").alias("event_ts"),
-                     F.col("congestion_index").alias("label"), *FEATURES)
+                     TF.event_timestamp("timestamp").alias("event_ts"), "label", *FEATURES)
 
 
 def online_features(spark: SparkSession, root: str) -> DataFrame:

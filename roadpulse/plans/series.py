@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import timefeatures as T
 from roadpulse.functions.congestion import congestion_index, is_missing
-from roadpulse.operators.ordered import first_value_from, series_lags, time_bucket
+from roadpulse.operators.ordered import series_lags, time_bucket, walk_forward
 from roadpulse.sources import tables
 
 SERIES_ORDER = ["timestamp", "reading_id"]
@@ -123,20 +123,32 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 def add_future_speed(df: DataFrame, horizon: float = 1800.0, tolerance: float = 600.0,
                      bucket_seconds: int = DAY) -> DataFrame:
     """Append label_speed and label_reading_id: the avenue's first reading in
-    ``[t + horizon, t + horizon + tolerance]`` (ties to the smaller reading_id)."""
-    obs = with_bucket(df.select("avenue", "timestamp", "reading_id", "current_speed",
-                                *[c for c in ("_bucket",) if c in df.columns]), bucket_seconds)
-    probes = (df.select("avenue", F.col("reading_id").alias("_own"),
-                        (F.col("timestamp") + F.lit(float(horizon))).alias("timestamp"))
-                .withColumn("reading_id", F.lit(-(2 ** 63)).cast("long")))
-    probes = with_bucket(probes, bucket_seconds)
-    hit = first_value_from(probes, obs, ["avenue"], SERIES_ORDER, "_bucket",
-                           ["current_speed"], "_next")
-    in_range = F.col("_next.timestamp") <= F.col("timestamp") + F.lit(float(tolerance))
-    labels = hit.select(F.col("_own").alias("reading_id"),
-                        F.when(in_range, F.col("_next.current_speed")).alias("label_speed"),
-                        F.when(in_range, F.col("_next.reading_id")).alias("label_reading_id"))
-    return df.join(labels, "reading_id")
+    ``[t + horizon, t + horizon + tolerance]`` (ties to the smaller reading_id).
+
+    Every reading yields, in one pass, a probe at ``t + horizon`` (carrying
+    the reading's own columns) and an observation at ``t``; one forward walk
+    per (avenue, slice) then finds each probe's next observation.
+    """
+    own = [c for c in df.columns if c != "_bucket"]
+    shifted = F.col("timestamp") + F.lit(float(horizon))
+    obs_type = "struct<timestamp:double,reading_id:bigint,current_speed:double>"
+    probe = F.struct(F.lit(1).alias("_kind"), shifted.alias("_t"),
+                     F.lit(-(2 ** 63)).cast("long").alias("_id"),
+                     time_bucket(shifted, bucket_seconds).alias("_b"),
+                     F.lit(None).cast(obs_type).alias("_obs"),
+                     F.struct(*[F.col(c) for c in own]).alias("_row"))
+    obs = F.struct(F.lit(0).alias("_kind"), F.col("timestamp").alias("_t"),
+                   F.col("reading_id").alias("_id"),
+                   time_bucket(F.col("timestamp"), bucket_seconds).alias("_b"),
+                   F.struct("timestamp", "reading_id", "current_speed").cast(obs_type).alias("_obs"),
+                   F.lit(None).cast(df.select(F.struct(*[F.col(c) for c in own]).alias("r"))
+                                      .schema["r"].dataType).alias("_row"))
+    u = df.select("avenue", F.inline(F.array(probe, obs)))
+    hit = walk_forward(u, ["avenue"], ["_t", "_id"], "_b", "_next")
+    in_range = F.col("_next.timestamp") <= F.col("_t") + F.lit(float(tolerance))
+    return hit.select("_row.*",
+                      F.when(in_range, F.col("_next.current_speed")).alias("label_speed"),
+                      F.when(in_range, F.col("_next.reading_id")).alias("label_reading_id"))
 
 
 def speed_30min_label(spark: SparkSession, root: str, tolerance: float = 600.0) -> DataFrame:
