@@ -193,3 +193,43 @@ def shadow_predictions(spark: SparkSession, root: str, scale: float = SCALE) ->
     return (ex.join(F.broadcast(weights.select("batch_date", *[f"b{i}" for i in range(1, 7)])),
                     "batch_date")
               .select("reading_id", "batch_date", (F.lit(scale) * dot).alias("prediction")))
+
+
+# Alpha of the predicted ("ghost") map columns, drawn over the observed ones.
+GHOST_ALPHA = 80
+
+
+def predicted_map_layer(spark: SparkSession, root: str, scale: float = SCALE,
+                        elevation_scale: float = 50.0) -> DataFrame:
+    """Map columns of each avenue's latest reading: observed and predicted congestion.
+
+    The observed column is the reading's congestion index; the translucent
+    "ghost" column is the online model's shadow prediction for it, made with
+    the weights from before its day's step.  Heights are the index times
+    ``elevation_scale``; colours follow the status of each value.
+    """
+    from roadpulse.functions.congestion import classify_status, status_color
+    from roadpulse.functions.coords import split_coords
+
+    ex, weights = sgd_replay(spark, root, scale)
+    dot = sum(F.col(f) * F.col(f"b{i + 1}") for i, f in enumerate(FEATURES))
+    # One row per day in the weights table.
+    scored = (ex.join(F.broadcast(weights.select("batch_date", *[f"b{i}" for i in range(1, 7)])),
+                      "batch_date")
+                .select("reading_id", "avenue", "timestamp",
+                        (F.col("label") * F.lit(scale)).alias("congestion_index"),
+                        (F.lit(scale) * dot).alias("predicted_congestion")))
+    latest = (scored.groupBy("avenue")
+                    .agg(F.max_by(F.struct("reading_id", "congestion_index", "predicted_congestion"),
+                                  F.struct("timestamp", "reading_id")).alias("r"))
+                    .select("avenue", "r.*"))
+    coords = tables.speed_history(spark, root, ["coords"]).join(latest.select("reading_id"),
+                                                                "reading_id", "left_semi")
+    df = split_coords(latest.join(coords, "reading_id"))
+    ghost = status_color(classify_status("predicted_congestion"))
+    return df.select(
+        "avenue", "reading_id", "lat", "lon", "congestion_index", "predicted_congestion",
+        (F.col("congestion_index") * F.lit(elevation_scale)).alias("elevation"),
+        (F.col("predicted_congestion") * F.lit(elevation_scale)).alias("predicted_elevation"),
+        status_color(classify_status("congestion_index")).alias("color"),
+        F.concat(F.slice(ghost, 1, 3), F.array(F.lit(GHOST_ALPHA))).alias("predicted_color"))

@@ -40,3 +40,23 @@ def test_steps_chain_and_start_from_zero():
     assert folded[0][2] == [0.0] * 6
     for prev, nxt in zip(folded, folded[1:]):
         assert prev[3] == nxt[2]
+
+
+def test_predicted_map_layer_agrees_with_shadow_predictions(spark, small_root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from roadpulse.plans import online
+
+    layer = online.predicted_map_layer(spark, small_root).toPandas().set_index("reading_id")
+    shadow = online.shadow_predictions(spark, small_root)
+    feats = online.online_features(spark, small_root)
+    w = Window.partitionBy("avenue").orderBy(F.desc("event_ts"), F.desc("reading_id"))
+    latest = (feats.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+                   .join(shadow, "reading_id").toPandas().set_index("reading_id"))
+    assert sorted(layer.index) == sorted(latest.index)
+    for rid, row in layer.iterrows():
+        assert row.predicted_congestion == pytest.approx(latest.loc[rid, "prediction"], rel=1e-9, abs=1e-12)
+        assert row.congestion_index == pytest.approx(latest.loc[rid, "label"])
+        assert row.elevation == pytest.approx(row.congestion_index * 50)
+        assert list(row.predicted_color)[3] == online.GHOST_ALPHA
