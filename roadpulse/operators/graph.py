@@ -107,6 +107,7 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
     L1 change is checked against ``tol``.
     """
     spark = node_ids.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
         return df.checkpoint()
@@ -124,12 +125,16 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
                     .select(F.col("id").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("_w")))
     from_sink = nodes.select(F.lit(SINK).alias("src"), F.col("id").alias("dst"),
                              F.lit(1.0 / n).alias("_w"))
-    weights = materialize(real.unionByName(to_sink).unionByName(from_sink), "weights")
+    # Weights are hash-partitioned by source like the rank vector (which the
+    # aggregation by destination leaves partitioned by id), so each step's
+    # join needs no shuffle: one shuffle per step, for the aggregation.
+    weights = materialize(real.unionByName(to_sink).unionByName(from_sink)
+                          .repartition(parts, "src").sortWithinPartitions("src"), "weights")
 
     base = (1.0 - damping) / n
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).unionByName(
         spark.range(1).select(F.lit(SINK).alias("id"), F.lit(0.0).alias("rank")))
-    previous = materialize(ranks, "ranks-0")
+    previous = materialize(ranks.repartition(parts, "id"), "ranks-0")
     ranks = previous
     # Adaptive execution re-plans the whole remaining block after every stage,
     # which is quadratic in the block depth; the block's joins and
