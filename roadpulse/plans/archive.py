@@ -16,7 +16,7 @@ from roadpulse.functions import timefeatures as T
 from roadpulse.functions.congestion import (EMBOUTEILLAGE, FLUIDE, JAM_AT, MODERATE_AT, MODERE,
                                             bar_color, classify_status, congestion_index,
                                             is_missing, status_color as status_rgba)
-from roadpulse.session import work_path
+from roadpulse.session import latest_version, new_version, work_path
 from roadpulse.sources import tables
 from roadpulse.sources.messages import encode_json
 
@@ -120,16 +120,27 @@ def gold_table(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     return df.select(*tables.HISTORY_COLUMNS, "event_ts", "hour", "day_of_week", "is_weekend")
 
 
-def write_gold(df: DataFrame, path: str) -> None:
-    """Replace the gold table at ``path`` (a rerun leaves the same rows)."""
-    df.write.mode("overwrite").parquet(path)
+def write_gold(df: DataFrame, base: str) -> str:
+    """Write a new version of the gold table below ``base``; returns its folder.
+
+    Readers take the newest version (:func:`read_gold`), so a rebuild replaces
+    the table for them and a rerun never duplicates rows.
+    """
+    target = new_version(base)
+    df.write.parquet(target)
+    return target
+
+
+def read_gold(spark: SparkSession, base: str) -> DataFrame:
+    """The current (newest) version of the gold table."""
+    return spark.read.parquet(latest_version(spark, base))
 
 
-def gold_analytics(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Rebuild the gold table (overwrite) and return it as read back."""
-    target = path or work_path(spark, "gold", "speed_gold")
+def gold_analytics(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Rebuild the gold table from the whole archive and return the current version."""
+    target = base or work_path(spark, "gold", "speed_gold")
     write_gold(gold_table(spark, root), target)
-    return spark.read.parquet(target)
+    return read_gold(spark, target)
 
 
 # ------------------------------------------------------------ aggregations

@@ -3,12 +3,15 @@
 Both are MLlib pipelines fitted on DataFrames built from the whole archive.
 The training set is persisted once and reused for fitting and evaluation;
 the deterministic MD5 split keeps train and test stable across reruns.
-Saved models live below the shared work folder and are overwritten on each
-training run.
+Saved models live below the shared work folder; each training run saves a
+new version and loaders take the newest, so retraining replaces the model
+for its users without deleting the previous one.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.plans.series import forest_training_set, gbt_training_set, split_flag
-from roadpulse.session import work_path
+from roadpulse.session import latest_version, new_version, work_path
 
 GBT_FEATURES = ["avenue_index", "hour", "day_of_week", "speed_lag_1", "speed_lag_2", "trend"]
 FOREST_FEATURES = ["hour", "day_of_week", "current_speed", "free_flow_speed"]
@@ -36,6 +39,13 @@ def forest_model_path(spark: SparkSession) -> str:
     return work_path(spark, "models", "forest_speed_30min")
 
 
+class Trained(NamedTuple):
+    """A fitted pipeline, its scored rows and the persisted rows it was fitted on."""
+    model: PipelineModel
+    scored: DataFrame
+    rows: DataFrame
+
+
 def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("is_train", split_flag("reading_id"))
 
@@ -82,55 +92,70 @@ def _same_predictions(a: DataFrame, b: DataFrame, key: str = "reading_id") -> bo
 
 
 def train_speed_model(spark: SparkSession, root: str, path: str | None = None):
-    """Fit the speed model on the training split, save it, return (model, scored rows)."""
+    """Fit the speed model on the training split and save a new version of it.
+
+    The training rows are persisted for fitting and scoring; the caller
+    releases them (``Trained.rows.unpersist()``) when done.
+    """
     rows = with_split(gbt_training_set(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter("is_train")
     avenues = train.select("avenue").distinct().count()
     model = speed_pipeline(avenues).fit(train)
-    target = path or gbt_model_path(spark)
-    model.write().overwrite().save(target)
+    target = new_version(path or gbt_model_path(spark))
+    model.write().save(target)
     scored = model.transform(rows)
     reloaded = PipelineModel.load(target).transform(rows)
     if not _same_predictions(scored, reloaded):
         raise RuntimeError("reloaded speed model predicts differently")
-    return model, scored
+    return Trained(model, scored, rows)
 
 
 def gbt_speed_training(spark: SparkSession, root: str) -> DataFrame:
     """Train, evaluate and save the boosted-tree speed model; one row per split."""
-    _, scored = train_speed_model(spark, root)
-    return error_report(spark, scored, "current_speed")
+    trained = train_speed_model(spark, root)
+    report = error_report(spark, trained.scored, "current_speed")
+    trained.rows.unpersist()
+    return report
+
+
+def load_model(spark: SparkSession, base: str) -> PipelineModel:
+    """The newest model saved below ``base``."""
+    path = latest_version(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no model saved below {base}")
+    return PipelineModel.load(path)
 
 
-def load_or_train(spark: SparkSession, path: str, train) -> PipelineModel:
-    """Load the model saved at ``path``; train and save it first if there is none."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # no saved model yet
+def load_or_train(spark: SparkSession, base: str, train) -> PipelineModel:
+    """Load the newest model below ``base``; train and save one first if there is none."""
+    if latest_version(spark, base) is None:
         train()
-        return PipelineModel.load(path)
+    return load_model(spark, base)
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
     """Held-out training-set rows scored by the saved speed model."""
-    model = load_or_train(spark, gbt_model_path(spark), lambda: train_speed_model(spark, root))
+    model = load_or_train(spark, gbt_model_path(spark),
+                          lambda: train_speed_model(spark, root).rows.unpersist())
     test = with_split(gbt_training_set(spark, root)).filter(~F.col("is_train"))
     return model.transform(test).select("reading_id", "avenue", "current_speed", "prediction")
 
 
 def train_forest_model(spark: SparkSession, root: str, path: str | None = None):
-    """Fit the 30-minute forest on the training split, save it, return (model, scored rows)."""
+    """Fit the 30-minute forest on the training split and save a new version of it."""
     rows = with_split(forest_training_set(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     model = forest_pipeline().fit(rows.filter("is_train"))
-    target = path or forest_model_path(spark)
-    model.write().overwrite().save(target)
+    target = new_version(path or forest_model_path(spark))
+    model.write().save(target)
     scored = model.transform(rows)
     if not _same_predictions(scored, PipelineModel.load(target).transform(rows)):
         raise RuntimeError("reloaded forest predicts differently")
-    return model, scored
+    return Trained(model, scored, rows)
 
 
 def forest_forecast_training(spark: SparkSession, root: str) -> DataFrame:
     """Train, evaluate and save the 30-minute forest; one row per split."""
-    _, scored = train_forest_model(spark, root)
-    return error_report(spark, scored, "label_speed")
+    trained = train_forest_model(spark, root)
+    report = error_report(spark, trained.scored, "label_speed")
+    trained.rows.unpersist()
+    return report

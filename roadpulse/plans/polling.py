@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from roadpulse.functions import coords as C
 from roadpulse.functions import timefeatures as TF
-from roadpulse.session import work_path
+from roadpulse.session import new_version, work_path
 from roadpulse.sources import tables
 from roadpulse.sources.messages import WIRE_FIELDS, encode_json
 
@@ -101,15 +101,14 @@ def publish_readings(readings: DataFrame, path: str) -> None:
     A file-stream reader (``readStream.text``) or a topic bridge can consume
     the folder; ``response_id`` makes each message traceable to its reply.
     """
-    readings.select(encode_json(readings, ["response_id", *WIRE_FIELDS])) \
-            .write.mode("overwrite").text(path)
+    readings.select(encode_json(readings, ["response_id", *WIRE_FIELDS])).write.text(path)
 
 
 def poll_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Turn successful polls of monitored points into wire readings and publish them."""
     points = tables.road_points(spark, root, ["point_id", "avenue", "coords"])
     readings = wire_readings(tables.poll_responses(spark, root), points)
-    publish_readings(readings, target or work_path(spark, "published", "readings"))
+    publish_readings(readings, new_version(target or work_path(spark, "published", "readings")))
     return readings
 
 

@@ -16,7 +16,7 @@ from roadpulse.functions import timefeatures as T
 from roadpulse.functions.congestion import (EMBOUTEILLAGE, bar_color, classify_status,
                                             congestion_index, is_missing, status_color)
 from roadpulse.operators.ordered import rolling_sums, time_bucket
-from roadpulse.session import work_path
+from roadpulse.session import new_version, work_path
 from roadpulse.sources import tables
 from roadpulse.sources.messages import decode_readings, encode_json
 
@@ -173,7 +173,7 @@ def valid_readings(spark: SparkSession, root: str, quarantine: str | None = None
     """Scorable decoded readings; the rest is written to a quarantine folder."""
     msgs = tables.traffic_messages(spark, root, ["msg_partition", "msg_offset", "value"])
     valid, invalid = split_valid(msgs)
-    invalid.write.mode("overwrite").parquet(quarantine or work_path(spark, "quarantine", "readings"))
+    invalid.write.parquet(new_version(quarantine or work_path(spark, "quarantine", "readings")))
     return valid
 
 

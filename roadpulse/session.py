@@ -76,3 +76,35 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path below the work folder that no earlier run has used."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
+
+# ------------------------------------------------------------ versioned outputs
+#
+# Jobs that "replace" an output (the gold table, saved models, exported graph,
+# per-batch snapshots) never delete what is there: each write goes to a new
+# version folder below the output's base path, and readers take the newest.
+
+VERSION_PREFIX = "v="
+
+
+def new_version(base: str) -> str:
+    """A new, sortable version folder below ``base``."""
+    import time
+
+    return f"{base.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest version folder below ``base``, or None when there is none."""
+    versions = [n for n in child_names(spark, base) if n.startswith(VERSION_PREFIX)]
+    return f"{base.rstrip('/')}/{versions[-1]}" if versions else None

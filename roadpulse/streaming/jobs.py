@@ -172,12 +172,10 @@ def forecast_stream(stream: DataFrame, model, tz: str = "UTC") -> DataFrame:
                          F.col("prediction").alias("predicted_speed_30_min")))
 
 
-def start_live_forecast(stream: DataFrame, model_path: str, output: str, checkpoint: str,
+def start_live_forecast(stream: DataFrame, model_base: str, output: str, checkpoint: str,
                         trigger: dict | None = None):
-    """Load the saved forest once and score the stream into an exactly-once sink."""
-    from pyspark.ml import PipelineModel
-
-    model = PipelineModel.load(model_path)
+    """Load the newest saved forest once and score the stream into an exactly-once sink."""
+    model = models.load_model(stream.sparkSession, model_base)
     return _file_sink(forecast_stream(stream, model), output, checkpoint,
                       trigger or {"processingTime": "0 seconds"})
 
@@ -185,7 +183,7 @@ def start_live_forecast(stream: DataFrame, model_path: str, output: str, checkpo
 def live_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Replay the topic through the live forecaster and return its output."""
     path = models.forest_model_path(spark)
-    models.load_or_train(spark, path, lambda: models.train_forest_model(spark, root))
+    models.load_or_train(spark, path, lambda: models.train_forest_model(spark, root).rows.unpersist())
     run = fresh_path(spark, "streams", "live_forecast")
     q = start_live_forecast(read_topic(spark, _topic_path(root)), path, f"{run}/out",
                             f"{run}/checkpoint", {"availableNow": True})

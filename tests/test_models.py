@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from roadpulse.plans import models, series
@@ -18,12 +17,12 @@ def root():
 
 def test_speed_model(spark, root, tmp_path):
     path = str(tmp_path / "gbt")
-    model, scored = models.train_speed_model(spark, root, path)
+    model, scored, _ = models.train_speed_model(spark, root, path)
     report = {r.split: r for r in models.error_report(spark, scored, "current_speed").collect()}
     assert set(report) == {"train", "test"}
     assert math.isfinite(report["test"].rmse) and report["test"].rmse < report["test"].mean_rmse
     assert scored.filter(~F.isnan("prediction") & F.col("prediction").isNotNull()).count() == scored.count()
-    again = PipelineModel.load(path).transform(scored.drop("prediction", "features", "avenue_index"))
+    again = models.load_model(spark, path).transform(scored.drop("prediction", "features", "avenue_index"))
     diff = (scored.select("reading_id", F.col("prediction").alias("a"))
                   .join(again.select("reading_id", F.col("prediction").alias("b")), "reading_id")
                   .agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0])
@@ -40,7 +39,7 @@ def test_speed_model_features_in_order(spark, root):
 
 def test_forest_model(spark, root, tmp_path):
     path = str(tmp_path / "forest")
-    _, scored = models.train_forest_model(spark, root, path)
+    _, scored, _ = models.train_forest_model(spark, root, path)
     report = {r.split: r for r in models.error_report(spark, scored, "label_speed").collect()}
     assert report["test"].rmse < report["test"].mean_rmse
     assert report["train"].rows + report["test"].rows == series.forest_training_set(spark, root).count()

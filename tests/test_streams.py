@@ -121,8 +121,6 @@ def test_live_forecast_equals_batch_scoring(spark, tmp_path, landed):
     _replay(spark, tmp_path, paths, lambda s, p: jobs.start_live_forecast(
         s, path, str(p / "out"), str(p / "ckpt"), ONCE))
     got = spark.read.parquet(str(tmp_path / "out"))
-    from pyspark.ml import PipelineModel
-
-    batch = jobs.forecast_stream(tables.traffic_messages(spark, root), PipelineModel.load(path))
+    batch = jobs.forecast_stream(tables.traffic_messages(spark, root), models.load_model(spark, path))
     problems = compare(got.toPandas(), batch.select(*got.columns).toPandas())
     assert not problems, problems[:3]
