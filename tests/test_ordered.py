@@ -83,3 +83,25 @@ def test_first_value_from_matches_brute_force(spark):
     for pid, k, t in probe_rows:
         later = sorted((ot, oi) for (ok, ot, oi, _) in rows if ok == k and ot >= t)
         assert got[pid] == (later[0] if later else None)
+
+
+@pytest.mark.parametrize("width", [600, 3600, 10 ** 9])
+def test_series_results_do_not_depend_on_slice_width(spark, small_root, width):
+    from roadpulse.plans import series
+
+    want = series.speed_lags(spark, small_root).toPandas().set_index("reading_id").sort_index()
+    got = (series.add_speed_lags(series.keyed_history(
+               spark, small_root, ["avenue", "timestamp", "current_speed"], width), width)
+           .select("reading_id", "avenue", "current_speed", "speed_lag_1", "speed_lag_2", "trend")
+           .toPandas().set_index("reading_id").sort_index())
+    pd.testing.assert_frame_equal(got, want)
+
+
+def test_rolling_kpis_do_not_depend_on_slice_width(spark, small_root):
+    from roadpulse.plans import topic
+
+    a = topic.rolling_kpis(spark, small_root, bucket_seconds=60).toPandas()
+    b = topic.rolling_kpis(spark, small_root, bucket_seconds=10 ** 9).toPandas()
+    key = ["msg_partition", "msg_offset"]
+    pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True),
+                                  b.sort_values(key).reset_index(drop=True))
