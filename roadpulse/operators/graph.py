@@ -96,7 +96,7 @@ SINK = -(2 ** 63)
 
 
 def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
-             tol: float = 1e-11, max_iter: int = 500, checkpoint_every: int = 10) -> DataFrame:
+             tol: float = 1e-11, max_iter: int = 500, checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank of every node (ranks sum to 1).
 
     Links count with multiplicity.  The rank of nodes without out-links is
@@ -107,7 +107,6 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
     L1 change is checked against ``tol``.
     """
     spark = node_ids.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
         return df.checkpoint()
@@ -125,11 +124,15 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
                     .select(F.col("id").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("_w")))
     from_sink = nodes.select(F.lit(SINK).alias("src"), F.col("id").alias("dst"),
                              F.lit(1.0 / n).alias("_w"))
+    weights = real.unionByName(to_sink).unionByName(from_sink)
+    # Partition count for the loop: about a million weights per partition,
+    # at most the session's shuffle partitions.
+    conf_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(conf_parts, -(-links.count() // 1_000_000)))
     # Weights are hash-partitioned by source like the rank vector (which the
     # aggregation by destination leaves partitioned by id), so each step's
-    # join needs no shuffle: one shuffle per step, for the aggregation.
-    weights = materialize(real.unionByName(to_sink).unionByName(from_sink)
-                          .repartition(parts, "src").sortWithinPartitions("src"), "weights")
+    # join needs no shuffle of the edges: one shuffle per step, of ranks.
+    weights = materialize(weights.repartition(parts, "src").sortWithinPartitions("src"), "weights")
 
     base = (1.0 - damping) / n
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).unionByName(
@@ -141,6 +144,7 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
     # aggregations are uniform, so plan them once.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
         for it in range(1, max_iter + 1):
             incoming = (ranks.join(weights, ranks["id"] == weights["src"])
@@ -158,4 +162,5 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
                     break
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.shuffle.partitions", str(conf_parts))
     return ranks.filter(F.col("id") != SINK)

@@ -8,7 +8,6 @@ a fresh temporary folder, so tests and laptops work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,9 +47,10 @@ def build_session(app_name: str = "roadpulse", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """Shared folder for everything the jobs write.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a new temporary folder is taken and recorded
-    in the session, so later jobs of the same session find the same place.
+    Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
+    already set on its context).  When neither is set and the session runs in
+    local mode, a new temporary folder becomes the context's checkpoint
+    folder, so later jobs of the same session find the same place.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -62,10 +62,8 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder on shared storage; "
             "the jobs write models, archives and checkpoints below it")
-    root = tempfile.mkdtemp(prefix="roadpulse-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
