@@ -79,8 +79,12 @@ def decode_readings(messages: DataFrame, schema: T.StructType = WIRE_SCHEMA,
 
 
 def encode_json(df: DataFrame, columns=None, alias: str = "value") -> Column:
-    """One JSON object per row over ``columns`` (all by default); nulls omitted."""
+    """One JSON object per row over ``columns`` (all by default); nulls omitted.
+
+    Timestamps are written as UTC text to the microsecond, whatever the
+    session time zone.
+    """
     cols = list(columns) if columns else df.columns
     return F.to_json(F.struct(*[F.col(c) for c in cols]),
-                     {"ignoreNullFields": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-                     ).alias(alias)
+                     {"ignoreNullFields": "true", "timeZone": "UTC",
+                      "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias(alias)

@@ -45,3 +45,13 @@ def test_encode_timestamp_to_the_microsecond(spark):
     df = spark.range(1).select(F.timestamp_micros(F.lit(1756684813560752)).alias("t"))
     value = json.loads(df.select(encode_json(df)).first().value)
     assert value == {"t": "2025-09-01T00:00:13.560752Z"}
+
+
+def test_encode_timestamp_is_utc_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.range(1).select(F.timestamp_micros(F.lit(1756684813560752)).alias("t"))
+        value = json.loads(df.select(encode_json(df)).first().value)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert value == {"t": "2025-09-01T00:00:13.560752Z"}
