@@ -88,7 +88,7 @@ def rolling_sums(df: DataFrame, key: list[str], order: list[str], bucket: str,
     """Append ``<value>_sum`` over each row and the ``n - 1`` rows before it, and ``window_rows``.
 
     ``values`` are numeric columns with no nulls (use 0/1 indicators for
-    counts).  Same partitioning contract as :func:`series_lags`.
+    counts).  Partitioned as in :func:`series_lags`.
     """
     k = n - 1
     # One shuffle by (key, slice) feeds the windows and the slice tails.

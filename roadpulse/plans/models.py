@@ -61,7 +61,7 @@ def speed_pipeline(avenues: int, max_iter: int = 20, seed: int = 42) -> Pipeline
     assembler = VectorAssembler(inputCols=GBT_FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="current_speed", maxIter=max_iter,
                        maxDepth=5, stepSize=0.1, lossType="squared",
-                       maxBins=max(32, avenues + 1), seed=seed)
+                       maxBins=max(32, avenues + 1), seed=seed, cacheNodeIds=True)
     return Pipeline(stages=[indexer, assembler, gbt])
 
 

@@ -83,7 +83,7 @@ def test_weekday_and_weekend(spark):
 
 def test_other_zone_shifts_the_hour(spark):
     df = spark.createDataFrame([(1704067199.9,)], "timestamp double")
-    row = df.select(T.hour_of_day("timestamp", "Africa/Casablanca").alias("h"),
+    row = df.select(T.hour_of_day("timestamp", "Europe/Paris").alias("h"),
                     T.calendar_date("timestamp", "Asia/Tokyo").alias("d")).first()
     assert row.h == 0 and str(row.d) == "2024-01-01"
 
