@@ -134,17 +134,17 @@ def add_future_speed(df: DataFrame, horizon: float = 1800.0, tolerance: float =
     obs_type = "struct<timestamp:double,reading_id:bigint,current_speed:double>"
     probe = F.struct(F.lit(1).alias("_kind"), shifted.alias("_t"),
                      F.lit(-(2 ** 63)).cast("long").alias("_id"),
-                     time_bucket(shifted, bucket_seconds).alias("_b"),
+                     time_bucket(shifted, bucket_seconds).alias("_bucket"),
                      F.lit(None).cast(obs_type).alias("_obs"),
                      F.struct(*[F.col(c) for c in own]).alias("_row"))
     obs = F.struct(F.lit(0).alias("_kind"), F.col("timestamp").alias("_t"),
                    F.col("reading_id").alias("_id"),
-                   time_bucket(F.col("timestamp"), bucket_seconds).alias("_b"),
+                   time_bucket(F.col("timestamp"), bucket_seconds).alias("_bucket"),
                    F.struct("timestamp", "reading_id", "current_speed").cast(obs_type).alias("_obs"),
                    F.lit(None).cast(df.select(F.struct(*[F.col(c) for c in own]).alias("r"))
                                       .schema["r"].dataType).alias("_row"))
     u = df.select("avenue", F.inline(F.array(probe, obs)))
-    hit = walk_forward(u, ["avenue"], ["_t", "_id"], "_b", "_next")
+    hit = walk_forward(u, ["avenue"], ["_t", "_id"], "_bucket", "_next")
     in_range = F.col("_next.timestamp") <= F.col("_t") + F.lit(float(tolerance))
     return hit.select("_row.*",
                       F.when(in_range, F.col("_next.current_speed")).alias("label_speed"),

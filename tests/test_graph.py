@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from roadpulse.operators import graph as G
 from roadpulse.plans.online import add_neighbor_congestion
