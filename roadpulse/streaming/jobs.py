@@ -27,6 +27,7 @@ from roadpulse.functions import timefeatures as TF
 from roadpulse.functions.congestion import is_missing
 from roadpulse.plans import models, topic
 from roadpulse.operators.neighbors import reach_sums
+from roadpulse.operators.ordered import series_lags
 from roadpulse.plans.online import reach_of
 from roadpulse.session import fresh_path
 from roadpulse.sources import tables
@@ -420,3 +421,151 @@ def stream_neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
                                   f"{run}/checkpoint", {"availableNow": True})
     _run_to_end(q)
     return read_batches(spark, f"{run}/out")
+
+
+# ------------------------------------------------------ online congestion model
+
+LEARNER_STATE = T.StructType([T.StructField("avenue", T.StringType()),
+                              T.StructField("recent", T.ArrayType(T.DoubleType()))])
+
+
+def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: DataFrame,
+                  scale: float = 100.0, step: float = 0.01, tz: str = "UTC",
+                  bucket_seconds: int = NEIGHBOR_BUCKET_SECONDS):
+    """Features, shadow predictions and one SGD step for one micro-batch.
+
+    ``recent`` (avenue, recent) carries each avenue's last three congestion
+    values (most recent first) from earlier batches; they are placed before
+    this batch's messages, so lags and neighbour values continue across
+    batches.  ``weights`` are the six weights before this batch.  Returns
+    (predictions, moments row, new recent values).
+    """
+    from roadpulse.plans.online import FEATURES, SCALED
+
+    readings = scored_stream(batch).select(
+        "avenue", "congestion_index", "timestamp", "msg_partition", "msg_offset",
+        F.unix_micros("publish_ts").alias("_pos"),
+        F.struct("msg_partition", "msg_offset").alias("_mid"), F.lit(True).alias("_probe"))
+    if recent is not None:
+        carried = (recent.select("avenue", F.posexplode("recent").alias("_i", "congestion_index"))
+                         .select("avenue", "congestion_index",
+                                 F.lit(None).cast("double").alias("timestamp"),
+                                 F.lit(-1).alias("msg_partition"),
+                                 F.lit(-1).cast("long").alias("msg_offset"),
+                                 (F.lit(_FIRST) + F.lit(3) - F.col("_i")).alias("_pos"),
+                                 F.struct(F.lit(-1).alias("msg_partition"),
+                                          F.lit(-1).cast("long").alias("msg_offset")).alias("_mid"),
+                                 F.lit(False).alias("_probe")))
+        readings = readings.unionByName(carried)
+    order = ["_pos", "msg_partition", "msg_offset"]
+    readings = readings.withColumn(
+        "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+    lagged = series_lags(readings, ["avenue"], order, "_bucket", ["congestion_index"], 3)
+    prev = F.col("congestion_index_lag_1")
+    events = lagged.select(
+        "avenue", *order, "_bucket", "_mid", "_probe", "timestamp",
+        *[F.coalesce(F.col(f"congestion_index_lag_{i}"), F.lit(0.0)).alias(f"lag{i}")
+          for i in (1, 2, 3)],
+        F.col("congestion_index").alias("label"),
+        (F.col("congestion_index") - F.coalesce(prev, F.lit(0.0))).alias("delta"),
+        F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
+
+    keys = readings.filter("_probe").select("avenue").distinct()
+    known = reach.join(keys, "avenue", "left_semi")
+    unknown = (keys.join(reach.select("avenue").distinct(), "avenue", "left_anti")
+                   .select("avenue", F.col("avenue").alias("member"), F.lit(0).alias("hop")))
+    sums = reach_sums(None, known.unionByName(unknown), "_bucket", order=order, key="_mid",
+                      probe="_probe", events=events,
+                      keep=["timestamp", "label", "lag1", "lag2", "lag3"])
+    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
+    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
+    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
+    ex = TF.cyclic_hour(sums.withColumn("neighbor_congestion", total / (seen + own_unseen)),
+                        "timestamp", tz)
+    for c in SCALED:
+        ex = ex.withColumn(c, F.col(c) / F.lit(scale))
+    ex = ex.withColumn("label", F.col("label") / F.lit(scale))
+
+    dot = sum(F.col(f) * F.lit(float(w)) for f, w in zip(FEATURES, weights))
+    predictions = ex.select("_mid.msg_partition", "_mid.msg_offset", "avenue",
+                            (F.lit(scale) * dot).alias("prediction"))
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, a in enumerate(FEATURES):
+        for j, b in enumerate(FEATURES):
+            aggs.append(F.avg(F.col(a) * F.col(b)).alias(f"g_{i}_{j}"))
+        aggs.append(F.avg(F.col(a) * F.col("label")).alias(f"b_{i}"))
+    moments = ex.agg(*aggs)
+
+    last = F.max_by(F.struct("congestion_index", "congestion_index_lag_1", "congestion_index_lag_2"),
+                    F.struct(*order))
+    new_recent = (lagged.groupBy("avenue").agg(last.alias("_l"))
+                        .select("avenue", F.filter(F.array("_l.congestion_index",
+                                                           "_l.congestion_index_lag_1",
+                                                           "_l.congestion_index_lag_2"),
+                                                   lambda v: v.isNotNull()).alias("recent")))
+    return predictions, moments, new_recent
+
+
+WEIGHT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())]
+                             + [T.StructField(f"w{i}", T.DoubleType()) for i in range(1, 7)])
+
+
+def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100.0,
+                   step: float = 0.01):
+    """foreachBatch function of the online learner.
+
+    Batch ``b`` reads the recent values and weights saved by batch ``b - 1``,
+    writes its shadow predictions (made with those weights), takes one
+    gradient step over its rows and saves recent values and weights under
+    ``batch_id=b``.  A retried batch rewrites exactly what it wrote before.
+    """
+    from roadpulse.plans.online import replay_weights
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            recent = spark.read.schema(LEARNER_STATE).parquet(f"{state}/recent/batch_id={batch_id - 1}")
+            before = spark.read.parquet(f"{state}/weights/batch_id={batch_id - 1}").first()
+            weights = [before[f"w{i}"] for i in range(1, 7)]
+        except Exception:  # first batch: nothing seen, weights start at zero
+            recent, weights = None, [0.0] * 6
+        predictions, moments, new_recent = learner_batch(batch, recent, weights, reach, scale, step)
+        predictions.write.mode("overwrite").parquet(f"{folder}/predictions/batch_id={batch_id}")
+        row = moments.first()
+        after = weights
+        if row["rows"]:
+            after = replay_weights([{**row.asDict(), "batch_date": None}], step, start=weights)[0][3]
+        spark.createDataFrame([(int(row["rows"]), *map(float, after))], WEIGHT_SCHEMA) \
+             .write.mode("overwrite").parquet(f"{state}/weights/batch_id={batch_id}")
+        new_recent.write.mode("overwrite").parquet(f"{state}/recent/batch_id={batch_id}")
+
+    return write
+
+
+def start_online_learner(stream: DataFrame, reach: DataFrame, folder: str, checkpoint: str,
+                         trigger: dict | None = None):
+    """Train the online congestion model on the stream, one step per micro-batch.
+
+    The reference cadence is one micro-batch a minute (``{"processingTime":
+    "60 seconds"}``).  Recent values and weights are kept beside the
+    checkpoint, under each batch id.
+    """
+    w = (stream.writeStream.foreachBatch(learner_writer(folder, f"{checkpoint}/state", reach))
+               .option("checkpointLocation", checkpoint)
+               .trigger(**(trigger or {"processingTime": "60 seconds"})))
+    return w.start()
+
+
+def read_weights(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Weights after every micro-batch of an online learner run."""
+    return spark.read.parquet(f"{checkpoint}/state/weights")
+
+
+def stream_online_learning(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the topic through the online learner; return the weights after each batch."""
+    run = fresh_path(spark, "streams", "online_learner")
+    q = start_online_learner(read_topic(spark, _topic_path(root)), full_reach(spark, root),
+                             f"{run}/out", f"{run}/checkpoint", {"availableNow": True})
+    _run_to_end(q)
+    return read_weights(spark, f"{run}/checkpoint").select(
+        "batch_id", "rows", *[f"w{i}" for i in range(1, 7)])

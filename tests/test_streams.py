@@ -124,3 +124,48 @@ def test_live_forecast_equals_batch_scoring(spark, tmp_path, landed):
     batch = jobs.forecast_stream(tables.traffic_messages(spark, root), models.load_model(spark, path))
     problems = compare(got.toPandas(), batch.select(*got.columns).toPandas())
     assert not problems, problems[:3]
+
+
+def test_online_learner_steps_once_per_batch_across_restart(spark, tmp_path, landed):
+    import numpy as np
+    import pandas as pd
+
+    from roadpulse.plans.online import FEATURES, replay_weights
+
+    root, paths = landed
+    reach = jobs.full_reach(spark, root)
+    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_online_learner(
+        s, reach, str(p / "out"), str(p / "ckpt"), ONCE))
+    weights = jobs.read_weights(spark, str(tmp_path / "ckpt")).toPandas().sort_values("batch_id")
+    assert list(weights["batch_id"]) == list(range(PIECES))
+
+    # Expected: the stream twins' features over arrival order, one gradient step per piece.
+    key = ["msg_partition", "msg_offset"]
+    lags = duckdb_run(root, SQL["stream_congestion_lags"])
+    nb = duckdb_run(root, SQL["stream_neighbor_congestion"])
+    times = duckdb_run(root, SQL["decode_readings"])[key + ["timestamp"]]
+    ex = lags.merge(nb[key + ["neighbor_congestion"]], on=key).merge(times, on=key)
+    piece = pd.concat([spark.read.parquet(p).select(*key).toPandas().assign(batch=i)
+                       for i, p in enumerate(paths)])
+    ex = ex.merge(piece, on=key)
+    secs = np.floor(ex["timestamp"]).astype("int64") % 86400
+    h = secs // 3600 + (secs % 3600 // 60) / 60.0
+    ex["hour_sin"], ex["hour_cos"] = np.sin(2 * np.pi * h / 24), np.cos(2 * np.pi * h / 24)
+    for c in ["lag1", "lag2", "lag3", "neighbor_congestion"]:
+        ex[c] = ex[c] / 100.0
+    ex["label"] = ex["congestion_index"] / 100.0
+    moments = []
+    for b in range(PIECES):
+        part = ex[ex["batch"] == b]
+        x = part[FEATURES].to_numpy()
+        y = part["label"].to_numpy()
+        row = {"batch_date": b, "rows": len(part)}
+        g, v = x.T @ x / len(y), x.T @ y / len(y)
+        for i in range(6):
+            row[f"b_{i}"] = v[i]
+            for j in range(6):
+                row[f"g_{i}_{j}"] = g[i, j]
+        moments.append(row)
+    for (b, rows, _, after), (_, got) in zip(replay_weights(moments), weights.iterrows()):
+        assert got["rows"] == rows
+        assert [got[f"w{i}"] for i in range(1, 7)] == pytest.approx(after, rel=1e-9, abs=1e-15)
