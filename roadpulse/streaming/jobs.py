@@ -92,6 +92,20 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, partiti
     return w.start()
 
 
+def preview(df: DataFrame, rows: int = 20, trigger: dict | None = None):
+    """Print a DataFrame for a person to look at: ``show`` in batch, a console sink on a stream.
+
+    Returns the streaming query (or None in batch).
+    """
+    if not df.isStreaming:
+        df.show(rows, truncate=False)
+        return None
+    w = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
 # ------------------------------------------------------------- speed layer
 
 ENRICHED_SCHEMA = T.StructType(

@@ -169,3 +169,12 @@ def test_online_learner_steps_once_per_batch_across_restart(spark, tmp_path, lan
     for (b, rows, _, after), (_, got) in zip(replay_weights(moments), weights.iterrows()):
         assert got["rows"] == rows
         assert [got[f"w{i}"] for i in range(1, 7)] == pytest.approx(after, rel=1e-9, abs=1e-15)
+
+
+def test_preview_prints_batches_and_streams(spark, landed, capsys):
+    root, paths = landed
+    assert jobs.preview(tables.road_points(spark, root), rows=3) is None
+    q = jobs.preview(jobs.read_topic(spark, paths[0]).select("msg_offset"), rows=2,
+                     trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
