@@ -18,6 +18,7 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -401,6 +402,7 @@ def neighbor_writer(output: str, state: str, reach: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             latest = spark.read.parquet(f"{state}/batch_id={batch_id - 1}")
         except Exception:  # first batch: nothing seen yet
@@ -408,6 +410,7 @@ def neighbor_writer(output: str, state: str, reach: DataFrame,
         result, new_latest = neighbor_batch(batch, latest, reach, bucket_seconds)
         new_latest.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
         result.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
@@ -500,6 +503,8 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
         ex = ex.withColumn(c, F.col(c) / F.lit(scale))
     ex = ex.withColumn("label", F.col("label") / F.lit(scale))
 
+    # Predictions and moments both read the examples: compute them once per batch.
+    ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     dot = sum(F.col(f) * F.lit(float(w)) for f, w in zip(FEATURES, weights))
     predictions = ex.select("_mid.msg_partition", "_mid.msg_offset", "avenue",
                             (F.lit(scale) * dot).alias("prediction"))
@@ -517,7 +522,7 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
                                                            "_l.congestion_index_lag_1",
                                                            "_l.congestion_index_lag_2"),
                                                    lambda v: v.isNotNull()).alias("recent")))
-    return predictions, moments, new_recent
+    return predictions, moments, new_recent, ex
 
 
 WEIGHT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())]
@@ -537,13 +542,15 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             recent = spark.read.schema(LEARNER_STATE).parquet(f"{state}/recent/batch_id={batch_id - 1}")
             before = spark.read.parquet(f"{state}/weights/batch_id={batch_id - 1}").first()
             weights = [before[f"w{i}"] for i in range(1, 7)]
         except Exception:  # first batch: nothing seen, weights start at zero
             recent, weights = None, [0.0] * 6
-        predictions, moments, new_recent = learner_batch(batch, recent, weights, reach, scale, step)
+        predictions, moments, new_recent, ex = learner_batch(batch, recent, weights, reach, scale,
+                                                             step)
         predictions.write.mode("overwrite").parquet(f"{folder}/predictions/batch_id={batch_id}")
         row = moments.first()
         after = weights
@@ -552,6 +559,8 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
         spark.createDataFrame([(int(row["rows"]), *map(float, after))], WEIGHT_SCHEMA) \
              .write.mode("overwrite").parquet(f"{state}/weights/batch_id={batch_id}")
         new_recent.write.mode("overwrite").parquet(f"{state}/recent/batch_id={batch_id}")
+        ex.unpersist()
+        batch.unpersist()
 
     return write
 
