@@ -93,10 +93,8 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     # when it is strictly earlier than the reading.
     w = (Window.partitionBy("_target", bucket).orderBy(*order, "_kind")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = u
-    for h in hops:
-        running = (running.withColumn(f"_s{h}", F.sum(f"_d{h}").over(w))
-                          .withColumn(f"_c{h}", F.sum(f"_f{h}").over(w)))
+    running = u.withColumns({**{f"_s{h}": F.sum(f"_d{h}").over(w) for h in hops},
+                             **{f"_c{h}": F.sum(f"_f{h}").over(w) for h in hops}})
     at_probes = running.filter(F.col("_kind") == 0)
 
     # Per-slice totals are summed per member first, then fanned out: the

@@ -67,19 +67,16 @@ def series_lags(df: DataFrame, key: list[str], order: list[str], bucket: str,
     # One shuffle by (key, slice) feeds the windows and the slice tails.
     df = df.repartition(*key, bucket)
     w = Window.partitionBy(*key, bucket).orderBy(*order)
-    base = df.withColumn("_rn", F.row_number().over(w))
-    for v in values:
-        for i in range(1, k + 1):
-            base = base.withColumn(f"{v}_lag_{i}", F.lag(v, i).over(w))
+    base = df.withColumns({"_rn": F.row_number().over(w),
+                           **{f"{v}_lag_{i}": F.lag(v, i).over(w)
+                              for v in values for i in range(1, k + 1)}})
 
     carry = carry_before(df, key, bucket, order, values, k)
     heads = base.filter(F.col("_rn") <= k).join(carry, [*key, bucket], "left")
-    for v in values:
-        for i in range(1, k + 1):
-            from_carry = F.get(F.col("_carry"), F.lit(i) - F.col("_rn")).getField(v)
-            heads = heads.withColumn(f"{v}_lag_{i}",
-                                     F.when(F.col("_rn") > i, F.col(f"{v}_lag_{i}")).otherwise(from_carry))
-    heads = heads.drop("_carry")
+    heads = heads.withColumns({
+        f"{v}_lag_{i}": F.when(F.col("_rn") > i, F.col(f"{v}_lag_{i}")).otherwise(
+            F.get(F.col("_carry"), F.lit(i) - F.col("_rn")).getField(v))
+        for v in values for i in range(1, k + 1)}).drop("_carry")
     return base.filter(F.col("_rn") > k).unionByName(heads).drop("_rn")
 
 
