@@ -37,11 +37,12 @@ SCALE = 100.0
 def reach_of(spark: SparkSession, root: str, keys: DataFrame, hops: int = 2) -> DataFrame:
     """(avenue, member, hop) on the avenue graph of the road network.
 
-    The reach is small (it grows with the road network, not with readings)
-    and is used several times, so it is checkpointed once.
+    The avenue graph and the reach are small (they grow with the road
+    network, not with readings) and each is used several times, so each is
+    checkpointed once.
     """
-    links = G.avenue_adjacency(tables.road_edges(spark, root, ["u", "v", "names"]))
     work_root(spark)
+    links = G.avenue_adjacency(tables.road_edges(spark, root, ["u", "v", "names"])).checkpoint()
     return G.k_hop_reach(links, keys.select("avenue").distinct(), hops).checkpoint()
 
 
