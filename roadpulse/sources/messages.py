@@ -3,7 +3,8 @@
 A message value is UTF-8 JSON of one reading.  Decoding repairs invalid
 UTF-8 (bad bytes become U+FFFD) and parses with a declared schema, so it runs
 as a native expression in both batch and streaming plans.  A missing, null or
-wrongly typed field becomes null; extra keys are ignored; an empty, null or
+wrongly typed field becomes null (a quoted number in a number field, a
+number in a text field); extra keys are ignored; an empty, null or
 unparseable value gives an all-null reading.
 """
 
@@ -57,25 +58,49 @@ def value_text(value: str = "value") -> Column:
     return F.make_valid_utf8(F.col(value).cast("string"))
 
 
-def parse_value(value: str = "value", schema: T.StructType = WIRE_SCHEMA) -> Column:
-    """Parse the message value into a struct of ``schema`` (never null)."""
-    parsed = F.from_json(value_text(value), schema, JSON_OPTIONS)
-    # An unparseable value yields a null struct; expose it as all-null fields.
-    return F.coalesce(parsed, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                         for f in schema.fields]))
+def _strict_text(value: Column) -> Column:
+    """A JSON value kept as a variant, as text only when it is a JSON string."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"),
+                  F.variant_get(value, "$", "string"))
+
+
+def _loose(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.VariantType()) if f.dataType == T.StringType()
+                         else f for f in schema.fields])
+
+
+def parse_loose(value: str = "value", schema: T.StructType = WIRE_SCHEMA) -> Column:
+    """Parse the message value; text fields stay variants (see :func:`typed_fields`)."""
+    return F.from_json(value_text(value), _loose(schema), JSON_OPTIONS)
+
+
+def typed_fields(parsed: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
+    """The struct of ``schema`` from a :func:`parse_loose` column (never null).
+
+    Text fields were read as variants, so a number or other non-string JSON
+    value in a text field becomes null instead of its digits; number fields
+    already come out null for a quoted number.  An unparseable value gives
+    all-null fields.
+    """
+    typed = F.struct(*[(_strict_text(parsed.getField(f.name)) if f.dataType == T.StringType()
+                        else parsed.getField(f.name)).alias(f.name) for f in schema.fields])
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return F.when(parsed.isNotNull(), typed).otherwise(empty)
 
 
 def decode_readings(messages: DataFrame, schema: T.StructType = WIRE_SCHEMA,
                     keep=("msg_partition", "msg_offset")) -> DataFrame:
     """Flatten each message into the fields of ``schema``, keeping ``keep`` columns.
 
-    The parsed struct is expanded with ``inline`` over a one-element array.
-    That generator is a barrier for the optimizer: filters on the decoded
-    fields stay above it instead of being pushed down with a copy of the
-    parser per field reference, so each value is parsed exactly once.
+    The value is parsed once into a column of its own; the typed fields are
+    then expanded with ``inline`` over a one-element array.  That generator is
+    a barrier for the optimizer: filters on the decoded fields stay above it
+    instead of being pushed down with a copy of the parser per field
+    reference, so each value is parsed exactly once.
     """
     kept = [c for c in keep if c in messages.columns]
-    return messages.select(*kept, F.inline(F.array(parse_value("value", schema))))
+    parsed = messages.select(*kept, parse_loose("value", schema).alias("_parsed"))
+    return parsed.select(*kept, F.inline(F.array(typed_fields(F.col("_parsed"), schema))))
 
 
 def encode_json(df: DataFrame, columns=None, alias: str = "value") -> Column:

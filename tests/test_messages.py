@@ -24,6 +24,7 @@ def test_decode_cases(spark):
         None,
         b'{"avenue": "\xff\xfeD", "current_speed": 3}',
         b'{"avenue": "Chemin_des_M\\u00fbriers"}',
+        b'{"avenue": 12, "coords": true, "current_speed": 7}',
     ])
     a = rows[0]
     assert (a.avenue, a.coords, a.timestamp, a.current_speed, a.free_flow_speed, a.confidence) == \
@@ -33,6 +34,7 @@ def test_decode_cases(spark):
         assert all(r[f] is None for f in ("avenue", "coords", "timestamp", "current_speed"))
     assert rows[5].avenue == "��D" and rows[5].current_speed == 3.0
     assert rows[6].avenue == "Chemin_des_Mûriers"
+    assert rows[7].avenue is None and rows[7].coords is None and rows[7].current_speed == 7.0
 
 
 def test_encode_omits_nulls_and_round_trips(spark):
