@@ -76,3 +76,23 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0)
     for i in range(1, n + 1):
         assert got[i] == pytest.approx(r[i - 1], rel=1e-9)
+
+
+def test_hop_rings_worked_example(spark, avenue_links):
+    from roadpulse.operators.neighbors import reach_sums
+
+    readings = spark.createDataFrame(
+        [(1, "D", 1.0, 90.0, 0), (2, "C", 2.0, 60.0, 0), (3, "A", 3.0, 10.0, 1),
+         (4, "B", 4.0, 20.0, 1), (5, "A", 5.0, 50.0, 2)],
+        "reading_id long, avenue string, timestamp double, congestion_index double, _bucket long")
+    reach = G.k_hop_reach(avenue_links, readings.select("avenue").distinct(), 2)
+    rows = {r.reading_id: r for r in reach_sums(readings, reach, "_bucket").collect()}
+
+    def ring(r, h):
+        return None if r[f"seen_{h}"] == 0 else r[f"sum_{h}"] / r[f"seen_{h}"]
+
+    assert [ring(rows[4], 1), ring(rows[4], 2)] == [pytest.approx(35.0), pytest.approx(90.0)]
+    assert [ring(rows[5], 1), ring(rows[5], 2)] == [pytest.approx(20.0), pytest.approx(60.0)]
+    assert [ring(rows[1], 1), ring(rows[1], 2)] == [None, None]
+    # The avenue's own previous value, the hop-0 ring.
+    assert rows[5]["seen_0"] == 1 and rows[5]["sum_0"] == pytest.approx(10.0)
