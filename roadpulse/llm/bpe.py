@@ -14,7 +14,8 @@ gives with special tokens kept: ids joined without white space are not restored.
 from __future__ import annotations
 
 import os
-from itertools import repeat
+import re
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -90,67 +91,84 @@ def agreement(side: list, window: list, begin: int, end: int) -> tuple[int, int]
     return at[0] + 1, at[1] + 1
 
 
+#: Lower-case words of Latin letters in UTF-8: a to z, ß to ÿ without the division sign.
+LATIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+#: A single stop or comma between such a letter and white space is a piece of its own.
+LONE_STOP = re.compile(rb"([.,])(?=[ \n\t\r\x0b\f]|$)(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))")
+#: Stands between texts; this byte occurs in no UTF-8 text.
+BETWEEN = b"\xff"
+
+
+def byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in own]
+    return {b: 256 + k for k, b in enumerate(others)}
+
+
 class WordEncoder:
-    """Encodes columns of texts; remembers up to ``cached`` distinct words."""
+    """Encodes columns of texts; remembers up to about ``cached`` distinct words."""
 
-    def __init__(self, path: str, cached: int = 400_000):
+    def __init__(self, path: str, cached: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         one = lambda s: self.tokenizer.encode(s, add_special_tokens=False).ids
-        if one("one two") != one("one") + one("two"):
-            raise ValueError("the vocabulary keeps white space; texts can't be cut there")
-        self.plain = one("wonder") == [t.id for t in self.tokenizer.model.tokenize("wonder")] == one("WONDER")
+        if one("One two.") != one("one") + one("two") + one("."):
+            raise ValueError("the vocabulary keeps white space or capitals; texts can't be cut into words")
+        self.letters = byte_letters()
+        self.plain = all(one(w) == self._word(w.encode()) for w in ("wonder", "größe", "señoría", "ÿà"))
         self.tree, self.cached = TreeEncoder(self.tokenizer), cached
         self.forget()
 
     def forget(self):
-        self.number, self.used = {}, 0
-        self.start, self.size, self.ids = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.int32)
+        self.number, self.used = {BETWEEN: 0}, 0
+        self.start, self.size = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
+        self.ids = np.zeros(1 << 18, np.int32)
+
+    def _word(self, word: bytes) -> list[int]:
+        """Ids of a lower-case word of Latin letters, straight from the vocabulary's merges."""
+        spelled = word.decode("latin-1") if word.isascii() else word.decode("latin-1").translate(self.letters)
+        return [t.id for t in self.tokenizer.model.tokenize(spelled)]
 
     def learn(self, words: list[bytes]) -> None:
         """Encode words that are new and remember their ids."""
-        found, others = {}, []
-        tokenize = self.tokenizer.model.tokenize
-        for word in words:
-            if self.plain and word.isalpha() and len(word) <= LEAF:  # ASCII letters: one unsplit lower-case word
-                found[word] = [t.id for t in tokenize(word.lower().decode())]
-            elif len(word) > 4 * LEAF:
-                found[word] = self.tree.encode(word.decode())
-            else:
-                others.append(word)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
-        found.update((word, e.ids) for word, e in zip(others, encoded))
+        plain = [w for w in words if self.plain and len(w) <= LEAF and LATIN_WORD.fullmatch(w)]
+        ids = list(map(self._word, plain))
+        rest = set(words).difference(plain)
+        long = [w for w in rest if len(w) > 4 * LEAF]
+        others = list(rest.difference(long))
+        ids += [self.tree.encode(w.decode()) for w in long]
+        ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)]
         n = len(self.number)
-        size = np.fromiter(map(len, found.values()), np.int64, len(found))
-        flat = np.fromiter((i for ids in found.values() for i in ids), np.int32, int(size.sum()))
-        while n + len(found) > len(self.start):
+        size = np.fromiter(map(len, ids), np.int32, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))
+        while n + len(ids) > len(self.start):
             self.start, self.size = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.size))
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.start[n:n + len(found)] = self.used + np.cumsum(size) - size
-        self.size[n:n + len(found)] = size
+        self.start[n:n + len(ids)] = self.used + np.cumsum(size) - size
+        self.size[n:n + len(ids)] = size
         self.ids[self.used:self.used + len(flat)] = flat
         self.used += len(flat)
-        self.number.update(zip(found, range(n, n + len(found))))
+        self.number.update(zip(chain(plain, long, others), range(n, n + len(ids))))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
         if len(self.number) > self.cached:
             self.forget()
-        split = [t.split() for t in column.cast(pa.large_binary()).fill_null(b"").to_pylist()]
-        words = [w for text in split for w in text]
-        number = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+        raw = (b" " + BETWEEN + b" ").join([*column.cast(pa.large_binary()).fill_null(b"").to_pylist(), b""])
+        words = LONE_STOP.sub(rb" \1", raw.lower()).split()
+        number = np.fromiter(map(self.number.get, words, repeat(-1)), np.int32, len(words))
         new = np.flatnonzero(number < 0)
         if len(new):
-            self.learn(list({words[k] for k in new}))
-            number[new] = [self.number[words[k]] for k in new]
+            self.learn(list({words[k] for k in new.tolist()}))
+            number[new] = [self.number[words[k]] for k in new.tolist()]
         size = self.size[number]
         ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(self.start[number] - ends + size, size) + np.arange(total)]
-        at = np.append(0, ends)[np.append(0, np.cumsum([len(text) for text in split]))]
-        return ids, np.diff(at)
+        place = np.repeat(self.start[number] - ends + size, size)
+        place += np.arange(len(place))
+        return self.ids[place], np.diff(ends[number == 0], prepend=0)
 
 
 _encoders: dict[str, WordEncoder] = {}

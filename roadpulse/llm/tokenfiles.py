@@ -170,8 +170,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end: int) -> None:
     def compress(batches):
         codes = Codebook(book.value)
         for batch in batches:
-            for k in range(0, len(batch), 2000):
-                part = batch.slice(k, 2000)
+            for k in range(0, len(batch), 500):
+                part = batch.slice(k, 500)
                 ids, offsets = _binary(part.column(1), "<u4")
                 words, at, within = codes.encode(ids, offsets[1:])
                 marks = [within[a:b:EVERY].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
