@@ -109,7 +109,7 @@ def byte_letters() -> dict[int, int]:
 class WordEncoder:
     """Encodes columns of texts; remembers up to about ``cached`` distinct words."""
 
-    def __init__(self, path: str, cached: int = 250_000):
+    def __init__(self, path: str, cached: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

@@ -236,18 +236,18 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ids = codes.decode(np.frombuffer(row["stream"], ">u4"), np.array(row["checkpoints"], np.int64), pieces)
                 raw, at = ids.astype("<u4").tobytes(), np.append(0, np.cumsum(sizes))
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_id"], pa.int64()), "part": np.full(len(sizes), row["part"], np.int32),
+                    "doc_id": pa.array(row["doc_id"], pa.int64()),
                     "start": at[:-1] + row["before"], "n_tokens": sizes,
                     "ids": pa.array([raw[4 * a:4 * b] for a, b in zip(at[:-1], at[1:])], pa.binary())})
 
     stored = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    documents = stored.mapInArrow(decode, "doc_id long, part int, start long, n_tokens long, ids binary")
-    # One row per file: how many ids the files before it hold.
+    # One row per file, of several million ids each: how many ids the files before it hold.
     sizes = stored.groupBy("part").agg(
         F.max(F.col("before") + F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("size"))
     first = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("first"))
-    return (documents.join(first, "part")
-            .select("doc_id", (F.col("start") + F.col("first")).alias("start"), "n_tokens", "ids"))
+    placed = (stored.join(F.broadcast(first), "part").withColumn("before", F.col("before") + F.col("first"))
+              .select("before", "doc_id", "n_tokens", "stream", "checkpoints"))
+    return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
