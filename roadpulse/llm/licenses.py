@@ -3,7 +3,9 @@
 Each line of a text is normalised (lower case, runs of letters and digits) and
 compared with the notices below by the Dice coefficient of their sets of word
 bigrams.  A line can only reach the threshold if its number of bigrams is close
-enough to a template's, which rules out most lines before any bigram is formed.
+enough to a template's, and if it holds one of a few words that cover so many of
+the template's bigrams that too few are left without them.  Looking for those
+words and for the sizes rules out nearly all lines before a bigram is formed.
 All of it is DataFrame operations.
 
 Nulls, empty texts and lines of one word have no bigrams and match nothing.  A
@@ -12,6 +14,11 @@ line that matches several notices equally well gets the first by name.
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+from math import ceil
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,20 +55,36 @@ def bigrams(tokens: Column) -> Column:
     return F.array_distinct(F.transform(both, lambda p: F.concat_ws(" ", p["a"], p["b"])))
 
 
+def anchors(known: list[list[str]], match: float) -> list[str]:
+    """Words of which every line that reaches the threshold with any template holds at least one.
+
+    A match shares at least match/(2-match) of a template's bigrams, so it can't
+    avoid the words if the bigrams without them are fewer than that.
+    """
+    chosen: list[str] = []
+    spare = lambda pairs: sum(not set(p.split()) & set(chosen) for p in pairs) - ceil(len(pairs) * match / (2 - match) - 1e-9)
+    while short := [pairs for pairs in known if pairs and spare(pairs) >= 0]:
+        covers = Counter(w for pairs in short for p in pairs for w in set(p.split()) if w not in chosen)
+        chosen.append(max(sorted(covers), key=lambda w: (covers[w] * (len(w) - 2), len(w))))
+    return chosen
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, match: float = MATCH) -> DataFrame:
     """doc_id, line (from 0), license and dice of every line that reads like a licence notice."""
     spark = docs.sparkSession
     known = (spark.createDataFrame(list(enumerate(map(list, templates))), "template int, row array<string>")
              .select("template", F.col("row")[0].alias("license"), bigrams(words(F.col("row")[1])).alias("known")))
-    sizes = [row.n for row in known.select(F.size("known").alias("n")).collect()]
+    pairs_of = [row.known for row in known.select("known").collect()]
+    sizes = sorted({len(pairs) for pairs in pairs_of})
     # 2 min(a, b) / (a + b) bounds the coefficient of sets of a and b bigrams.
     fits = lambda a, b: 2 * F.least(a, b) >= match * (a + b)
-    # Repeated bigrams count once, so a line's words only bound its size from above.
-    least = min(-(-n * match // (2 - match)) for n in sizes)
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("doc_id", "line", words(F.col("text")).alias("words")).where(F.size("words") > int(least))
-             .select("doc_id", "line", bigrams(F.col("words")).alias("pairs")).withColumn("n", F.size("pairs"))
-             .where(F.exists(F.array(*map(F.lit, sorted(set(sizes)))), lambda size: fits(F.col("n"), size))))
+    mentions = lambda text: reduce(or_, [F.contains(F.lower(text), F.lit(w)) for w in anchors(pairs_of, match)])
+    lines = (docs.select("doc_id", "text").where(mentions(F.col("text")))
+             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(mentions(F.col("text")))
+             # Exploding a single value keeps the words and pairs from being formed anew for every use.
+             .select("doc_id", "line", F.explode(F.array(bigrams(words(F.col("text"))))).alias("pairs"))
+             .withColumn("n", F.size("pairs"))
+             .where(F.exists(F.array(*map(F.lit, sizes)), lambda size: fits(F.col("n"), size))))
     # The templates are the fixed list above, so their bigrams fit into every task.
     index = known.select("template", "license", F.size("known").alias("size"), F.explode("known").alias("pair"))
     shared = (lines.select("doc_id", "line", "n", F.explode("pairs").alias("pair"))

@@ -18,3 +18,12 @@ def test_notices_equal_sql(spark):
     want = db.sql(licenses.LICENSE_NOTICES_SQL).df()
     key = lambda frame: sorted((r.doc_id, r.line, r.license, round(r.dice, 9)) for r in frame.itertuples())
     assert key(got) == key(want) and len(want) >= 2 * len(notices)
+
+
+def test_every_match_holds_an_anchor():
+    known = [["a bb", "bb ccc", "ccc dd", "dd a"], ["all rights", "rights reserved"], ["xx yy"]]
+    chosen = set(licenses.anchors(known, 0.8))
+    for pairs in known:
+        without = [p for p in pairs if not set(p.split()) & chosen]
+        # Even a line with exactly these pairs and nothing else stays below the threshold.
+        assert 2 * len(without) / (len(without) + len(pairs)) < 0.8
