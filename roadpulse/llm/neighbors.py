@@ -159,7 +159,10 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
                          "entry": pa.array([entry.tolist()], pa.list_(pa.int32())),
                          "ids": pa.array([group["ids"].to_pylist()], pa.list_(pa.list_(pa.int64())))})
 
-    return saved(dealt.groupBy("size", "shard").applyInArrow(build, INDEX), "vector-index")
+    # A partition for every shard: small shards joined in one task would be built one after the other.
+    shards = counts.agg(F.sum("shards")).first()[0] or 1
+    return saved(dealt.repartition(shards, "size", "shard").groupBy("size", "shard").applyInArrow(build, INDEX),
+                 "vector-index")
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, block: int = 2048) -> DataFrame:
