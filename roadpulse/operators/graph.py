@@ -20,7 +20,7 @@ def named_edges(edges: DataFrame, watched: DataFrame) -> DataFrame:
     not grow with the data, so it is broadcast and the edges are filtered in
     place without a shuffle.
     """
-    names = watched.select(F.col("road_name").alias("_watched")).filter(F.col("_watched").isNotNull())
+    names = watched.select(F.col("road_name").alias("_watched")).filter(F.col("_watched") != "")
     return edges.join(F.broadcast(names), F.array_contains(F.col("names"), F.col("_watched")),
                       "left_semi")
 
@@ -158,8 +158,10 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
                 delta = (ranks.join(previous.withColumnRenamed("rank", "_old"), "id")
                               .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
                 previous = ranks
-                if delta is not None and delta < tol:
+                if delta is None or delta < tol:
                     break
+        else:
+            raise RuntimeError(f"PageRank still changes by {delta} after {max_iter} steps")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         spark.conf.set("spark.sql.shuffle.partitions", str(conf_parts))

@@ -8,7 +8,7 @@ whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import coords as C
@@ -24,9 +24,9 @@ SCORE_COLUMNS = ["reading_id", "avenue", "timestamp", "current_speed", "free_flo
 
 
 def scored_history(spark: SparkSession, root: str, columns=SCORE_COLUMNS,
-                   moderate: float = MODERATE_AT, jam: float = JAM_AT) -> DataFrame:
+                   moderate: float = MODERATE_AT, jam: float = JAM_AT, where: Column | None = None) -> DataFrame:
     """Distinct archive readings with ``congestion_index`` and ``status``."""
-    return (tables.speed_history(spark, root, columns)
+    return (tables.speed_history(spark, root, columns, where)
                   .withColumn("congestion_index", congestion_index())
                   .withColumn("status", classify_status("congestion_index", moderate, jam)))
 
@@ -35,8 +35,9 @@ def _valid_index() -> F.Column:
     return F.when(~is_missing("congestion_index"), F.col("congestion_index"))
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("avenue").isNotNull() & F.col("timestamp").isNotNull())
+def keyed_history(spark: SparkSession, root: str) -> DataFrame:
+    """Scored readings that have an avenue and a poll time."""
+    return scored_history(spark, root, where=F.col("avenue").isNotNull() & F.col("timestamp").isNotNull())
 
 
 # ---------------------------------------------------------------- per reading
@@ -104,9 +105,10 @@ def encode_messages(spark: SparkSession, root: str) -> DataFrame:
 def bounding_box_readings(spark: SparkSession, root: str, lat_min: float, lat_max: float,
                           lon_min: float, lon_max: float) -> DataFrame:
     """Distinct readings whose coordinates fall inside the box, bounds included."""
-    df = C.split_coords(tables.speed_history(spark, root, ["avenue", "coords", "current_speed"]))
-    return (df.filter(F.col("lat").between(float(lat_min), float(lat_max))
-                      & F.col("lon").between(float(lon_min), float(lon_max)))
+    inside = (C.latitude().between(float(lat_min), float(lat_max))
+              & C.longitude().between(float(lon_min), float(lon_max)))
+    df = tables.speed_history(spark, root, ["avenue", "coords", "current_speed"], where=inside)
+    return (C.split_coords(df)
               .select("reading_id", "avenue", "lat", "lon", "current_speed"))
 
 
@@ -156,7 +158,7 @@ def status_census(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_congestion_profile(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Mean index and jam share per avenue, weekday and hour of day."""
-    df = _keyed(scored_history(spark, root))
+    df = keyed_history(spark, root)
     df = df.withColumn("day_of_week", T.day_of_week("timestamp", tz)) \
            .withColumn("hour", T.hour_of_day("timestamp", tz))
     return (df.groupBy("avenue", "day_of_week", "hour")
@@ -168,7 +170,7 @@ def hourly_congestion_profile(spark: SparkSession, root: str, tz: str = "UTC") -
 
 def daily_status_summary(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Readings per status and mean index, per avenue and poll date."""
-    df = _keyed(scored_history(spark, root))
+    df = keyed_history(spark, root)
     df = df.withColumn("reading_date", T.calendar_date("timestamp", tz))
     return (df.groupBy("avenue", "reading_date")
               .agg(F.count(F.lit(1)).alias("readings"),
@@ -180,7 +182,7 @@ def daily_status_summary(spark: SparkSession, root: str, tz: str = "UTC") -> Dat
 
 def avenue_latest_status(spark: SparkSession, root: str) -> DataFrame:
     """Each avenue's latest reading (ties to the larger reading_id), scored."""
-    df = _keyed(scored_history(spark, root))
+    df = keyed_history(spark, root)
     latest = F.max_by(F.struct("reading_id", "timestamp", "current_speed", "free_flow_speed",
                                "congestion_index", "status"),
                       F.struct("timestamp", "reading_id"))
@@ -197,7 +199,7 @@ def congestion_percentiles(spark: SparkSession, root: str, accuracy: int = 10000
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so it
     aggregates map-side; rank error is at most ``count / accuracy``.
     """
-    df = _keyed(scored_history(spark, root)).withColumn("hour", T.hour_of_day("timestamp", tz))
+    df = keyed_history(spark, root).withColumn("hour", T.hour_of_day("timestamp", tz))
     q = F.percentile_approx(_valid_index(), [0.5, 0.85], accuracy)
     return (df.groupBy("avenue", "hour")
               .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
@@ -208,7 +210,7 @@ def congestion_percentiles(spark: SparkSession, root: str, accuracy: int = 10000
 def distinct_jammed_avenues(spark: SparkSession, root: str, rsd: float = 0.01,
                             tz: str = "UTC") -> DataFrame:
     """Per poll date, readings and the approximate number of distinct jammed avenues."""
-    df = _keyed(scored_history(spark, root)).withColumn("reading_date",
+    df = keyed_history(spark, root).withColumn("reading_date",
                                                         T.calendar_date("timestamp", tz))
     jammed = F.when(F.col("status") == EMBOUTEILLAGE, F.col("avenue"))
     return (df.groupBy("reading_date")
@@ -237,9 +239,13 @@ def watched_axes_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Archive congestion summary for every watched road, matched by avenue spelling."""
     watched = (tables.watched_roads(spark, root)
                      .withColumn("avenue", F.replace(F.col("road_name"), F.lit(" "), F.lit("_"))))
-    df = scored_history(spark, root, ["avenue", "current_speed", "free_flow_speed"])
-    per_avenue = (df.join(F.broadcast(watched.select("avenue").distinct()), "avenue", "left_semi")
-                    .groupBy("avenue")
+    # Only readings of the few watched roads are shuffled to remove copies.
+    df = (tables.read_table(spark, root, "speed_history", ["reading_id", "avenue", "current_speed", "free_flow_speed"])
+                .join(F.broadcast(watched.select("avenue").distinct()), "avenue", "left_semi")
+                .dropDuplicates(["reading_id"])
+                .withColumn("congestion_index", congestion_index())
+                .withColumn("status", classify_status("congestion_index")))
+    per_avenue = (df.groupBy("avenue")
                     .agg(F.count(F.lit(1)).alias("readings"),
                          F.avg(_valid_index()).alias("avg_congestion"),
                          F.count_if(F.col("status") == EMBOUTEILLAGE).alias("jam_readings")))

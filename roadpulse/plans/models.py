@@ -11,6 +11,7 @@ for its users without deleting the previous one.
 from __future__ import annotations
 
 from typing import NamedTuple
+from zlib import crc32
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.plans.series import forest_training_set, gbt_training_set, split_flag
-from roadpulse.session import latest_version, new_version, work_path
+from roadpulse.session import finish, latest_version, new_version, work_path
 
 GBT_FEATURES = ["avenue_index", "hour", "day_of_week", "speed_lag_1", "speed_lag_2", "trend"]
 FOREST_FEATURES = ["hour", "day_of_week", "current_speed", "free_flow_speed"]
@@ -31,12 +32,17 @@ REPORT_SCHEMA = T.StructType([T.StructField("split", T.StringType()),
                               T.StructField("mean_rmse", T.DoubleType())])
 
 
-def gbt_model_path(spark: SparkSession) -> str:
-    return work_path(spark, "models", "gbt_speed")
+def _model_path(spark: SparkSession, root: str, name: str) -> str:
+    """Models of different data folders are kept apart."""
+    return work_path(spark, "models", f"{name}-{crc32(root.rstrip('/').encode()):08x}")
 
 
-def forest_model_path(spark: SparkSession) -> str:
-    return work_path(spark, "models", "forest_speed_30min")
+def gbt_model_path(spark: SparkSession, root: str) -> str:
+    return _model_path(spark, root, "gbt_speed")
+
+
+def forest_model_path(spark: SparkSession, root: str) -> str:
+    return _model_path(spark, root, "forest_speed_30min")
 
 
 class Trained(NamedTuple):
@@ -101,8 +107,9 @@ def train_speed_model(spark: SparkSession, root: str, path: str | None = None):
     train = rows.filter("is_train")
     avenues = train.select("avenue").distinct().count()
     model = speed_pipeline(avenues).fit(train)
-    target = new_version(path or gbt_model_path(spark))
+    target = new_version(path or gbt_model_path(spark, root))
     model.write().save(target)
+    finish(spark, target)
     scored = model.transform(rows)
     reloaded = PipelineModel.load(target).transform(rows)
     if not _same_predictions(scored, reloaded):
@@ -135,7 +142,7 @@ def load_or_train(spark: SparkSession, base: str, train) -> PipelineModel:
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
     """Held-out training-set rows scored by the saved speed model."""
-    model = load_or_train(spark, gbt_model_path(spark),
+    model = load_or_train(spark, gbt_model_path(spark, root),
                           lambda: train_speed_model(spark, root).rows.unpersist())
     test = with_split(gbt_training_set(spark, root)).filter(~F.col("is_train"))
     return model.transform(test).select("reading_id", "avenue", "current_speed", "prediction")
@@ -145,8 +152,9 @@ def train_forest_model(spark: SparkSession, root: str, path: str | None = None):
     """Fit the 30-minute forest on the training split and save a new version of it."""
     rows = with_split(forest_training_set(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     model = forest_pipeline().fit(rows.filter("is_train"))
-    target = new_version(path or forest_model_path(spark))
+    target = new_version(path or forest_model_path(spark, root))
     model.write().save(target)
+    finish(spark, target)
     scored = model.transform(rows)
     if not _same_predictions(scored, PipelineModel.load(target).transform(rows)):
         raise RuntimeError("reloaded forest predicts differently")

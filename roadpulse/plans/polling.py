@@ -55,8 +55,7 @@ def flow_fields(body: str = "body") -> Column:
 
 def drop_failed_polls(spark: SparkSession, root: str) -> DataFrame:
     """Distinct successful responses with their point, fetch time and body."""
-    return (tables.poll_responses(spark, root)
-                  .filter(poll_succeeded())
+    return (tables.poll_responses(spark, root, where=poll_succeeded())
                   .select("response_id", "point_id", "fetched_at", "body"))
 
 
@@ -107,7 +106,7 @@ def publish_readings(readings: DataFrame, path: str) -> None:
 def poll_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Turn successful polls of monitored points into wire readings and publish them."""
     points = tables.road_points(spark, root, ["point_id", "avenue", "coords"])
-    readings = wire_readings(tables.poll_responses(spark, root), points)
+    readings = wire_readings(tables.poll_responses(spark, root, where=poll_succeeded()), points)
     publish_readings(readings, new_version(target or work_path(spark, "published", "readings")))
     return readings
 

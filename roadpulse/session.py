@@ -11,13 +11,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "roadpulse", master: str | None = None,
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     UTC session time, AQE with partition coalescing and skew-join splitting,
@@ -28,7 +28,6 @@ def build_session(app_name: str = "roadpulse", master: str | None = None,
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,6 +35,8 @@ def build_session(app_name: str = "roadpulse", master: str | None = None,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -80,7 +81,8 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 #
 # Jobs that "replace" an output (the gold table, saved models, exported graph,
 # per-batch snapshots) never delete what is there: each write goes to a new
-# version folder below the output's base path, and readers take the newest.
+# version folder below the output's base path, and readers take the newest one
+# that was finished.
 
 VERSION_PREFIX = "v="
 
@@ -92,17 +94,53 @@ def new_version(base: str) -> str:
     return f"{base.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
 
 
+def _storage(spark: SparkSession, path: str):
+    """The path and its file system, whichever store it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; an error if there is nothing."""
+    p, fs = _storage(spark, path)
+    if not fs.exists(p):
+        raise FileNotFoundError(path)
+    return fs.getFileStatus(p).isDirectory()
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the output folder ``path`` came to its end."""
+    p, fs = _storage(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
+
+
+def finish(spark: SparkSession, path: str) -> None:
+    """Mark an output that consists of several folders as complete."""
+    p, fs = _storage(spark, f"{path}/_SUCCESS")
+    fs.create(p, True).close()
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write a micro-batch's output; nothing happens if an earlier attempt finished it.
+
+    A retried batch has the same input, so its finished output is still right.
+    """
+    if not is_finished(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _storage(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
-    """The newest version folder below ``base``, or None when there is none."""
-    versions = [n for n in child_names(spark, base) if n.startswith(VERSION_PREFIX)]
-    return f"{base.rstrip('/')}/{versions[-1]}" if versions else None
+    """The newest finished version folder below ``base``, or None when there is none."""
+    for name in reversed(child_names(spark, base)):
+        path = f"{base.rstrip('/')}/{name}"
+        if name.startswith(VERSION_PREFIX) and is_finished(spark, path):
+            return path
+    return None

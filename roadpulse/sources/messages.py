@@ -50,7 +50,8 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE"}
+# JSON proper: no NaN, bare or quoted, and no single quotes.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def value_text(value: str = "value") -> Column:

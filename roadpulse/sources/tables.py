@@ -8,7 +8,7 @@ provider replies) with a key-based distinct that aggregates map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 HISTORY_COLUMNS = ("reading_id", "avenue", "coords", "timestamp", "current_speed",
                    "free_flow_speed", "confidence", "archived_at")
@@ -25,21 +25,30 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df.select(*columns) if columns else df
 
 
-def speed_history(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """The reading archive with replayed copies removed: one row per reading_id."""
+def speed_history(spark: SparkSession, root: str, columns=None, where: Column | None = None) -> DataFrame:
+    """The reading archive with replayed copies removed: one row per reading_id.
+
+    ``where`` is applied before copies are removed, so that only the rows it
+    keeps are shuffled; copies are equal in all columns.
+    """
     cols = list(columns) if columns else list(HISTORY_COLUMNS)
     if "reading_id" not in cols:
         cols = ["reading_id", *cols]
-    return read_table(spark, root, "speed_history", cols).dropDuplicates(["reading_id"])
+    rows = read_table(spark, root, "speed_history", cols)
+    return (rows if where is None else rows.where(where)).dropDuplicates(["reading_id"])
+
 
+def poll_responses(spark: SparkSession, root: str, columns=None, where: Column | None = None) -> DataFrame:
+    """Raw provider replies with duplicates removed: one row per response_id.
 
-def poll_responses(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """Raw provider replies with duplicates removed: one row per response_id."""
+    ``where`` is applied before duplicates are removed.
+    """
     cols = list(columns) if columns else ["response_id", "point_id", "fetched_at",
                                           "http_status", "body"]
     if "response_id" not in cols:
         cols = ["response_id", *cols]
-    return read_table(spark, root, "poll_responses", cols).dropDuplicates(["response_id"])
+    rows = read_table(spark, root, "poll_responses", cols)
+    return (rows if where is None else rows.where(where)).dropDuplicates(["response_id"])
 
 
 def road_points(spark: SparkSession, root: str, columns=None) -> DataFrame:

@@ -30,7 +30,7 @@ from roadpulse.plans import models, topic
 from roadpulse.operators.neighbors import reach_sums
 from roadpulse.operators.ordered import series_lags
 from roadpulse.plans.online import reach_of
-from roadpulse.session import fresh_path
+from roadpulse.session import fresh_path, is_folder, write_once
 from roadpulse.sources import tables
 from roadpulse.sources.messages import (SCORING_SCHEMA, TOPIC_SCHEMA, WIRE_FIELDS,
                                         decode_readings, encode_json)
@@ -64,7 +64,7 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka: dict | None
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -198,7 +198,7 @@ def start_live_forecast(stream: DataFrame, model_base: str, output: str, checkpo
 
 def live_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Replay the topic through the live forecaster and return its output."""
-    path = models.forest_model_path(spark)
+    path = models.forest_model_path(spark, root)
     models.load_or_train(spark, path, lambda: models.train_forest_model(spark, root).rows.unpersist())
     run = fresh_path(spark, "streams", "live_forecast")
     q = start_live_forecast(read_topic(spark, _topic_path(root)), path, f"{run}/out",
@@ -218,7 +218,7 @@ def dashboard_writer(folder: str, n: int = 50, k: int = 10):
 
     The recent set of batch ``b`` is the top ``n`` of the batch-(b-1)
     snapshot plus batch ``b``'s messages.  Every view is written under
-    ``batch_id=b`` with overwrite, so a retried batch replaces its snapshot.
+    ``batch_id=b`` once; a retried batch keeps the snapshot that it finished before.
     """
 
     def snapshot(name: str, batch_id: int) -> str:
@@ -229,16 +229,14 @@ def dashboard_writer(folder: str, n: int = 50, k: int = 10):
         scored = topic.scored_messages(batch).select(*RECENT_COLUMNS)
         candidates = topic.recent_messages(scored, n)
         previous = snapshot("recent", batch_id - 1)
-        try:
+        if batch_id:  # only the first batch has no earlier snapshot
             candidates = candidates.unionByName(spark.read.parquet(previous))
-        except Exception:  # first batch: no earlier snapshot
-            pass
         recent = topic.recent_messages(candidates, n)
-        recent.write.mode("overwrite").parquet(snapshot("recent", batch_id))
+        write_once(recent, snapshot("recent", batch_id))
         recent = spark.read.parquet(snapshot("recent", batch_id))
-        topic.kpis(recent).write.mode("overwrite").parquet(snapshot("kpis", batch_id))
-        topic.slowest(recent, k).write.mode("overwrite").parquet(snapshot("slowest", batch_id))
-        topic.map_columns(recent).write.mode("overwrite").parquet(snapshot("map", batch_id))
+        write_once(topic.kpis(recent), snapshot("kpis", batch_id))
+        write_once(topic.slowest(recent, k), snapshot("slowest", batch_id))
+        write_once(topic.map_columns(recent), snapshot("map", batch_id))
 
     return write
 
@@ -397,19 +395,17 @@ def neighbor_writer(output: str, state: str, reach: DataFrame,
     """foreachBatch function: results and latest values stored under the batch id.
 
     Batch ``b`` reads the latest values saved by batch ``b - 1``; its writes
-    overwrite ``batch_id=b``, so a retried batch replaces what it wrote.
+    go to ``batch_id=b`` once; a retried batch keeps what it finished before.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            latest = spark.read.parquet(f"{state}/batch_id={batch_id - 1}")
-        except Exception:  # first batch: nothing seen yet
-            latest = None
+        # Only the first batch starts with nothing seen; state that can't be read stops the query.
+        latest = spark.read.parquet(f"{state}/batch_id={batch_id - 1}") if batch_id else None
         result, new_latest = neighbor_batch(batch, latest, reach, bucket_seconds)
-        new_latest.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
-        result.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        write_once(new_latest, f"{state}/batch_id={batch_id}")
+        write_once(result, f"{output}/batch_id={batch_id}")
         batch.unpersist()
 
     return write
@@ -543,22 +539,21 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        recent, weights = None, [0.0] * 6
+        if batch_id:  # only the first batch starts with nothing seen and zero weights
             recent = spark.read.schema(LEARNER_STATE).parquet(f"{state}/recent/batch_id={batch_id - 1}")
             before = spark.read.parquet(f"{state}/weights/batch_id={batch_id - 1}").first()
             weights = [before[f"w{i}"] for i in range(1, 7)]
-        except Exception:  # first batch: nothing seen, weights start at zero
-            recent, weights = None, [0.0] * 6
         predictions, moments, new_recent, ex = learner_batch(batch, recent, weights, reach, scale,
                                                              step)
-        predictions.write.mode("overwrite").parquet(f"{folder}/predictions/batch_id={batch_id}")
+        write_once(predictions, f"{folder}/predictions/batch_id={batch_id}")
         row = moments.first()
         after = weights
         if row["rows"]:
             after = replay_weights([{**row.asDict(), "batch_date": None}], step, start=weights)[0][3]
-        spark.createDataFrame([(int(row["rows"]), *map(float, after))], WEIGHT_SCHEMA) \
-             .write.mode("overwrite").parquet(f"{state}/weights/batch_id={batch_id}")
-        new_recent.write.mode("overwrite").parquet(f"{state}/recent/batch_id={batch_id}")
+        write_once(spark.createDataFrame([(int(row["rows"]), *map(float, after))], WEIGHT_SCHEMA),
+                   f"{state}/weights/batch_id={batch_id}")
+        write_once(new_recent, f"{state}/recent/batch_id={batch_id}")
         ex.unpersist()
         batch.unpersist()
 
