@@ -86,3 +86,12 @@ def test_words_do_not_cross_texts():
     hashes, lengths, words = texts.word_hashes(data, offsets)
     assert words.tolist() == [0, 1, 3, 3, 3, 5] and lengths.tolist() == [2, 2, 2, 2, 1]
     assert hashes[0] == texts.word_hashes(*texts.utf8(pa.array(["AB"])))[0][0]
+
+
+def test_samples_are_bounded_in_each_class(spark, corpus):
+    labels = corpus.select("doc_id", "lang")
+    sample = texts.labelled_sample(corpus, labels, "lang", 50)
+    assert {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()} == dict.fromkeys(SYLLABLES, 50)
+    again = texts.labelled_sample(corpus.repartition(9), labels.repartition(3), "lang", 50)
+    assert sample.exceptAll(again).count() == 0
+    assert texts.labelled_sample(corpus, labels, "lang", 10_000).count() == 900
