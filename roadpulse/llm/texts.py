@@ -73,12 +73,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """Text and label of at most ``per_class`` rows of each class, chosen by a seeded hash.
 
     ``labels`` holds doc_id, the label column and those to ``keep``; null labels are left out.
-    Counts of 65,536 hash ranges tell how far to go in each class, so that hardly
+    Counts of 4,096 hash ranges tell how far to go in each class, so that hardly
     more rows than needed are ranked.  The chosen ids, bounded by ``per_class``
     times the number of classes, are then matched with the texts.
     """
     place = F.xxhash64("doc_id", F.lit(seed))
-    rows = labels.select("doc_id", label, *keep, F.shiftright(place, 48).alias("_range")).where(F.col(label).isNotNull())
+    rows = labels.select("doc_id", label, *keep, F.shiftright(place, 52).alias("_range")).where(F.col(label).isNotNull())
     up_to = F.sum("count").over(Window.partitionBy(label).orderBy("_range"))
     last = (rows.groupBy(label, "_range").count().withColumn("before", up_to - F.col("count"))
             .where(F.col("before") < per_class).groupBy(label).agg(F.max("_range").alias("_last")))
