@@ -91,40 +91,26 @@ def k_hop_reach(links: DataFrame, keys: DataFrame, hops: int = 2) -> DataFrame:
     return visited.withColumn("hop", F.col("hop").cast("int"))
 
 
-# Id of the virtual node that gathers the rank of nodes without out-links.
-SINK = -(2 ** 63)
-
-
 def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
              tol: float = 1e-11, max_iter: int = 500, checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank of every node (ranks sum to 1).
 
-    Links count with multiplicity.  The rank of nodes without out-links is
-    gathered by a virtual sink node and handed back evenly to every node, so
-    each power-iteration step is one join and one aggregation with no value
-    returned to the driver.  Every ``checkpoint_every`` steps the ranks are
-    checkpointed to the session's checkpoint folder (cutting lineage) and the
-    L1 change is checked against ``tol``.
+    Links count with multiplicity; the rank of nodes without out-links is spread
+    evenly over all nodes.  That even share is the same number for every node, so
+    it only scales the ranks: the steps leave it out and the end result is divided
+    by its sum.  No step needs a row that all nodes share.  Every
+    ``checkpoint_every`` steps the ranks are checkpointed to the session's
+    checkpoint folder (cutting lineage) and their L1 change is checked against
+    ``tol``; an error is raised if it is still larger after ``max_iter`` steps.
     """
     spark = node_ids.sparkSession
-
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        return df.checkpoint()
-
-    nodes = node_ids.select("id").distinct()
-    if nodes.filter(F.col("id") == SINK).limit(1).count():
-        raise ValueError("node id collides with the sink id")
-    nodes = materialize(nodes, "nodes")
-    n = nodes.count()
-    out_deg = links.groupBy(F.col("src")).agg(F.count(F.lit(1)).alias("_deg"))
+    nodes = node_ids.select("id").distinct().checkpoint()
+    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     real = (links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
                  .join(out_deg, "src")
-                 .select("src", "dst", (F.col("_mult") / F.col("_deg")).alias("_w")))
-    to_sink = (nodes.join(out_deg, nodes["id"] == out_deg["src"], "left_anti")
-                    .select(F.col("id").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("_w")))
-    from_sink = nodes.select(F.lit(SINK).alias("src"), F.col("id").alias("dst"),
-                             F.lit(1.0 / n).alias("_w"))
-    weights = real.unionByName(to_sink).unionByName(from_sink)
+                 .select(F.col("src").alias("id"), "dst", (F.col("_mult") / F.col("_deg")).alias("_w")))
+    # A weight of 0 from each node to itself keeps nodes without in-links in the result.
+    weights = real.unionByName(nodes.select("id", F.col("id").alias("dst"), F.lit(0.0).alias("_w")))
     # Partition count for the loop: about a million weights per partition,
     # at most the session's shuffle partitions.
     conf_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -132,37 +118,29 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
     # Weights are hash-partitioned by source like the rank vector (which the
     # aggregation by destination leaves partitioned by id), so each step's
     # join needs no shuffle of the edges: one shuffle per step, of ranks.
-    weights = materialize(weights.repartition(parts, "src").sortWithinPartitions("src"), "weights")
-
-    base = (1.0 - damping) / n
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).unionByName(
-        spark.range(1).select(F.lit(SINK).alias("id"), F.lit(0.0).alias("rank")))
-    previous = materialize(ranks.repartition(parts, "id"), "ranks-0")
-    ranks = previous
+    weights = weights.repartition(parts, "id").sortWithinPartitions("id").checkpoint()
+    ranks = previous = nodes.withColumn("rank", F.lit(1.0)).repartition(parts, "id").checkpoint()
     # Adaptive execution re-plans the whole remaining block after every stage,
     # which is quadratic in the block depth; the block's joins and
     # aggregations are uniform, so plan them once.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    total = 1.0
     try:
         for it in range(1, max_iter + 1):
-            incoming = (ranks.join(weights, ranks["id"] == weights["src"])
-                             .groupBy(F.col("dst").alias("id"))
-                             .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-            ranks = incoming.select("id", F.when(F.col("id") == SINK, F.col("_in"))
-                                    .otherwise(F.lit(base) + F.lit(damping) * F.col("_in"))
-                                    .alias("rank"))
+            ranks = (ranks.join(weights, "id").groupBy(F.col("dst").alias("id"))
+                          .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("rank") * F.col("_w"))).alias("rank")))
             if it % checkpoint_every == 0 or it == max_iter:
-                ranks = materialize(ranks, f"ranks-{it}")
-                delta = (ranks.join(previous.withColumnRenamed("rank", "_old"), "id")
-                              .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+                ranks = ranks.checkpoint()
+                total, change = (ranks.join(previous.withColumnRenamed("rank", "_old"), "id")
+                                      .agg(F.sum("rank"), F.sum(F.abs(F.col("rank") - F.col("_old")))).first())
                 previous = ranks
-                if delta is None or delta < tol:
+                if total is None or change < tol * total:
                     break
         else:
-            raise RuntimeError(f"PageRank still changes by {delta} after {max_iter} steps")
+            raise RuntimeError(f"PageRank still changes by {change / total} after {max_iter} steps")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         spark.conf.set("spark.sql.shuffle.partitions", str(conf_parts))
-    return ranks.filter(F.col("id") != SINK)
+    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.plans.series import forest_training_set, gbt_training_set, split_flag
+from roadpulse.functions import timefeatures as TF
+from roadpulse.plans.series import add_future_speed, forest_training_set, gbt_training_set, split_flag
+from roadpulse.plans.topic import ARRIVAL_ORDER
 from roadpulse.session import finish, latest_version, new_version, work_path
+from roadpulse.sources import tables
+from roadpulse.sources.messages import decode_readings
 
 GBT_FEATURES = ["avenue_index", "hour", "day_of_week", "speed_lag_1", "speed_lag_2", "trend"]
 FOREST_FEATURES = ["hour", "day_of_week", "current_speed", "free_flow_speed"]
@@ -167,3 +171,36 @@ def forest_forecast_training(spark: SparkSession, root: str) -> DataFrame:
     report = error_report(spark, trained.scored, "label_speed")
     trained.rows.unpersist()
     return report
+
+
+def saved_forest(spark: SparkSession, root: str) -> PipelineModel:
+    """The newest 30-minute forest of this data folder, trained first if there is none."""
+    return load_or_train(spark, forest_model_path(spark, root),
+                         lambda: train_forest_model(spark, root).rows.unpersist())
+
+
+def forecast_errors(messages: DataFrame, model: PipelineModel, tz: str = "UTC") -> DataFrame:
+    """Per avenue, error of the 30-minute forecast and of "speed stays as it is".
+
+    Messages with the same bytes count once, as of their first arrival.
+    """
+    firsts = messages.groupBy("value").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
+    readings = (decode_readings(firsts, keep=["arrival"])
+                .where(F.col("avenue").isNotNull() & F.col("timestamp").isNotNull())
+                .select("arrival", "avenue", "timestamp", "current_speed", "free_flow_speed"))
+    checked = (add_future_speed(readings, row_id="arrival")
+               .dropna(subset=["label_speed", "current_speed", "free_flow_speed"])
+               .withColumn("hour", TF.hour_of_day("timestamp", tz))
+               .withColumn("day_of_week", TF.day_of_week("timestamp", tz)))
+
+    def error(guess: str) -> F.Column:
+        return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("label_speed"), 2)))
+
+    return (model.transform(checked).groupBy("avenue")
+                 .agg(F.count(F.lit(1)).alias("forecasts"), error("prediction").alias("rmse"),
+                      error("current_speed").alias("naive_rmse")))
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How the saved forest's forecasts of the topic compare with the speeds that came true."""
+    return forecast_errors(tables.traffic_messages(spark, root), saved_forest(spark, root))

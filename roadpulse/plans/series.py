@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import timefeatures as T
-from roadpulse.functions.congestion import congestion_index, is_missing
+from roadpulse.functions.congestion import JAM_AT, congestion_index, is_missing
+from roadpulse.operators.graph import avenue_adjacency
 from roadpulse.operators.ordered import series_lags, time_bucket, walk_forward
 from roadpulse.sources import tables
 
@@ -121,9 +122,9 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------- 30-minute label
 
 def add_future_speed(df: DataFrame, horizon: float = 1800.0, tolerance: float = 600.0,
-                     bucket_seconds: int = DAY) -> DataFrame:
-    """Append label_speed and label_reading_id: the avenue's first reading in
-    ``[t + horizon, t + horizon + tolerance]`` (ties to the smaller reading_id).
+                     bucket_seconds: int = DAY, row_id: str = "reading_id") -> DataFrame:
+    """Append label_speed and label_<row_id>: the avenue's first reading in
+    ``[t + horizon, t + horizon + tolerance]`` (ties to the smaller ``row_id``).
 
     Every reading yields, in one pass, a probe at ``t + horizon`` (carrying
     the reading's own columns) and an observation at ``t``; one forward walk
@@ -131,16 +132,17 @@ def add_future_speed(df: DataFrame, horizon: float = 1800.0, tolerance: float =
     """
     own = [c for c in df.columns if c != "_bucket"]
     shifted = F.col("timestamp") + F.lit(float(horizon))
-    obs_type = "struct<timestamp:double,reading_id:bigint,current_speed:double>"
+    seen = F.struct("timestamp", row_id, "current_speed")
+    types = df.select(F.col(row_id).alias("id"), seen.alias("seen")).schema
     probe = F.struct(F.lit(1).alias("_kind"), shifted.alias("_t"),
-                     F.lit(-(2 ** 63)).cast("long").alias("_id"),
+                     F.lit(None).cast(types["id"].dataType).alias("_id"),  # sorts before every id
                      time_bucket(shifted, bucket_seconds).alias("_bucket"),
-                     F.lit(None).cast(obs_type).alias("_obs"),
+                     F.lit(None).cast(types["seen"].dataType).alias("_obs"),
                      F.struct(*[F.col(c) for c in own]).alias("_row"))
     obs = F.struct(F.lit(0).alias("_kind"), F.col("timestamp").alias("_t"),
-                   F.col("reading_id").alias("_id"),
+                   F.col(row_id).alias("_id"),
                    time_bucket(F.col("timestamp"), bucket_seconds).alias("_bucket"),
-                   F.struct("timestamp", "reading_id", "current_speed").cast(obs_type).alias("_obs"),
+                   seen.alias("_obs"),
                    F.lit(None).cast(df.select(F.struct(*[F.col(c) for c in own]).alias("r"))
                                       .schema["r"].dataType).alias("_row"))
     u = df.select("avenue", F.inline(F.array(probe, obs)))
@@ -148,7 +150,7 @@ def add_future_speed(df: DataFrame, horizon: float = 1800.0, tolerance: float =
     in_range = F.col("_next.timestamp") <= F.col("_t") + F.lit(float(tolerance))
     return hit.select("_row.*",
                       F.when(in_range, F.col("_next.current_speed")).alias("label_speed"),
-                      F.when(in_range, F.col("_next.reading_id")).alias("label_reading_id"))
+                      F.when(in_range, F.col("_next").getField(row_id)).alias(f"label_{row_id}"))
 
 
 def speed_30min_label(spark: SparkSession, root: str, tolerance: float = 600.0) -> DataFrame:
@@ -196,3 +198,60 @@ def congestion_lags(spark: SparkSession, root: str) -> DataFrame:
     """Previous three congestion values per avenue, zero-filled."""
     return add_congestion_lags(congestion_readings(spark, root)).select(
         "reading_id", "avenue", "congestion_index", "lag1", "lag2", "lag3")
+
+
+# ---------------------------------------------------------------- jams
+
+def jam_runs(df: DataFrame, jam: float = JAM_AT) -> DataFrame:
+    """Unbroken runs of jammed readings per avenue, however long or hot the avenue.
+
+    ``df`` comes from :func:`congestion_readings`.  The readings of a run, and the
+    clear one that ends it, share the number of clear readings before them.  That
+    number is counted within each time slice and raised by the totals of the
+    slices before, so no task holds a whole avenue.
+    """
+    df = df.withColumn("_clear", (F.col("congestion_index") < jam).cast("long"))
+    before = (Window.partitionBy("avenue", "_bucket").orderBy(*SERIES_ORDER)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy("avenue").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (df.groupBy("avenue", "_bucket").agg(F.sum("_clear").alias("_n"))
+                .select("avenue", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier")))
+    run = F.col("_earlier") + F.coalesce(F.col("_within"), F.lit(0))
+    jammed = F.col("_clear") == 0
+    return (df.withColumn("_within", F.sum("_clear").over(before)).join(slices, ["avenue", "_bucket"])
+              .groupBy("avenue", run.alias("_run"))
+              .agg(F.min(F.when(jammed, F.struct("timestamp", "reading_id"))).alias("_first"),
+                   F.min(F.when(~jammed, F.col("timestamp"))).alias("_end"),
+                   F.count_if(jammed).alias("readings"),
+                   F.max(F.when(jammed, F.col("congestion_index"))).alias("peak_congestion"))
+              .where("readings > 0"))
+
+
+def jam_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every jam of the archive: first reading, start, end (null while it lasts), length and peak."""
+    return jam_runs(congestion_readings(spark, root)).select(
+        F.col("_first.reading_id").alias("first_reading_id"), "avenue",
+        T.event_timestamp("_first.timestamp").alias("started_at"),
+        T.event_timestamp("_end").alias("cleared_at"), "readings", "peak_congestion")
+
+
+def jam_propagation(spark: SparkSession, root: str, slot_seconds: int = 900, jam: float = JAM_AT) -> DataFrame:
+    """Per link between read avenues, how often a jam is followed by one on the next avenue a slot later.
+
+    Readings shrink to one row per avenue and slot before they meet the links.
+    """
+    slots = (congestion_readings(spark, root)
+             .groupBy("avenue", time_bucket(F.col("timestamp"), slot_seconds).alias("slot"))
+             .agg(F.max(F.col("congestion_index") >= jam).alias("jammed")))
+    read = slots.select("avenue").distinct()
+    links = (avenue_adjacency(tables.road_edges(spark, root, ["u", "v", "names"]))
+             .join(read.withColumnRenamed("avenue", "src"), "src", "left_semi")
+             .join(read.withColumnRenamed("avenue", "dst"), "dst", "left_semi"))
+    now = slots.select(F.col("avenue").alias("src"), (F.col("slot") + 1).alias("slot"), F.col("jammed").alias("_src"))
+    then = slots.select(F.col("avenue").alias("dst"), "slot", F.col("jammed").alias("_dst"))
+    counts = (links.join(now, "src").join(then, ["dst", "slot"]).groupBy("src", "dst")
+                   .agg(F.count(F.lit(1)).alias("slots"), F.count_if("_src").alias("src_jams"),
+                        F.count_if("_dst").alias("dst_jams"),
+                        F.count_if(F.col("_src") & F.col("_dst")).alias("followed")))
+    return links.join(counts, ["src", "dst"], "left").na.fill(0).select(
+        "src", "dst", "slots", "src_jams", "dst_jams", "followed")

@@ -31,6 +31,13 @@ def scored_messages(messages: DataFrame, keep=("msg_partition", "msg_offset", "p
               .withColumn("status", classify_status()))
 
 
+def usable_readings(messages: DataFrame) -> DataFrame:
+    """Decoded, scored messages that have avenue, time, speed and index."""
+    return scored_messages(messages).filter(
+        F.col("avenue").isNotNull() & F.col("timestamp").isNotNull()
+        & F.col("current_speed").isNotNull() & F.col("congestion_index").isNotNull())
+
+
 def recent_messages(messages: DataFrame, n: int = 50) -> DataFrame:
     """The newest ``n`` messages in arrival order (all of them if fewer).
 

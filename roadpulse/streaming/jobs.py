@@ -16,17 +16,14 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadpulse.functions import timefeatures as TF
-from roadpulse.functions.congestion import is_missing
-from roadpulse.plans import models, topic
+from roadpulse.functions.congestion import classify_status, congestion_index, is_missing
+from roadpulse.plans import archive, models, topic
 from roadpulse.operators.neighbors import reach_sums
 from roadpulse.operators.ordered import series_lags
 from roadpulse.plans.online import reach_of
@@ -176,16 +173,24 @@ def speed_layer(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- live forecasting
 
-def forecast_stream(stream: DataFrame, model, tz: str = "UTC") -> DataFrame:
-    """Observed speed beside the forest's 30-minute forecast for each message."""
+FORECAST = [*KEY, "avenue", "current_speed", "predicted_speed_30_min"]
+ALERT_SCHEMA = ("msg_partition int, msg_offset bigint, avenue string, current_speed double, "
+                "predicted_speed_30_min double, predicted_status string")
+
+
+def forecasts(stream: DataFrame, model, tz: str = "UTC") -> DataFrame:
+    """Complete messages with the forest's speed in 30 minutes, ``predicted_speed_30_min``."""
     df = decode_readings(stream, SCORING_SCHEMA, keep=KEY)
     df = (df.withColumn("hour", TF.hour_of_day("timestamp", tz))
             .withColumn("day_of_week", TF.day_of_week("timestamp", tz)))
     complete = ~(F.col("avenue").isNull() | F.col("timestamp").isNull()
                  | is_missing("current_speed") | is_missing("free_flow_speed"))
-    return (model.transform(df.filter(complete))
-                 .select(*KEY, "avenue", "current_speed",
-                         F.col("prediction").alias("predicted_speed_30_min")))
+    return model.transform(df.filter(complete)).withColumnRenamed("prediction", "predicted_speed_30_min")
+
+
+def forecast_stream(stream: DataFrame, model, tz: str = "UTC") -> DataFrame:
+    """Observed speed beside the forest's 30-minute forecast for each message."""
+    return forecasts(stream, model, tz).select(*FORECAST)
 
 
 def start_live_forecast(stream: DataFrame, model_base: str, output: str, checkpoint: str,
@@ -198,15 +203,45 @@ def start_live_forecast(stream: DataFrame, model_base: str, output: str, checkpo
 
 def live_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Replay the topic through the live forecaster and return its output."""
-    path = models.forest_model_path(spark, root)
-    models.load_or_train(spark, path, lambda: models.train_forest_model(spark, root).rows.unpersist())
+    models.saved_forest(spark, root)
     run = fresh_path(spark, "streams", "live_forecast")
-    q = start_live_forecast(read_topic(spark, _topic_path(root)), path, f"{run}/out",
-                            f"{run}/checkpoint", {"availableNow": True})
+    q = start_live_forecast(read_topic(spark, _topic_path(root)), models.forest_model_path(spark, root),
+                            f"{run}/out", f"{run}/checkpoint", {"availableNow": True})
     _run_to_end(q)
     return spark.read.parquet(f"{run}/out")
 
 
+def start_forecast_alerts(stream: DataFrame, model, checkpoint: str, folder: str | None = None,
+                          kafka: dict | None = None, trigger: dict | None = None):
+    """Publish every forecast with the status it announces, as one JSON message each.
+
+    Messages go to the Kafka topic that the writer options ``kafka`` name, or
+    else to text files in ``folder``, which a stream can read as well.
+    """
+    alerts = (forecasts(stream, model)
+              .withColumn("_index", congestion_index("free_flow_speed", "predicted_speed_30_min"))
+              .select(*FORECAST, classify_status("_index").alias("predicted_status")))
+    writer = (alerts.select(encode_json(alerts)).writeStream.option("checkpointLocation", checkpoint)
+                    .trigger(**(trigger or {"processingTime": "0 seconds"})))
+    if kafka:
+        return writer.format("kafka").options(**kafka).start()
+    return writer.format("text").option("path", folder).start()
+
+
+def read_alerts(messages: DataFrame) -> DataFrame:
+    """Published alerts (JSON text in ``value``); one delivered again counts once."""
+    return (messages.select(F.from_json(F.col("value").cast("string"), ALERT_SCHEMA).alias("_a")).select("_a.*")
+                    .dropDuplicates(KEY))
+
+
+def forecast_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the topic through the alert publisher and read the alerts back."""
+    run = fresh_path(spark, "streams", "forecast_alerts")
+    _run_to_end(start_forecast_alerts(read_topic(spark, _topic_path(root)), models.saved_forest(spark, root),
+                                      f"{run}/checkpoint", f"{run}/alerts", trigger={"availableNow": True}))
+    return read_alerts(spark.read.text(f"{run}/alerts"))
+
+
 # --------------------------------------------------------------- dashboard
 
 RECENT_COLUMNS = ["msg_partition", "msg_offset", "publish_ts", "avenue", "coords",
@@ -270,60 +305,69 @@ def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------- stateful congestion lags
 
-def scored_stream(stream: DataFrame) -> DataFrame:
-    """Decoded, scored messages that have avenue, time, speed and index."""
-    df = topic.scored_messages(stream)
-    return df.filter(F.col("avenue").isNotNull() & F.col("timestamp").isNotNull()
-                     & F.col("current_speed").isNotNull() & F.col("congestion_index").isNotNull())
-
-
-LAGS_OUT = T.StructType([T.StructField("msg_partition", T.IntegerType()),
-                         T.StructField("msg_offset", T.LongType()),
-                         T.StructField("avenue", T.StringType()),
-                         T.StructField("congestion_index", T.DoubleType()),
-                         T.StructField("lag1", T.DoubleType()),
-                         T.StructField("lag2", T.DoubleType()),
-                         T.StructField("lag3", T.DoubleType())])
-LAGS_STATE = T.StructType([T.StructField(f"v{i}", T.DoubleType()) for i in (1, 2, 3)])
-
-
-def _ordered(pdfs) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(ARRIVAL, kind="stable")
-
-
-def _lags_step(key, pdfs, state):
-    """Emit each reading with the stored three values, then shift it in (vectorised)."""
-    rows = _ordered(pdfs)
-    prior = list(state.get) if state.exists else [0.0, 0.0, 0.0]
-    if rows.empty:
-        return
-    values = rows["congestion_index"].to_numpy(dtype=float)
-    # Oldest first: lag3, lag2, lag1, then this batch's values.
-    ext = np.concatenate([prior[::-1], values])
-    n = len(values)
-    yield pd.DataFrame({"msg_partition": rows["msg_partition"].to_numpy(),
-                        "msg_offset": rows["msg_offset"].to_numpy(),
-                        "avenue": key[0], "congestion_index": values,
-                        "lag1": ext[2:2 + n], "lag2": ext[1:1 + n], "lag3": ext[0:n]})
-    state.update((float(ext[-1]), float(ext[-2]), float(ext[-3])))
-
-
-def congestion_lag_stream(stream: DataFrame) -> DataFrame:
-    """Per-avenue last three congestion values kept as state across micro-batches."""
-    return (scored_stream(stream)
-            .select(*ARRIVAL, "avenue", "congestion_index")
-            .groupBy("avenue")
-            .applyInPandasWithState(_lags_step, LAGS_OUT, LAGS_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def start_congestion_lags(stream: DataFrame, output: str, checkpoint: str,
-                          trigger: dict | None = None):
-    return _file_sink(congestion_lag_stream(stream), output, checkpoint,
-                      trigger or {"processingTime": "0 seconds"})
+SLICE_SECONDS = 3600
+_FIRST = -(2 ** 63)
+RECENT_STATE = T.StructType([T.StructField("avenue", T.StringType()),
+                             T.StructField("recent", T.ArrayType(T.DoubleType()))])
+
+
+def batch_lags(batch: DataFrame, recent: DataFrame | None, bucket_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Readings of one micro-batch with the three congestion values before each.
+
+    ``recent`` (avenue, recent) carries each avenue's last three values (newest
+    first) from earlier batches.  They are placed before this batch's messages
+    and come back as rows with ``_probe`` false.
+    """
+    readings = topic.usable_readings(batch).select(
+        "avenue", "congestion_index", "timestamp", *KEY, F.unix_micros("publish_ts").alias("_pos"),
+        F.struct(*KEY).alias("_mid"), F.lit(True).alias("_probe"))
+    if recent is not None:
+        none = [F.lit(-1).alias("msg_partition"), F.lit(-1).cast("long").alias("msg_offset")]
+        readings = readings.unionByName(
+            recent.select("avenue", F.posexplode("recent").alias("_i", "congestion_index"))
+                  .select("avenue", "congestion_index", F.lit(None).cast("double").alias("timestamp"), *none,
+                          (F.lit(_FIRST) + F.lit(3) - F.col("_i")).alias("_pos"),
+                          F.struct(*none).alias("_mid"), F.lit(False).alias("_probe")))
+    readings = readings.withColumn(
+        "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+    return series_lags(readings, ["avenue"], ["_pos", *KEY], "_bucket", ["congestion_index"], 3)
+
+
+def recent_values(lagged: DataFrame) -> DataFrame:
+    """Each avenue's last three congestion values after a batch, newest first."""
+    values = ["congestion_index", "congestion_index_lag_1", "congestion_index_lag_2"]
+    return (lagged.groupBy("avenue").agg(F.max_by(F.array(*values), F.struct("_pos", *KEY)).alias("recent"))
+                  .select("avenue", F.array_compact("recent").alias("recent")))
+
+
+def zero_filled_lags() -> list:
+    return [F.coalesce(F.col(f"congestion_index_lag_{i}"), F.lit(0.0)).alias(f"lag{i}") for i in (1, 2, 3)]
+
+
+def lags_writer(output: str, state: str):
+    """foreachBatch function: readings with their lags, and the values the next batch needs.
+
+    Both are stored once under the batch id; a retried batch keeps what it finished before.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        recent = None
+        if batch_id:  # only the first batch starts with nothing seen
+            recent = batch.sparkSession.read.schema(RECENT_STATE).parquet(f"{state}/batch_id={batch_id - 1}")
+        lagged = batch_lags(batch, recent).persist(StorageLevel.MEMORY_AND_DISK)
+        write_once(recent_values(lagged), f"{state}/batch_id={batch_id}")
+        write_once(lagged.where("_probe").select(*KEY, "avenue", "congestion_index", *zero_filled_lags()),
+                   f"{output}/batch_id={batch_id}")
+        lagged.unpersist()
+
+    return write
+
+
+def start_congestion_lags(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None):
+    """Per-avenue last three congestion values, kept beside the checkpoint across micro-batches."""
+    return (stream.writeStream.foreachBatch(lags_writer(output, f"{checkpoint}/recent"))
+                  .option("checkpointLocation", checkpoint)
+                  .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
 
 
 def stream_congestion_lags(spark: SparkSession, root: str) -> DataFrame:
@@ -332,14 +376,38 @@ def stream_congestion_lags(spark: SparkSession, root: str) -> DataFrame:
     q = start_congestion_lags(read_topic(spark, _topic_path(root)), f"{run}/out",
                               f"{run}/checkpoint", {"availableNow": True})
     _run_to_end(q)
-    return spark.read.parquet(f"{run}/out")
+    return read_batches(spark, f"{run}/out")
 
 
-# ------------------------------------------- stateful neighbour congestion
+# ------------------------------------------------------- congestion against usual
 
-NEIGHBOR_BUCKET_SECONDS = 3600
-_FIRST = -(2 ** 63)
+def against_usual(stream: DataFrame, profile: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Each usable message beside the usual congestion of its avenue, weekday and hour.
 
+    ``profile`` has the columns of the archive's hourly profile.  Where it has no
+    row, the usual congestion is null and rests on 0 readings.
+    """
+    when = ["avenue", "day_of_week", "hour"]
+    live = topic.usable_readings(stream).select(
+        *KEY, "avenue", TF.day_of_week("timestamp", tz).alias("day_of_week"),
+        TF.hour_of_day("timestamp", tz).alias("hour"), "congestion_index")
+    usual = profile.select(*when, F.col("avg_congestion").alias("usual_congestion"),
+                           F.col("readings").alias("usual_readings"))
+    return live.join(usual, when, "left").select(
+        *KEY, *when, "congestion_index", "usual_congestion",
+        F.coalesce("usual_readings", F.lit(0).cast("long")).alias("usual_readings"))
+
+
+def congestion_vs_usual(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the topic against the archive's hourly profile, which is computed once."""
+    run = fresh_path(spark, "streams", "against_usual")
+    archive.hourly_congestion_profile(spark, root).write.parquet(f"{run}/profile")
+    live = against_usual(read_topic(spark, _topic_path(root)), spark.read.parquet(f"{run}/profile"))
+    _run_to_end(_file_sink(live, f"{run}/out", f"{run}/checkpoint", {"availableNow": True}))
+    return spark.read.parquet(f"{run}/out")
+
+
+# ------------------------------------------- stateful neighbour congestion
 
 def full_reach(spark: SparkSession, root: str, hops: int = 2) -> DataFrame:
     """Reach of every named avenue of the road network, computed once."""
@@ -350,7 +418,7 @@ def full_reach(spark: SparkSession, root: str, hops: int = 2) -> DataFrame:
 
 
 def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame,
-                   bucket_seconds: int = NEIGHBOR_BUCKET_SECONDS):
+                   bucket_seconds: int = SLICE_SECONDS):
     """Neighbour congestion of one micro-batch and the latest values after it.
 
     ``latest`` (avenue, congestion_index) is the state carried in from the
@@ -358,7 +426,7 @@ def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame,
     of this batch.  Only avenues read in this batch are targets, so events
     fan out to the reaches that can use them.  Returns (results, new latest).
     """
-    readings = scored_stream(batch).select(
+    readings = topic.usable_readings(batch).select(
         "avenue", "congestion_index", "msg_partition", "msg_offset",
         F.unix_micros("publish_ts").alias("_pos"),
         F.struct("msg_partition", "msg_offset").alias("_mid"), F.lit(True).alias("_probe"))
@@ -391,7 +459,7 @@ def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame,
 
 
 def neighbor_writer(output: str, state: str, reach: DataFrame,
-                    bucket_seconds: int = NEIGHBOR_BUCKET_SECONDS):
+                    bucket_seconds: int = SLICE_SECONDS):
     """foreachBatch function: results and latest values stored under the batch id.
 
     Batch ``b`` reads the latest values saved by batch ``b - 1``; its writes
@@ -438,13 +506,9 @@ def stream_neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ online congestion model
 
-LEARNER_STATE = T.StructType([T.StructField("avenue", T.StringType()),
-                              T.StructField("recent", T.ArrayType(T.DoubleType()))])
-
-
 def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: DataFrame,
                   scale: float = 100.0, step: float = 0.01, tz: str = "UTC",
-                  bucket_seconds: int = NEIGHBOR_BUCKET_SECONDS):
+                  bucket_seconds: int = SLICE_SECONDS):
     """Features, shadow predictions and one SGD step for one micro-batch.
 
     ``recent`` (avenue, recent) carries each avenue's last three congestion
@@ -455,35 +519,17 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
     """
     from roadpulse.plans.online import FEATURES, SCALED
 
-    readings = scored_stream(batch).select(
-        "avenue", "congestion_index", "timestamp", "msg_partition", "msg_offset",
-        F.unix_micros("publish_ts").alias("_pos"),
-        F.struct("msg_partition", "msg_offset").alias("_mid"), F.lit(True).alias("_probe"))
-    if recent is not None:
-        carried = (recent.select("avenue", F.posexplode("recent").alias("_i", "congestion_index"))
-                         .select("avenue", "congestion_index",
-                                 F.lit(None).cast("double").alias("timestamp"),
-                                 F.lit(-1).alias("msg_partition"),
-                                 F.lit(-1).cast("long").alias("msg_offset"),
-                                 (F.lit(_FIRST) + F.lit(3) - F.col("_i")).alias("_pos"),
-                                 F.struct(F.lit(-1).alias("msg_partition"),
-                                          F.lit(-1).cast("long").alias("msg_offset")).alias("_mid"),
-                                 F.lit(False).alias("_probe")))
-        readings = readings.unionByName(carried)
-    order = ["_pos", "msg_partition", "msg_offset"]
-    readings = readings.withColumn(
-        "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
-    lagged = series_lags(readings, ["avenue"], order, "_bucket", ["congestion_index"], 3)
+    order = ["_pos", *KEY]
+    lagged = batch_lags(batch, recent, bucket_seconds)
     prev = F.col("congestion_index_lag_1")
     events = lagged.select(
         "avenue", *order, "_bucket", "_mid", "_probe", "timestamp",
-        *[F.coalesce(F.col(f"congestion_index_lag_{i}"), F.lit(0.0)).alias(f"lag{i}")
-          for i in (1, 2, 3)],
+        *zero_filled_lags(),
         F.col("congestion_index").alias("label"),
         (F.col("congestion_index") - F.coalesce(prev, F.lit(0.0))).alias("delta"),
         F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
 
-    keys = readings.filter("_probe").select("avenue").distinct()
+    keys = lagged.filter("_probe").select("avenue").distinct()
     known = reach.join(keys, "avenue", "left_semi")
     unknown = (keys.join(reach.select("avenue").distinct(), "avenue", "left_anti")
                    .select("avenue", F.col("avenue").alias("member"), F.lit(0).alias("hop")))
@@ -510,15 +556,7 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
             aggs.append(F.avg(F.col(a) * F.col(b)).alias(f"g_{i}_{j}"))
         aggs.append(F.avg(F.col(a) * F.col("label")).alias(f"b_{i}"))
     moments = ex.agg(*aggs)
-
-    last = F.max_by(F.struct("congestion_index", "congestion_index_lag_1", "congestion_index_lag_2"),
-                    F.struct(*order))
-    new_recent = (lagged.groupBy("avenue").agg(last.alias("_l"))
-                        .select("avenue", F.filter(F.array("_l.congestion_index",
-                                                           "_l.congestion_index_lag_1",
-                                                           "_l.congestion_index_lag_2"),
-                                                   lambda v: v.isNotNull()).alias("recent")))
-    return predictions, moments, new_recent, ex
+    return predictions, moments, recent_values(lagged), ex
 
 
 WEIGHT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())]
@@ -541,7 +579,7 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         recent, weights = None, [0.0] * 6
         if batch_id:  # only the first batch starts with nothing seen and zero weights
-            recent = spark.read.schema(LEARNER_STATE).parquet(f"{state}/recent/batch_id={batch_id - 1}")
+            recent = spark.read.schema(RECENT_STATE).parquet(f"{state}/recent/batch_id={batch_id - 1}")
             before = spark.read.parquet(f"{state}/weights/batch_id={batch_id - 1}").first()
             weights = [before[f"w{i}"] for i in range(1, 7)]
         predictions, moments, new_recent, ex = learner_batch(batch, recent, weights, reach, scale,

@@ -50,3 +50,24 @@ def test_split_is_stable_and_close_to_eighty_percent(spark, root):
     share = a.agg(F.avg(F.col("is_train").cast("double"))).first()[0]
     assert 0.75 < share < 0.85
     assert a.exceptAll(series.train_test_split(spark, root)).count() == 0
+
+
+class SameSpeed:
+    """Stands in for a trained model: forecasts the current speed plus one."""
+
+    def transform(self, df):
+        return df.withColumn("prediction", F.col("current_speed") + 1)
+
+
+def test_forecast_errors_use_the_first_message_in_range(spark):
+    # Made-up readings of one avenue: time in seconds, speed.
+    rows = [(0, 0.0, 30), (1, 1799.0, 99), (2, 1800.0, 33), (3, 1800.0, 50), (4, 4201.0, 10)]
+    messages = spark.createDataFrame(rows, "msg_offset long, timestamp double, current_speed int").select(
+        F.lit(0).alias("msg_partition"), "msg_offset", F.timestamp_seconds("msg_offset").alias("publish_ts"),
+        F.to_json(F.struct(F.lit("Rue_A").alias("avenue"), "timestamp", "current_speed",
+                           F.lit(40).alias("free_flow_speed"))).cast("binary").alias("value"))
+    again = messages.withColumn("msg_offset", F.col("msg_offset") + 100)
+    for sent in (messages, messages.union(again)):
+        got = models.forecast_errors(sent, SameSpeed()).collect()
+        # Only the first reading has a successor 30 to 40 minutes later: 33, the earlier of the two at 1800 s.
+        assert [(r.avenue, r.forecasts, r.rmse, r.naive_rmse) for r in got] == [("Rue_A", 1, 2.0, 3.0)]

@@ -67,7 +67,7 @@ def test_congestion_lags_survive_restart(spark, tmp_path, landed):
     root, paths = landed
     _replay(spark, tmp_path, paths, lambda s, p: jobs.start_congestion_lags(
         s, str(p / "out"), str(p / "ckpt"), ONCE))
-    got = spark.read.parquet(str(tmp_path / "out")).toPandas()
+    got = jobs.read_batches(spark, str(tmp_path / "out")).toPandas()
     problems = compare(got, duckdb_run(root, SQL["stream_congestion_lags"]))
     assert not problems, problems[:3]
 
@@ -126,6 +126,21 @@ def test_live_forecast_equals_batch_scoring(spark, tmp_path, landed):
     assert not problems, problems[:3]
 
 
+def test_alerts_announce_every_forecast_once(spark, tmp_path, landed):
+    root, paths = landed
+    path = str(tmp_path / "forest")
+    models.train_forest_model(spark, root, path)
+    model = models.load_model(spark, path)
+    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_forecast_alerts(
+        s, model, str(p / "ckpt"), str(p / "alerts"), trigger=ONCE))
+    published = spark.read.text(str(tmp_path / "alerts"))
+    got = jobs.read_alerts(published.union(published.limit(5)))  # five alerts delivered twice
+    batch = jobs.forecast_stream(tables.traffic_messages(spark, root), model)
+    problems = compare(got.drop("predicted_status").toPandas(), batch.toPandas())
+    assert not problems, problems[:3]
+    assert {r[0] for r in got.select("predicted_status").distinct().collect()} <= {"Fluide", "Modere", "Embouteillage"}
+
+
 def test_online_learner_steps_once_per_batch_across_restart(spark, tmp_path, landed):
     import numpy as np
     import pandas as pd
