@@ -116,6 +116,7 @@ class WordEncoder:
         one = lambda s: self.tokenizer.encode(s, add_special_tokens=False).ids
         if one("One two.") != one("one") + one("two") + one("."):
             raise ValueError("the vocabulary keeps white space or capitals; texts can't be cut into words")
+        self.marks = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
         self.plain = all(one(w) == self._word(w.encode()) for w in ("wonder", "größe", "señoría", "ÿà"))
         self.tree, self.cached = TreeEncoder(self.tokenizer), cached
@@ -158,7 +159,10 @@ class WordEncoder:
         if len(self.number) > self.cached:
             self.forget()
         raw = (b" " + BETWEEN + b" ").join([*column.cast(pa.large_binary()).fill_null(b"").to_pylist(), b""])
-        words = LONE_STOP.sub(rb" \1", raw.lower()).split()
+        lowered = raw.lower()
+        if not any(mark in lowered for mark in self.marks):  # special tokens count in their own spelling only
+            raw = lowered
+        words = LONE_STOP.sub(rb" \1", raw).split()
         number = np.fromiter(map(self.number.get, words, repeat(-1)), np.int32, len(words))
         new = np.flatnonzero(number < 0)
         if len(new):
