@@ -19,7 +19,8 @@ def odd_texts():
     long = ["".join(rng.choice(letters) for _ in range(n)) for n in (5000, 12345)]
     return [None, "", " ", "Hello, World's end.\n\tDon't!", "é É ÀÉ 日本語 😀😀 don'ts 3.14", "a b c \x1c d",
             "x" * 9000, "'" * 5001 + "s", "é" * 5000, "😀" * 3000, "ab" * 4000 + "<|endoftext|>" + "the" * 3000,
-            "<|startoftext|>a <|endoftext|>", "Up<|ENDOFTEXT|>, <|EndOfText|> Down<|endoftext|>.", "…!?" * 2000, "İI ΣΑΣ ǅ", *long, *long]
+            "<|startoftext|>a <|endoftext|>", "Up<|ENDOFTEXT|>, <|EndOfText|> Down<|endoftext|>.",
+            "…!?" * 2000, "İI ΣΑΣ ǅ", *long, *long]
 
 
 def test_ids_and_text_equal_the_library(spark, library):
