@@ -208,8 +208,8 @@ def decode_column(path: str, ids: str = "ids") -> Column:
         strings = pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], pa.string())
         at = column.offsets.to_numpy().astype(np.int64)
         parts, start = [], 0
-        while start < len(column):  # a few million ids at a time, one text at least
-            end = max(start + 1, int(np.searchsorted(at, at[start] + (4 << 20), "right")) - 1)
+        while start < len(column):  # about a million ids at a time, one text at least
+            end = max(start + 1, int(np.searchsorted(at, at[start] + (1 << 20), "right")) - 1)
             words = strings.take(column.values.slice(at[start], at[end] - at[start]))
             lists = pa.ListArray.from_arrays(pa.array(at[start:end + 1] - at[start], pa.int32()), words)
             parts.append(pc.binary_join(lists, " "))

@@ -56,7 +56,7 @@ def fingerprint_column(text: str = "text", shingle: int = SHINGLE) -> Column:
     @F.arrow_udf("long")
     def fingerprint(column: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.zeros(0, np.int64),
-                                        *(fingerprints(p, shingle) for p in texts.pieces(column, 1 << 20))]))
+                                        *(fingerprints(p, shingle) for p in texts.pieces(column))]))
 
     return fingerprint(F.col(text))
 

@@ -31,7 +31,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def pieces(column: pa.Array, limit: int = 4 << 20):
+def pieces(column: pa.Array, limit: int = 1 << 20):
     """Cut a column into slices of about ``limit`` bytes (one value at least), to bound memory."""
     sizes = np.cumsum(np.diff(utf8(column)[1]))
     start = 0
