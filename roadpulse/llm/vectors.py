@@ -31,7 +31,7 @@ from roadpulse.llm import texts
 from roadpulse.llm.components import components, saved
 
 COSINE = 0.95
-MISSED = 1e-3  # chance that a pair exactly at the threshold never shares a bucket
+MISSED = 1e-6  # chance that a pair exactly at the threshold never shares a bucket
 CONFIDENCE = 5.0  # standard deviations
 SLICE = 2048
 EXPECTED = 256  # vectors in a bucket

@@ -41,6 +41,17 @@ def test_links_equal_all_pairs(spark, monkeypatch, slices):
     assert vectors.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_no_pair_just_above_the_threshold_is_missed(spark):
+    rng = np.random.default_rng(3)
+    a, noise = rng.normal(size=(2, 8000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    noise -= (noise * a).sum(1, keepdims=True) * a
+    b = 0.9501 * a + np.sqrt(1 - 0.9501 ** 2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    rows = list(enumerate(np.concatenate([a, b]).tolist()))
+    found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.where("n_links = 1 and component_id = vec_id % 8000").count() == 16000
+
+
 def test_estimates_are_unbiased_within_their_bounds():
     rng = np.random.default_rng(9)
     a, noise = rng.normal(size=(2, 4000, 64))
