@@ -28,9 +28,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates; one without an id only if none has one.
+
+    Ids may be missing or repeated, so two hashes of the whole row tell documents
+    apart.  They also decide between documents of a group that share an id.
+    """
+    row = [*docs.columns, *(F.col(name).isNull() for name in docs.columns)]
+    keys = {"_a": F.xxhash64(*row), "_b": F.xxhash64(F.lit(1), *row)}
+    keyed = docs.withColumns(keys)
+    first = simhash.representatives(keyed, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *keys))
+    kept = first.select(*(f"first.{key}" for key in keys))
+    return keyed.join(kept, [*keys], "left_semi").dropDuplicates([*keys]).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,12 +90,23 @@ def links(prints: DataFrame) -> DataFrame:
     return few.union(many).distinct()
 
 
+def grouped(prints: DataFrame, order: str) -> DataFrame:
+    """Distinct ``bits`` with the least value of ``order`` (first) and the fingerprint that stands for their group (root)."""
+    classes = prints.groupBy("bits").agg(F.min(order).alias("first"))
+    roots = components(links(classes.select("bits"))).withColumnRenamed("node", "bits")
+    return classes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+
+
+def representatives(docs: DataFrame, order: Column) -> DataFrame:
+    """The least value of ``order`` (first) in each group of near-duplicates."""
+    prints = saved(docs.select(order.alias("order"), fingerprint_column().alias("bits")), "fingerprints")
+    return grouped(prints, "order").groupBy("root").agg(F.min("first").alias("first")).select("first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """doc_id, fingerprint (hex) and component_id, the smallest doc_id that links lead to."""
     prints = saved(docs.select("doc_id", fingerprint_column(shingle=shingle).alias("bits")), "fingerprints")
-    classes = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    roots = components(links(classes.select("bits"))).withColumnRenamed("node", "bits")
-    classes = classes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    classes = grouped(prints, "doc_id")
     least = classes.groupBy("root").agg(F.min("first").alias("component_id"))
     return (prints.join(classes.join(least, "root").select("bits", "component_id"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))

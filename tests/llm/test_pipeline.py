@@ -26,3 +26,14 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     # The mix holds 80 % of the words it had to choose from; small sources repeat.
     assert left[3] < left[2] and 150 <= docs.count() <= 160
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    rng = random.Random(4)
+    text = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(6)]
+    rows = [(None, text[0]), (None, text[1]), (None, text[1]), (7, text[2]), (7, text[3]), (7, text[3]),
+            (None, text[4]), (9, text[4]), (8, text[4]), (7, text[5]), (6, text[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    want = [(None, text[0]), (None, text[1]), (7, text[2]), (7, text[3]), (8, text[4]), (6, text[5])]
+    assert sorted(map(tuple, left), key=str) == sorted(want, key=str)
