@@ -36,12 +36,13 @@ class Mix:
     ``domains`` names each source's domain, all others belong to "web".
     ``weights`` maps a path from the root, such as ("web", "de"), to its weight
     among its siblings; paths that aren't named weigh 1.  ``share`` is the mix's
-    size as a share of the tokens at hand.
+    size as a share of the tokens at hand; at 1 documents are left out only where
+    the weights demand it.
     """
 
     domains: dict[str, str] = field(default_factory=dict)
     weights: dict[tuple, float] = field(default_factory=dict)
-    share: float = 0.8
+    share: float = 1.0
     epochs: int = 4
     seed: int = 17
 
@@ -105,8 +106,9 @@ def plan(docs: DataFrame, mix: Mix) -> DataFrame:
     measured = saved(docs.select("doc_id", *leaf_columns(mix), token_count().alias("tokens")), "mix-tokens")
     # One row per source and language comes to the driver, none per document.
     held = {tuple(r[:3]): int(r[3]) for r in measured.groupBy(*TREE).agg(F.sum("tokens")).collect()}
-    rows = [(*leaf, int(b // held[leaf]) if held[leaf] else 0, float(b % held[leaf]) if held[leaf] else 0.0)
-            for leaf, b in budgets(held, mix).items()]
+    # Rounding errors of the division must not cost a source its last document.
+    parts = {leaf: divmod(b * (1 + 1e-12), held[leaf]) if held[leaf] else (0, 0) for leaf, b in budgets(held, mix).items()}
+    rows = [(*leaf, int(epochs), float(rest)) for leaf, (epochs, rest) in parts.items()]
     targets = spark.createDataFrame(rows, "domain string, lang string, source string, epochs int, rest double")
     placed = (measured.join(targets, TREE).withColumn("at", order(mix.seed, F.col("epochs")))
               .withColumn("range", F.shiftright("at", 48)))

@@ -43,6 +43,14 @@ def test_prefixes_fill_the_budgets(spark):
     assert again.exceptAll(out).count() == out.exceptAll(again).count() == 0
 
 
+def test_every_document_is_taken_once_where_weights_equal_sizes(spark):
+    sizes = {"a": 10, "b": 70, "c": 30}
+    rows = [(k, "one two three", "en", source) for source, n in sizes.items() for k in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mix = Mix(weights={("web", "en", source): n / 110 for source, n in sizes.items()})
+    assert [r._mix.copies for r in mixing.copies(docs, mix).collect()] == [1] * 110
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert mixing.mixed(empty).count() == 0

@@ -23,8 +23,8 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert left[0] == {r[0] for r in rows} - {400, 401}
     assert left[1] == set(range(220))
     assert left[2] == set(range(200))
-    # The mix holds 80 % of the words it had to choose from; small sources repeat.
-    assert left[3] < left[2] and 150 <= docs.count() <= 160
+    # The mix holds as many words as it had to choose from; small sources repeat.
+    assert left[3] < left[2] and 196 <= docs.count() <= 200
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
 
 
