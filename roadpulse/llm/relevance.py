@@ -2,8 +2,8 @@
 
 Texts are cut into runs of letters and digits and runs of other signs.  Single
 runs and pairs of neighbours are hashed into a fixed number of bins.  Two
-multinomials over the bins, one of trusted documents and one of the whole raw
-corpus, give every bin a log-likelihood ratio; a document's score is the mean
+multinomials over the bins, one of trusted documents (a sample of at most
+``TRUSTED``) and one of the whole raw corpus, give every bin a log-likelihood ratio; a document's score is the mean
 over its n-grams.  A document is kept if it passes the fixed limits and its score
 reaches ``LEAST_SCORE``, the same for every document.
 
@@ -28,6 +28,7 @@ BINS = 1 << 14
 LEAST_SCORE = -0.5
 SPACE = r"[\x20\x09-\x0D]+"
 LEAST_WORDS = 50
+TRUSTED = 20_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -80,23 +81,19 @@ def n_grams(rows: DataFrame) -> DataFrame:
                     F.when(F.col("_pair.b").isNotNull(), bin_of("_pair.a", "_pair.b")).alias("two")))
 
 
-def ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> list[float]:
-    """Log-likelihood ratio, trusted documents to raw corpus, of every bin.
+def bin_counts(docs: DataFrame) -> dict[int, int]:
+    """How many n-grams of all texts fall into each bin; bins without any are left out."""
+    return {r.bin: r["count"] for r in n_grams(docs.select("text")).select(F.explode(F.array("one", "two")).alias("bin"))
+            .where("bin is not null").groupBy("bin").count().collect()}
 
-    ``trusted`` holds the doc_id of each trusted document.
-    """
-    good = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("good", F.lit(1))
-    counts = (n_grams(docs.select("doc_id", "text").join(good, "doc_id", "left").select("good", "text"))
-              .select("good", F.explode(F.array("one", "two")).alias("bin")).where("bin is not null")
-              .groupBy("bin").agg(F.count("*").alias("raw"), F.count("good").alias("target")).collect())
-    raw, target = [smoothing] * BINS, [smoothing] * BINS
-    for r in counts:
-        raw[r.bin] += r.raw
-        target[r.bin] += r.target
-    if not any(r.target for r in counts):
+
+def ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> list[float]:
+    """Log-likelihood ratio of every bin, texts of ``trusted`` to those of the raw corpus ``docs``."""
+    target, raw = bin_counts(trusted), bin_counts(docs)
+    if not target:
         return [0.0] * BINS
-    scale = log(sum(raw) / sum(target))
-    return [log(t / r) + scale for t, r in zip(target, raw)]
+    scale = log((sum(raw.values()) + smoothing * BINS) / (sum(target.values()) + smoothing * BINS))
+    return [log((target.get(b, 0) + smoothing) / (raw.get(b, 0) + smoothing)) + scale for b in range(BINS)]
 
 
 def judge(docs: DataFrame, ratio: list[float], least_score: float = LEAST_SCORE) -> DataFrame:
@@ -119,6 +116,6 @@ def judge(docs: DataFrame, ratio: list[float], least_score: float = LEAST_SCORE)
 
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents, with those labelled as good the trusted ones."""
-    docs = texts.table(spark, root, "documents")
-    return judge(docs, ratios(docs, texts.table(spark, root, "labels").where("quality = 1")))
+    """All documents against at most ``TRUSTED`` of those labelled as good."""
+    docs, labels = texts.table(spark, root, "documents"), texts.table(spark, root, "labels")
+    return judge(docs, ratios(docs, texts.labelled_sample(docs, labels.where("quality = 1"), "quality", TRUSTED)))

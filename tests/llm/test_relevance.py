@@ -42,7 +42,7 @@ def test_documents_equal_plain_counts(spark):
     texts += [" ".join(f"w{k}" for k in range(200_000)) + " w0 w1 w2"]  # a very long text
     trusted = set(range(10, 40))
     docs = corpus(spark, texts)
-    table = relevance.ratios(docs, spark.createDataFrame([(k, 1) for k in trusted] + [(12, 0), (None, 1)], "doc_id long, quality int"))
+    table = relevance.ratios(docs, docs.where("doc_id between 10 and 39"))
     raw, target = Counter(range(relevance.BINS)), Counter(range(relevance.BINS))
     for k, text in enumerate(texts):
         raw.update(plain_bins(text))
