@@ -16,7 +16,7 @@ from roadpulse.functions import coords as C
 from roadpulse.functions import timefeatures as TF
 from roadpulse.session import new_version, work_path
 from roadpulse.sources import tables
-from roadpulse.sources.messages import WIRE_FIELDS, encode_json
+from roadpulse.sources.messages import WIRE_FIELDS, complete_json, encode_json, sole_value
 
 # The part of a provider body that the pipeline reads.
 BODY_SCHEMA = T.StructType([
@@ -30,8 +30,8 @@ BODY_SCHEMA = T.StructType([
 
 def poll_succeeded(status: str = "http_status", body: str = "body") -> Column:
     """A poll succeeds when its status is 200 and its body parses as JSON."""
-    return F.coalesce((F.col(status) == 200) & F.try_parse_json(F.col(body)).isNotNull(),
-                      F.lit(False))
+    parses = F.exists(F.array(complete_json(F.col(body), T.VariantType())), lambda p: sole_value(p).isNotNull())
+    return F.coalesce((F.col(status) == 200) & parses, F.lit(False))
 
 
 FLOW_FIELDS = T.StructType([T.StructField("current_speed", T.DoubleType()),
@@ -45,12 +45,11 @@ def flow_fields(body: str = "body") -> Column:
     The body is parsed once; ``inline`` over a one-element array keeps the
     optimizer from copying the parser into each field or pushed-down filter.
     """
-    seg = F.from_json(F.col(body), BODY_SCHEMA, {"mode": "PERMISSIVE"}).getField("flowSegmentData")
-    fields = F.struct(seg.getField("currentSpeed").alias("current_speed"),
-                      seg.getField("freeFlowSpeed").alias("free_flow_speed"),
-                      seg.getField("confidence").alias("confidence"))
-    empty = F.struct(*[F.lit(None).cast("double").alias(f.name) for f in FLOW_FIELDS.fields])
-    return F.inline(F.array(F.coalesce(fields, empty)))
+    def fields(parsed: Column) -> Column:
+        flow = sole_value(parsed)["flowSegmentData"]
+        return F.struct(*[flow[name].alias(f.name) for name, f in zip(BODY_SCHEMA[0].dataType.names, FLOW_FIELDS)])
+
+    return F.inline(F.transform(F.array(complete_json(F.col(body), BODY_SCHEMA)), fields))
 
 
 def drop_failed_polls(spark: SparkSession, root: str) -> DataFrame:

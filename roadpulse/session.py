@@ -120,15 +120,6 @@ def finish(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write a micro-batch's output; nothing happens if an earlier attempt finished it.
-
-    A retried batch has the same input, so its finished output is still right.
-    """
-    if not is_finished(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     p, fs = _storage(spark, path)
@@ -144,3 +135,42 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
         if name.startswith(VERSION_PREFIX) and is_finished(spark, path):
             return path
     return None
+
+
+# ------------------------------------------------------------- micro-batch outputs
+#
+# Each attempt at a batch writes a version folder of its own below ``batch_id=<b>``.
+# Files of an attempt that broke off are never read, so a retry can't double rows.
+
+def _batch_folder(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/batch_id={batch_id}"
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a micro-batch's output; nothing happens if an earlier attempt finished it.
+
+    A retried batch has the same input, so its finished output is still right.
+    """
+    base = _batch_folder(folder, batch_id)
+    if latest_version(df.sparkSession, base) is None:
+        df.write.parquet(new_version(base))
+
+
+def read_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The finished output of one micro-batch; an error if there is none."""
+    path = latest_version(spark, _batch_folder(folder, batch_id))
+    if path is None:
+        raise FileNotFoundError(_batch_folder(folder, batch_id))
+    return spark.read.parquet(path)
+
+
+def finished_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the micro-batches with a finished output below ``folder``, in order."""
+    ids = sorted(int(name.removeprefix("batch_id=")) for name in child_names(spark, folder) if name.startswith("batch_id="))
+    return [b for b in ids if latest_version(spark, _batch_folder(folder, b))]
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The finished outputs of all micro-batches below ``folder``, with their ``batch_id``."""
+    paths = [latest_version(spark, _batch_folder(folder, b)) for b in finished_batches(spark, folder)]
+    return spark.read.option("basePath", folder).parquet(*paths).drop(VERSION_PREFIX.rstrip("="))

@@ -59,6 +59,17 @@ def value_text(value: str = "value") -> Column:
     return F.make_valid_utf8(F.col(value).cast("string"))
 
 
+def complete_json(text: Column, item: T.DataType) -> Column:
+    """Parse ``text`` within a wrapper whose end only a complete JSON value leaves readable (see :func:`sole_value`)."""
+    wrapper = T.StructType([T.StructField("values", T.ArrayType(item)), T.StructField("end", T.BooleanType())])
+    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":true}')), wrapper, JSON_OPTIONS)
+
+
+def sole_value(parsed: Column) -> Column:
+    """The value of a :func:`complete_json` column; null if the text was cut off, or more followed the value."""
+    return F.when(parsed["end"] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], F.lit(0)))
+
+
 def _strict_text(value: Column) -> Column:
     """A JSON value kept as a variant, as text only when it is a JSON string."""
     return F.when(F.schema_of_variant(value) == F.lit("STRING"),
@@ -72,7 +83,7 @@ def _loose(schema: T.StructType) -> T.StructType:
 
 def parse_loose(value: str = "value", schema: T.StructType = WIRE_SCHEMA) -> Column:
     """Parse the message value; text fields stay variants (see :func:`typed_fields`)."""
-    return F.from_json(value_text(value), _loose(schema), JSON_OPTIONS)
+    return complete_json(value_text(value), _loose(schema))
 
 
 def typed_fields(parsed: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
@@ -83,6 +94,7 @@ def typed_fields(parsed: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
     already come out null for a quoted number.  An unparseable value gives
     all-null fields.
     """
+    parsed = sole_value(parsed)
     typed = F.struct(*[(_strict_text(parsed.getField(f.name)) if f.dataType == T.StringType()
                         else parsed.getField(f.name)).alias(f.name) for f in schema.fields])
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

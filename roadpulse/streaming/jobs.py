@@ -27,7 +27,7 @@ from roadpulse.plans import archive, models, topic
 from roadpulse.operators.neighbors import reach_sums
 from roadpulse.operators.ordered import series_lags
 from roadpulse.plans.online import reach_of
-from roadpulse.session import fresh_path, is_folder, write_once
+from roadpulse.session import finished_batches, fresh_path, is_folder, read_batch, read_batches, write_batch
 from roadpulse.sources import tables
 from roadpulse.sources.messages import (SCORING_SCHEMA, TOPIC_SCHEMA, WIRE_FIELDS,
                                         decode_readings, encode_json)
@@ -179,12 +179,11 @@ ALERT_SCHEMA = ("msg_partition int, msg_offset bigint, avenue string, current_sp
 
 
 def forecasts(stream: DataFrame, model, tz: str = "UTC") -> DataFrame:
-    """Complete messages with the forest's speed in 30 minutes, ``predicted_speed_30_min``."""
+    """Messages with all features of the forest, and its speed in 30 minutes; the avenue may be missing."""
     df = decode_readings(stream, SCORING_SCHEMA, keep=KEY)
     df = (df.withColumn("hour", TF.hour_of_day("timestamp", tz))
             .withColumn("day_of_week", TF.day_of_week("timestamp", tz)))
-    complete = ~(F.col("avenue").isNull() | F.col("timestamp").isNull()
-                 | is_missing("current_speed") | is_missing("free_flow_speed"))
+    complete = ~(F.col("timestamp").isNull() | is_missing("current_speed") | is_missing("free_flow_speed"))
     return model.transform(df.filter(complete)).withColumnRenamed("prediction", "predicted_speed_30_min")
 
 
@@ -256,22 +255,17 @@ def dashboard_writer(folder: str, n: int = 50, k: int = 10):
     ``batch_id=b`` once; a retried batch keeps the snapshot that it finished before.
     """
 
-    def snapshot(name: str, batch_id: int) -> str:
-        return f"{folder}/{name}/batch_id={batch_id}"
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         scored = topic.scored_messages(batch).select(*RECENT_COLUMNS)
         candidates = topic.recent_messages(scored, n)
-        previous = snapshot("recent", batch_id - 1)
         if batch_id:  # only the first batch has no earlier snapshot
-            candidates = candidates.unionByName(spark.read.parquet(previous))
-        recent = topic.recent_messages(candidates, n)
-        write_once(recent, snapshot("recent", batch_id))
-        recent = spark.read.parquet(snapshot("recent", batch_id))
-        write_once(topic.kpis(recent), snapshot("kpis", batch_id))
-        write_once(topic.slowest(recent, k), snapshot("slowest", batch_id))
-        write_once(topic.map_columns(recent), snapshot("map", batch_id))
+            candidates = candidates.unionByName(read_batch(spark, f"{folder}/recent", batch_id - 1))
+        write_batch(topic.recent_messages(candidates, n), f"{folder}/recent", batch_id)
+        recent = read_batch(spark, f"{folder}/recent", batch_id)
+        write_batch(topic.kpis(recent), f"{folder}/kpis", batch_id)
+        write_batch(topic.slowest(recent, k), f"{folder}/slowest", batch_id)
+        write_batch(topic.map_columns(recent), f"{folder}/map", batch_id)
 
     return write
 
@@ -288,9 +282,7 @@ def start_live_dashboard(stream: DataFrame, folder: str, checkpoint: str, n: int
 
 def latest_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The newest batch's snapshot of view ``name``."""
-    df = spark.read.parquet(f"{folder}/{name}")
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.filter(F.col("batch_id") == last).drop("batch_id")
+    return read_batch(spark, f"{folder}/{name}", finished_batches(spark, f"{folder}/{name}")[-1])
 
 
 def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
@@ -307,8 +299,6 @@ def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 SLICE_SECONDS = 3600
 _FIRST = -(2 ** 63)
-RECENT_STATE = T.StructType([T.StructField("avenue", T.StringType()),
-                             T.StructField("recent", T.ArrayType(T.DoubleType()))])
 
 
 def batch_lags(batch: DataFrame, recent: DataFrame | None, bucket_seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -353,11 +343,10 @@ def lags_writer(output: str, state: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         recent = None
         if batch_id:  # only the first batch starts with nothing seen
-            recent = batch.sparkSession.read.schema(RECENT_STATE).parquet(f"{state}/batch_id={batch_id - 1}")
+            recent = read_batch(batch.sparkSession, state, batch_id - 1)
         lagged = batch_lags(batch, recent).persist(StorageLevel.MEMORY_AND_DISK)
-        write_once(recent_values(lagged), f"{state}/batch_id={batch_id}")
-        write_once(lagged.where("_probe").select(*KEY, "avenue", "congestion_index", *zero_filled_lags()),
-                   f"{output}/batch_id={batch_id}")
+        write_batch(recent_values(lagged), state, batch_id)
+        write_batch(lagged.where("_probe").select(*KEY, "avenue", "congestion_index", *zero_filled_lags()), output, batch_id)
         lagged.unpersist()
 
     return write
@@ -376,7 +365,7 @@ def stream_congestion_lags(spark: SparkSession, root: str) -> DataFrame:
     q = start_congestion_lags(read_topic(spark, _topic_path(root)), f"{run}/out",
                               f"{run}/checkpoint", {"availableNow": True})
     _run_to_end(q)
-    return read_batches(spark, f"{run}/out")
+    return read_batches(spark, f"{run}/out").drop("batch_id")
 
 
 # ------------------------------------------------------- congestion against usual
@@ -470,10 +459,10 @@ def neighbor_writer(output: str, state: str, reach: DataFrame,
         spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         # Only the first batch starts with nothing seen; state that can't be read stops the query.
-        latest = spark.read.parquet(f"{state}/batch_id={batch_id - 1}") if batch_id else None
+        latest = read_batch(spark, state, batch_id - 1) if batch_id else None
         result, new_latest = neighbor_batch(batch, latest, reach, bucket_seconds)
-        write_once(new_latest, f"{state}/batch_id={batch_id}")
-        write_once(result, f"{output}/batch_id={batch_id}")
+        write_batch(new_latest, state, batch_id)
+        write_batch(result, output, batch_id)
         batch.unpersist()
 
     return write
@@ -489,11 +478,6 @@ def start_neighbor_congestion(stream: DataFrame, reach: DataFrame, output: str,
     return w.start()
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """All per-batch results written under ``folder``."""
-    return spark.read.parquet(folder).drop("batch_id")
-
-
 def stream_neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Replay the topic through the neighbour operator; return its output."""
     run = fresh_path(spark, "streams", "neighbor_congestion")
@@ -501,7 +485,7 @@ def stream_neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
     q = start_neighbor_congestion(read_topic(spark, _topic_path(root)), reach, f"{run}/out",
                                   f"{run}/checkpoint", {"availableNow": True})
     _run_to_end(q)
-    return read_batches(spark, f"{run}/out")
+    return read_batches(spark, f"{run}/out").drop("batch_id")
 
 
 # ------------------------------------------------------ online congestion model
@@ -579,19 +563,18 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         recent, weights = None, [0.0] * 6
         if batch_id:  # only the first batch starts with nothing seen and zero weights
-            recent = spark.read.schema(RECENT_STATE).parquet(f"{state}/recent/batch_id={batch_id - 1}")
-            before = spark.read.parquet(f"{state}/weights/batch_id={batch_id - 1}").first()
+            recent = read_batch(spark, f"{state}/recent", batch_id - 1)
+            before = read_batch(spark, f"{state}/weights", batch_id - 1).first()
             weights = [before[f"w{i}"] for i in range(1, 7)]
         predictions, moments, new_recent, ex = learner_batch(batch, recent, weights, reach, scale,
                                                              step)
-        write_once(predictions, f"{folder}/predictions/batch_id={batch_id}")
+        write_batch(predictions, f"{folder}/predictions", batch_id)
         row = moments.first()
         after = weights
         if row["rows"]:
             after = replay_weights([{**row.asDict(), "batch_date": None}], step, start=weights)[0][3]
-        write_once(spark.createDataFrame([(int(row["rows"]), *map(float, after))], WEIGHT_SCHEMA),
-                   f"{state}/weights/batch_id={batch_id}")
-        write_once(new_recent, f"{state}/recent/batch_id={batch_id}")
+        write_batch(spark.createDataFrame([(int(row["rows"]), *map(float, after))], WEIGHT_SCHEMA), f"{state}/weights", batch_id)
+        write_batch(new_recent, f"{state}/recent", batch_id)
         ex.unpersist()
         batch.unpersist()
 
@@ -614,7 +597,7 @@ def start_online_learner(stream: DataFrame, reach: DataFrame, folder: str, check
 
 def read_weights(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Weights after every micro-batch of an online learner run."""
-    return spark.read.parquet(f"{checkpoint}/state/weights")
+    return read_batches(spark, f"{checkpoint}/state/weights")
 
 
 def stream_online_learning(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from roadpulse.plans import polling
 from roadpulse.sources.messages import decode_readings, encode_json
 
 
@@ -37,6 +38,22 @@ def test_decode_cases(spark):
     assert rows[7].avenue is None and rows[7].coords is None and rows[7].current_speed == 7.0
 
 
+# Bodies made up for the test: none is one complete JSON value.
+BROKEN = ['%s x', '%s%s', '%s,%s', '%s}', '[%s', '%s, "x": 1', "{'flowSegmentData': {'currentSpeed': 5}, 'current_speed': 5}", "", " "]
+
+
+def test_only_complete_json_counts(spark):
+    good = '{"current_speed": 5, "flowSegmentData": {"currentSpeed": 5, "confidence": "NaN"}}'
+    texts = [text.replace("%s", good) for text in BROKEN] + [good, f" {good} \n"]
+    whole = [False] * len(BROKEN) + [True, True]
+    assert [r.current_speed == 5 for r in _decode(spark, [t.encode() for t in texts])] == whole
+    polls = spark.createDataFrame([(k, 200, t) for k, t in enumerate(texts)], "k int, http_status int, body string")
+    rows = polls.select("k", polling.poll_succeeded().alias("ok"), polling.flow_fields()).orderBy("k").collect()
+    assert [r.ok for r in rows] == [r.current_speed == 5 for r in rows] == whole
+    assert all(r.confidence is None for r in rows)  # a quoted number is no number
+    assert [r.ok for r in polls.selectExpr("k", "200 http_status", "'[1, null]' body").select(polling.poll_succeeded().alias("ok")).take(1)] == [True]
+
+
 def test_encode_omits_nulls_and_round_trips(spark):
     df = spark.createDataFrame([("A", None, 1.5), (None, "x", None)], "a string, b string, c double")
     values = [json.loads(r.value) for r in df.select(encode_json(df)).collect()]

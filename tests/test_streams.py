@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import scale_dir
 from frames import compare, duckdb_run
 from roadpulse.plans import models, reference_sql, topic
+from roadpulse.session import finished_batches, read_batch, write_batch
 from roadpulse.sources import tables
 from roadpulse.streaming import jobs
 
@@ -67,7 +68,7 @@ def test_congestion_lags_survive_restart(spark, tmp_path, landed):
     root, paths = landed
     _replay(spark, tmp_path, paths, lambda s, p: jobs.start_congestion_lags(
         s, str(p / "out"), str(p / "ckpt"), ONCE))
-    got = jobs.read_batches(spark, str(tmp_path / "out")).toPandas()
+    got = jobs.read_batches(spark, str(tmp_path / "out")).drop("batch_id").toPandas()
     problems = compare(got, duckdb_run(root, SQL["stream_congestion_lags"]))
     assert not problems, problems[:3]
 
@@ -77,7 +78,7 @@ def test_neighbor_congestion_survives_restart(spark, tmp_path, landed):
     reach = jobs.full_reach(spark, root)
     _replay(spark, tmp_path, paths, lambda s, p: jobs.start_neighbor_congestion(
         s, reach, str(p / "out"), str(p / "ckpt"), ONCE))
-    got = jobs.read_batches(spark, str(tmp_path / "out")).toPandas()
+    got = jobs.read_batches(spark, str(tmp_path / "out")).drop("batch_id").toPandas()
     assert spark.read.parquet(str(tmp_path / "out")).select("batch_id").distinct().count() == PIECES
     problems = compare(got, duckdb_run(root, SQL["stream_neighbor_congestion"]))
     assert not problems, problems[:3]
@@ -193,3 +194,26 @@ def test_preview_prints_batches_and_streams(spark, landed, capsys):
                      trigger={"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_a_batch_retried_after_a_crash_counts_once(spark, tmp_path):
+    """An attempt that left files but no marker is never read, and a finished one is kept."""
+    rows, out = spark.range(10), str(tmp_path / "out")
+    write_batch(rows, out, 0)
+    [attempt] = (tmp_path / "out" / "batch_id=0").iterdir()
+    (attempt / "_SUCCESS").unlink()
+    assert finished_batches(spark, out) == []
+    for _ in range(2):
+        write_batch(rows, out, 0)
+    write_batch(rows, out, 1)
+    assert read_batch(spark, out, 0).count() == 10
+    assert [tuple(r) for r in jobs.read_batches(spark, out).groupBy("batch_id").count().orderBy("batch_id").collect()] == [(0, 10), (1, 10)]
+
+
+def test_a_message_without_an_avenue_is_forecast(spark, tmp_path):
+    models.train_forest_model(spark, scale_dir("sf0.001"), str(tmp_path / "forest"))
+    # A message made up for the test.
+    value = bytearray(b'{"timestamp": 1756700000.5, "current_speed": 20, "free_flow_speed": 50}')
+    messages = spark.createDataFrame([(0, 1, value)], "msg_partition int, msg_offset long, value binary")
+    [r] = jobs.forecast_stream(messages, models.load_model(spark, str(tmp_path / "forest"))).collect()
+    assert r.avenue is None and r.predicted_speed_30_min > 0
