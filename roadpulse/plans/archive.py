@@ -168,6 +168,23 @@ def hourly_congestion_profile(spark: SparkSession, root: str, tz: str = "UTC") -
                    .alias("jam_share")))
 
 
+def congestion_cube(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
+    """Congestion by every choice of avenue, weekday and hour, from all three to the whole city.
+
+    The archive is added up once, at the finest level; all other levels come from those
+    sums.  ``by_<column>`` tells a subtotal from a group whose value is null.
+    """
+    levels = ["avenue", "day_of_week", "hour"]
+    finest = (scored_history(spark, root).withColumn("day_of_week", T.day_of_week("timestamp", tz))
+              .withColumn("hour", T.hour_of_day("timestamp", tz)).groupBy(*levels)
+              .agg(F.count(F.lit(1)).alias("n"), F.count(_valid_index()).alias("indexes"), F.sum(_valid_index()).alias("total"),
+                   F.count_if(F.col("status") == EMBOUTEILLAGE).alias("jams")))
+    return (finest.cube(*levels)
+            .agg(*((F.grouping(c) == 0).alias(f"by_{c}") for c in levels), F.sum("n").alias("readings"),
+                 F.try_divide(F.sum("total"), F.sum("indexes")).alias("avg_congestion"), (F.sum("jams") / F.sum("n")).alias("jam_share"))
+            .where("readings > 0").select(*(f"by_{c}" for c in levels), *levels, "readings", "avg_congestion", "jam_share"))
+
+
 def daily_status_summary(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Readings per status and mean index, per avenue and poll date."""
     df = keyed_history(spark, root)

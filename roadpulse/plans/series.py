@@ -200,6 +200,25 @@ def congestion_lags(spark: SparkSession, root: str) -> DataFrame:
         "reading_id", "avenue", "congestion_index", "lag1", "lag2", "lag3")
 
 
+def half_hour_congestion(spark: SparkSession, root: str, span: int = 1800, bucket_seconds: int = DAY) -> DataFrame:
+    """Mean congestion of each reading's avenue over the ``span`` seconds up to it, readings of the same time included.
+
+    Besides its own time slice a reading goes to the later ones that it still counts
+    in, so each slice is complete in itself and the archive is shuffled once.
+    """
+    df = tables.read_table(spark, root, "speed_history", ["reading_id", "avenue", "timestamp", "current_speed", "free_flow_speed"])
+    df = df.withColumn("congestion_index", congestion_index()).where(
+        F.col("avenue").isNotNull() & F.col("timestamp").isNotNull() & ~is_missing("current_speed") & ~is_missing("congestion_index"))
+    own = time_bucket(F.col("timestamp"), bucket_seconds)
+    # A millisecond more than the span makes up for rounding at the edge of a slice.
+    last = time_bucket(F.col("timestamp") + F.lit(span + 0.001), bucket_seconds)
+    df = (df.select("reading_id", "avenue", "timestamp", "congestion_index", own.alias("_own"), F.explode(F.sequence(own, last)).alias("_bucket"))
+            .repartition("avenue", "_bucket").dropDuplicates(["avenue", "_bucket", "reading_id"]))
+    window = Window.partitionBy("avenue", "_bucket").orderBy("timestamp").rangeBetween(-span, Window.currentRow)
+    return (df.withColumns({"window_readings": F.count(F.lit(1)).over(window), "avg_congestion": F.avg("congestion_index").over(window)})
+              .where("_own = _bucket").select("reading_id", "avenue", "window_readings", "avg_congestion"))
+
+
 # ---------------------------------------------------------------- jams
 
 def jam_runs(df: DataFrame, jam: float = JAM_AT) -> DataFrame:

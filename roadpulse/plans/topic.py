@@ -18,7 +18,7 @@ from roadpulse.functions.congestion import (EMBOUTEILLAGE, bar_color, classify_s
 from roadpulse.operators.ordered import rolling_sums, time_bucket
 from roadpulse.session import new_version, work_path
 from roadpulse.sources import tables
-from roadpulse.sources.messages import decode_readings, encode_json
+from roadpulse.sources.messages import WIRE_FIELDS, decode_readings, encode_json
 
 ARRIVAL_ORDER = ["publish_ts", "msg_partition", "msg_offset"]
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
@@ -137,6 +137,26 @@ def rolling_kpis(spark: SparkSession, root: str, n: int = 50,
                       F.col("jam_sum").cast("int").alias("jam_count"))
 
 
+# --------------------------------------------------------------- archive audit
+
+def differing_counts(sent: DataFrame, kept: DataFrame) -> DataFrame:
+    """Readings that ``sent`` and ``kept`` don't hold equally often, with both counts.
+
+    Both sides are added up in one aggregation, in which null equals null and NaN
+    equals NaN; copies shrink before they are shuffled.
+    """
+    count = lambda side: F.count_if(F.col("_kept") == side)
+    both = sent.select(*WIRE_FIELDS, F.lit(False).alias("_kept")).unionAll(kept.select(*WIRE_FIELDS, F.lit(True)))
+    return (both.groupBy(*WIRE_FIELDS).agg(count(False).alias("in_topic"), count(True).alias("in_archive"))
+                .where("in_topic <> in_archive"))
+
+
+def topic_archive_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that the archive of the topic lost or holds too often."""
+    sent = decode_readings(tables.traffic_messages(spark, root, ["value"]), keep=())
+    return differing_counts(sent, tables.read_table(spark, root, "topic_archive", list(WIRE_FIELDS)))
+
+
 # --------------------------------------------------------------- validity
 
 # Validity rules in the order they are checked: (name, column name, test).

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("road_points", "poll_responses", "traffic_messages", "speed_history", "road_nodes",
-          "road_edges", "watched_roads")
+          "road_edges", "watched_roads", "topic_archive")
 
 
 def duckdb_run(root: str, sql: str) -> pd.DataFrame:

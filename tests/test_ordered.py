@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from frames import compare
 from roadpulse.operators.ordered import (first_value_from, last_value_before, rolling_sums,
                                          series_lags, time_bucket)
 
@@ -105,3 +106,10 @@ def test_rolling_kpis_do_not_depend_on_slice_width(spark, small_root):
     key = ["msg_partition", "msg_offset"]
     pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True),
                                   b.sort_values(key).reset_index(drop=True))
+
+
+def test_half_hour_mean_does_not_depend_on_slices(spark, small_root):
+    from roadpulse.plans.series import half_hour_congestion
+
+    daily, short = (half_hour_congestion(spark, small_root, bucket_seconds=width).toPandas() for width in (86400, 600))
+    assert not compare(daily, short)
