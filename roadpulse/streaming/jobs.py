@@ -71,7 +71,7 @@ def _topic_path(root: str) -> str:
     return tables.table_path(root, "traffic_messages")
 
 
-def _run_to_end(query) -> None:
+def run_to_end(query) -> None:
     try:
         query.awaitTermination()
     finally:
@@ -167,7 +167,7 @@ def speed_layer(spark: SparkSession, root: str) -> DataFrame:
     queries = start_speed_layer(read_topic(spark, _topic_path(root)), f"{run}/archive",
                                 f"{run}/serving", f"{run}/checkpoints", once, once)
     for q in queries:
-        _run_to_end(q)
+        run_to_end(q)
     return read_archive(spark, f"{run}/archive")
 
 
@@ -206,7 +206,7 @@ def live_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_path(spark, "streams", "live_forecast")
     q = start_live_forecast(read_topic(spark, _topic_path(root)), models.forest_model_path(spark, root),
                             f"{run}/out", f"{run}/checkpoint", {"availableNow": True})
-    _run_to_end(q)
+    run_to_end(q)
     return spark.read.parquet(f"{run}/out")
 
 
@@ -236,7 +236,7 @@ def read_alerts(messages: DataFrame) -> DataFrame:
 def forecast_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Replay the topic through the alert publisher and read the alerts back."""
     run = fresh_path(spark, "streams", "forecast_alerts")
-    _run_to_end(start_forecast_alerts(read_topic(spark, _topic_path(root)), models.saved_forest(spark, root),
+    run_to_end(start_forecast_alerts(read_topic(spark, _topic_path(root)), models.saved_forest(spark, root),
                                       f"{run}/checkpoint", f"{run}/alerts", trigger={"availableNow": True}))
     return read_alerts(spark.read.text(f"{run}/alerts"))
 
@@ -290,7 +290,7 @@ def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_path(spark, "streams", "dashboard")
     q = start_live_dashboard(read_topic(spark, _topic_path(root)), f"{run}/views",
                              f"{run}/checkpoint", trigger={"availableNow": True})
-    _run_to_end(q)
+    run_to_end(q)
     return latest_snapshot(spark, f"{run}/views", "kpis").select(
         "avg_congestion", "jam_count", "latest_avenue")
 
@@ -364,7 +364,7 @@ def stream_congestion_lags(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_path(spark, "streams", "congestion_lags")
     q = start_congestion_lags(read_topic(spark, _topic_path(root)), f"{run}/out",
                               f"{run}/checkpoint", {"availableNow": True})
-    _run_to_end(q)
+    run_to_end(q)
     return read_batches(spark, f"{run}/out").drop("batch_id")
 
 
@@ -392,7 +392,7 @@ def congestion_vs_usual(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_path(spark, "streams", "against_usual")
     archive.hourly_congestion_profile(spark, root).write.parquet(f"{run}/profile")
     live = against_usual(read_topic(spark, _topic_path(root)), spark.read.parquet(f"{run}/profile"))
-    _run_to_end(_file_sink(live, f"{run}/out", f"{run}/checkpoint", {"availableNow": True}))
+    run_to_end(_file_sink(live, f"{run}/out", f"{run}/checkpoint", {"availableNow": True}))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -484,7 +484,7 @@ def stream_neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
     reach = full_reach(spark, root)
     q = start_neighbor_congestion(read_topic(spark, _topic_path(root)), reach, f"{run}/out",
                                   f"{run}/checkpoint", {"availableNow": True})
-    _run_to_end(q)
+    run_to_end(q)
     return read_batches(spark, f"{run}/out").drop("batch_id")
 
 
@@ -605,6 +605,6 @@ def stream_online_learning(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_path(spark, "streams", "online_learner")
     q = start_online_learner(read_topic(spark, _topic_path(root)), full_reach(spark, root),
                              f"{run}/out", f"{run}/checkpoint", {"availableNow": True})
-    _run_to_end(q)
+    run_to_end(q)
     return read_weights(spark, f"{run}/checkpoint").select(
         "batch_id", "rows", *[f"w{i}" for i in range(1, 7)])

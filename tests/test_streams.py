@@ -9,64 +9,26 @@ from pyspark.sql import functions as F
 
 from conftest import scale_dir
 from frames import compare, duckdb_run
+from replay import ONCE, PIECES, cut, replay
 from roadpulse.plans import models, reference_sql, topic
 from roadpulse.session import finished_batches, read_batch, write_batch
 from roadpulse.sources import tables
 from roadpulse.streaming import jobs
 
 SQL = reference_sql()
-PIECES = 4
 
 
 @pytest.fixture(scope="module")
 def landed(spark, tmp_path_factory):
     """The smallest topic cut into PIECES files in arrival order, landed one by one."""
     root = scale_dir("sf0.001")
-    msgs = tables.traffic_messages(spark, root, ["msg_offset", "msg_partition", "topic",
-                                                 "publish_ts", "msg_key", "value"])
-    w = Window.orderBy(*topic.ARRIVAL_ORDER)
-    ranked = msgs.withColumn("_piece", F.ntile(PIECES).over(w)).cache()
-    staged = tmp_path_factory.mktemp("staged")
-    paths = []
-    for i in range(1, PIECES + 1):
-        target = str(staged / f"piece-{i}")
-        ranked.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.parquet(target)
-        paths.append(target)
+    paths = cut(spark, root, tmp_path_factory.mktemp("staged"))
     return root, paths
 
 
-def _land(paths, folder, upto):
-    """Move the first ``upto`` pieces into the watched folder, oldest first."""
-    os.makedirs(folder, exist_ok=True)
-    for i, src in enumerate(paths[:upto]):
-        for name in sorted(os.listdir(src)):
-            if name.endswith(".parquet"):
-                dst = os.path.join(folder, f"piece-{i}-{name}")
-                if not os.path.exists(dst):
-                    with open(os.path.join(src, name), "rb") as a, open(dst + ".tmp", "wb") as b:
-                        b.write(a.read())
-                    os.rename(dst + ".tmp", dst)
-                    time.sleep(0.05)
-
-
-def _replay(spark, tmp_path, paths, start):
-    """Run a stream over two pieces, stop, land the rest and restart from the checkpoint."""
-    folder = str(tmp_path / "topic")
-    _land(paths, folder, 2)
-    q = start(jobs.read_topic(spark, folder, max_files_per_trigger=1), tmp_path)
-    q.awaitTermination()
-    _land(paths, folder, PIECES)
-    q = start(jobs.read_topic(spark, folder, max_files_per_trigger=1), tmp_path)
-    q.awaitTermination()
-    assert q.exception() is None
-
-
-ONCE = {"availableNow": True}
-
-
 def test_congestion_lags_survive_restart(spark, tmp_path, landed):
     root, paths = landed
-    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_congestion_lags(
+    replay(spark, tmp_path, paths, lambda s, p: jobs.start_congestion_lags(
         s, str(p / "out"), str(p / "ckpt"), ONCE))
     got = jobs.read_batches(spark, str(tmp_path / "out")).drop("batch_id").toPandas()
     problems = compare(got, duckdb_run(root, SQL["stream_congestion_lags"]))
@@ -76,7 +38,7 @@ def test_congestion_lags_survive_restart(spark, tmp_path, landed):
 def test_neighbor_congestion_survives_restart(spark, tmp_path, landed):
     root, paths = landed
     reach = jobs.full_reach(spark, root)
-    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_neighbor_congestion(
+    replay(spark, tmp_path, paths, lambda s, p: jobs.start_neighbor_congestion(
         s, reach, str(p / "out"), str(p / "ckpt"), ONCE))
     got = jobs.read_batches(spark, str(tmp_path / "out")).drop("batch_id").toPandas()
     assert spark.read.parquet(str(tmp_path / "out")).select("batch_id").distinct().count() == PIECES
@@ -87,7 +49,7 @@ def test_neighbor_congestion_survives_restart(spark, tmp_path, landed):
 def test_dashboard_survives_restart(spark, tmp_path, landed):
     root, paths = landed
     views = str(tmp_path / "views")
-    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_live_dashboard(
+    replay(spark, tmp_path, paths, lambda s, p: jobs.start_live_dashboard(
         s, views, str(p / "ckpt"), trigger=ONCE))
     kpis = jobs.latest_snapshot(spark, views, "kpis").select(
         "avg_congestion", "jam_count", "latest_avenue").toPandas()
@@ -102,7 +64,7 @@ def test_dashboard_survives_restart(spark, tmp_path, landed):
 def test_speed_layer_archive_has_no_duplicates_after_restart(spark, tmp_path, landed):
     root, paths = landed
     archive = str(tmp_path / "archive")
-    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_speed_layer(
+    replay(spark, tmp_path, paths, lambda s, p: jobs.start_speed_layer(
         s, archive, str(p / "serving"), str(p / "ckpt"), ONCE, ONCE)[0])
     got = jobs.read_archive(spark, archive)
     assert got.count() == got.select("msg_partition", "msg_offset").distinct().count()
@@ -119,7 +81,7 @@ def test_live_forecast_equals_batch_scoring(spark, tmp_path, landed):
     root, paths = landed
     path = str(tmp_path / "forest")
     models.train_forest_model(spark, root, path)
-    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_live_forecast(
+    replay(spark, tmp_path, paths, lambda s, p: jobs.start_live_forecast(
         s, path, str(p / "out"), str(p / "ckpt"), ONCE))
     got = spark.read.parquet(str(tmp_path / "out"))
     batch = jobs.forecast_stream(tables.traffic_messages(spark, root), models.load_model(spark, path))
@@ -132,7 +94,7 @@ def test_alerts_announce_every_forecast_once(spark, tmp_path, landed):
     path = str(tmp_path / "forest")
     models.train_forest_model(spark, root, path)
     model = models.load_model(spark, path)
-    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_forecast_alerts(
+    replay(spark, tmp_path, paths, lambda s, p: jobs.start_forecast_alerts(
         s, model, str(p / "ckpt"), str(p / "alerts"), trigger=ONCE))
     published = spark.read.text(str(tmp_path / "alerts"))
     got = jobs.read_alerts(published.union(published.limit(5)))  # five alerts delivered twice
@@ -150,7 +112,7 @@ def test_online_learner_steps_once_per_batch_across_restart(spark, tmp_path, lan
 
     root, paths = landed
     reach = jobs.full_reach(spark, root)
-    _replay(spark, tmp_path, paths, lambda s, p: jobs.start_online_learner(
+    replay(spark, tmp_path, paths, lambda s, p: jobs.start_online_learner(
         s, reach, str(p / "out"), str(p / "ckpt"), ONCE))
     weights = jobs.read_weights(spark, str(tmp_path / "ckpt")).toPandas().sort_values("batch_id")
     assert list(weights["batch_id"]) == list(range(PIECES))
