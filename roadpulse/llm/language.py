@@ -4,9 +4,9 @@ Every language has a tree of byte contexts, up to three bytes deep, with the
 counts of what followed.  The cost of a byte is its code length in the deepest
 context that was seen; a byte new to a context pays an escape and is coded in
 the next shorter one, without the bytes that the longer context already rules
-out.  The statistics are frozen after training, so each context becomes one row
-of a table of code lengths, and a text's exact code length is a sum of lookups.
-The language with the shortest code wins.
+out.  The statistics are frozen after training, so a text's exact code length is a
+sum of lookups.  A language stores every sequence and context that its texts hold,
+and nothing for those that they don't.  The language with the shortest code wins.
 
 Nulls, empty texts and texts without a letter are ``und`` with score 0; of
 languages with equal code lengths the first by name wins.
@@ -23,28 +23,88 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import texts
 
-SYMBOLS = 64
 DEPTH = 3
 UNDETERMINED = "und"
 
+#: Bytes as they are counted: no upper case, one digit, one white space. 0 stands before a text.
+FOLDED = np.arange(256, dtype=np.uint32)
+FOLDED[ord("A"):ord("Z") + 1] += 32
+FOLDED[ord("0"):ord("9") + 1] = ord("0")
+FOLDED[:33] = 32
+
+
+def codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte with the three before it in its text as one number, the byte itself lowest."""
+    plain = FOLDED[data]
+    starts, out = offsets[:-1][offsets[:-1] < offsets[1:]], plain.copy()
+    for back in range(1, DEPTH + 1):
+        shifted = np.zeros_like(plain)
+        shifted[back:] = plain[:-back]
+        for k in range(back):  # positions too near to the start of their text
+            near = starts + k
+            shifted[near[near < len(plain)]] = 0
+        out |= shifted << np.uint32(8 * back)
+    return out
+
+
+def found(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of keys in a sorted table that holds at least one, and which of them are there."""
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
+
+
+class ContextTree:
+    """One language's contexts: every byte sequence that was seen has its cost, every context its escape.
+
+    In a context with n bytes seen, d of them distinct, a byte seen c times has the
+    probability c/(n+d).  The escape d/(n+d) is shared out among the bytes that are new
+    to the context, as the next shorter context has them.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        single = np.bincount(grams & 255, counts, 256)
+        seen = single > 0
+        total = single.sum() + seen.sum()
+        self.base = -np.log2(np.where(seen, single, seen.sum() / max((~seen).sum(), 1)) / total)
+        self.levels: list[tuple] = []
+        for depth in range(1, DEPTH + 1):
+            keys, place = np.unique(grams & np.uint32(256 ** (depth + 1) - 1), return_inverse=True)
+            n = np.bincount(place, counts)
+            contexts, of = np.unique(keys >> np.uint32(8), return_inverse=True)
+            distinct = np.bincount(of)
+            total = np.bincount(of, n) + distinct
+            known = np.bincount(of, np.exp2(-self.bits(keys)))  # what the shorter context gives to bytes seen here
+            escape = -np.log2(distinct / total / np.maximum(1 - known, 1e-12))
+            self.levels.append((keys, -np.log2(n / total[of]), contexts, escape))
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """Exact code length of each number's lowest byte after the others."""
+        out, left = np.zeros(len(grams)), np.arange(len(grams))
+        for depth in range(len(self.levels), 0, -1):
+            keys, bits, contexts, escape = self.levels[depth - 1]
+            now = grams[left] & np.uint32(256 ** (depth + 1) - 1)
+            at, known = found(keys, now)
+            out[left[known]] += bits[at[known]]
+            left, now = left[~known], now[~known]
+            at, known = found(contexts, now >> np.uint32(8))
+            out[left[known]] += escape[at[known]]
+        out[left] += self.base[grams[left] & 255]
+        return out
+
 
 @dataclass
 class LanguageModel:
-    """``row[c]`` is the table row of the last three symbols c; ``bits[row * 64 + s]`` the costs of symbol s."""
-
     languages: list[str]
-    symbol: np.ndarray  # byte -> symbol
-    row: np.ndarray
-    bits: np.ndarray
+    trees: list[ContextTree]
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language needs for each text."""
         lengths = np.zeros((len(offsets) - 1, len(self.languages)))
         full = np.flatnonzero(offsets[1:] > offsets[:-1])
         if len(full):
-            at = self.row[contexts(self.symbol[data], offsets)] * SYMBOLS + self.symbol[data]
-            for k in range(len(self.languages)):
-                lengths[full, k] = np.add.reduceat(self.bits[k][at], offsets[full], dtype=np.float64)
+            distinct, at = np.unique(codes(data, offsets), return_inverse=True)
+            for k, tree in enumerate(self.trees):
+                lengths[full, k] = np.add.reduceat(tree.bits(distinct)[at], offsets[full])
         return lengths
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,79 +116,6 @@ class LanguageModel:
         return lengths.argmin(1), 1 / np.exp2(-np.minimum(longer, 1000)).sum(1)
 
 
-def contexts(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The three symbols before each one as a number; symbol 0 stands before a text."""
-    before = np.zeros(len(symbols), np.int32)
-    starts = offsets[:-1][offsets[:-1] < offsets[1:]]
-    for back in range(1, DEPTH + 1):
-        shifted = np.zeros(len(symbols), np.int32)
-        shifted[back:] = symbols[:-back] if back < len(symbols) else 0
-        for k in range(back):  # positions too near to the start of their text
-            near = starts + k
-            shifted[near[near < len(symbols)]] = 0
-        before |= shifted << (6 * (back - 1))
-    return before
-
-
-def symbol_table(byte_counts: np.ndarray) -> np.ndarray:
-    """Symbols for the 62 most frequent bytes after case folding; 1 for all others, 0 is the start."""
-    folded = np.arange(256)
-    folded[ord("A"):ord("Z") + 1] += 32
-    folded[ord("0"):ord("9") + 1] = ord("0")
-    folded[:33] = 32
-    counts = np.bincount(folded, byte_counts, 256)
-    order = np.argsort(-counts, kind="stable")[:SYMBOLS - 2]
-    symbol = np.ones(256, np.int32)
-    symbol[order[counts[order] > 0]] = np.arange(2, 2 + int((counts[order] > 0).sum()))
-    return symbol[folded]
-
-
-def context_costs(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities of each symbol in contexts (rows), escaping to the next shorter contexts.
-
-    A context with n symbols seen, d of them distinct, gives symbol s the
-    probability count(s)/(n+d) and the escape d/(n+d), which is shared out among
-    the unseen symbols as the shorter context has them.
-    """
-    seen = counts > 0
-    total, distinct = counts.sum(1, keepdims=True), seen.sum(1, keepdims=True)
-    rest = np.where(seen, 0, shorter)
-    left = rest.sum(1, keepdims=True)
-    escape = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1.0)
-    # Where no symbol is left to escape to, the seen ones share everything.
-    known = np.where(left > 0, counts / np.maximum(total + distinct, 1), counts / np.maximum(total, 1))
-    return known + escape * rest / np.maximum(left, 1e-300)
-
-
-def build_model(languages: list[str], symbol: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]],
-                max_contexts: int = 16384) -> LanguageModel:
-    """Model from each language's counts of four-symbol sequences (codes, counts).
-
-    The ``max_contexts`` most frequent three-symbol contexts get rows of their
-    own; all others use the row of their last two symbols.
-    """
-    pairs = SYMBOLS ** 2
-    frequency = np.zeros(SYMBOLS ** DEPTH)
-    for code, n in grams:
-        np.add.at(frequency, code // SYMBOLS, n)
-    deep = np.argsort(-frequency, kind="stable")[:max_contexts]
-    deep = deep[frequency[deep] > 0]
-    row = np.tile(np.arange(pairs, dtype=np.int32), SYMBOLS)  # a context's number ends with its last two symbols
-    row[deep] = pairs + np.arange(len(deep), dtype=np.int32)
-    bits = []
-    for code, n in grams:
-        context, s = code // SYMBOLS, code % SYMBOLS
-        table = lambda keep, rows: np.bincount(keep * SYMBOLS + s, n, rows * SYMBOLS).reshape(rows, SYMBOLS)
-        p0 = context_costs(table(context * 0, 1), np.full((1, SYMBOLS), 1 / SYMBOLS))
-        p1 = context_costs(table(context % SYMBOLS, SYMBOLS), np.repeat(p0, SYMBOLS, 0))
-        p2 = context_costs(table(context % pairs, pairs), p1[np.arange(pairs) % SYMBOLS])
-        place = np.full(SYMBOLS ** DEPTH, len(deep), np.int32)
-        place[deep] = np.arange(len(deep))
-        p3 = context_costs(table(place[context], len(deep) + 1)[:-1], p2[deep % pairs])
-        bits.append(-np.log2(np.maximum(np.concatenate([p2, p3]), 1e-12)).astype(np.float32).ravel())
-    return LanguageModel(languages, symbol, row, np.array(bits))
-
-
 def train(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     """Count byte contexts in up to ``per_language`` whole texts of each value of ``lang``."""
     sample = texts.labelled_sample(docs, docs, "lang", per_language)
@@ -137,44 +124,27 @@ def train(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
         for batch in batches:
             column, langs = batch.column(0), np.array(batch.column(1).to_pylist(), object)
             for lang in sorted(set(langs)):
-                data, offsets = texts.utf8(column.filter(pa.array(langs == lang)))
-                plain = np.where((data >= 65) & (data <= 90), data + 32, data)  # fold case before counting
-                plain = np.where(plain < 33, 32, np.where((plain >= 48) & (plain <= 57), 48, plain)).astype(np.uint64)
-                code = plain.copy()
-                for back in range(1, DEPTH + 1):
-                    shifted = np.zeros_like(plain)
-                    shifted[back:] = plain[:-back] if back < len(plain) else 0
-                    for k in range(back):
-                        near = offsets[:-1] + k
-                        shifted[near[near < len(plain)]] = 0
-                    code |= shifted << np.uint64(8 * back)
-                found, n = np.unique(code, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(found), pa.string()),
-                                                  "gram": found.astype(np.int64), "n": n.astype(np.int64)})
+                grams, n = np.unique(codes(*texts.utf8(column.filter(pa.array(langs == lang)))), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(grams), pa.string()),
+                                                  "gram": grams.astype(np.int64), "n": n.astype(np.int64)})
 
     rows = (sample.mapInArrow(count, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    gram, n = rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    symbol = symbol_table(np.bincount(gram & 255, n, 256))
-    code = np.zeros(len(gram), np.int64)
-    for back in range(DEPTH + 1):
-        byte = (gram >> (8 * back)) & 255
-        code += np.where(byte == 0, 0, symbol[byte]).astype(np.int64) << (6 * back)
     languages = sorted(rows["lang"].unique())
-    of = rows["lang"].to_numpy()
-    return build_model(languages, symbol, [(code[of == lang], n[of == lang]) for lang in languages])
+    parts = [rows[rows["lang"] == lang] for lang in languages]
+    return LanguageModel(languages, [ContextTree(r["gram"].to_numpy(np.uint32), r["n"].to_numpy(float)) for r in parts])
 
 
 def language_column(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
-    """struct(lang_pred, score) of a text column.  The model's size is bounded by its number of contexts."""
+    """struct(lang_pred, score) of a text column.  The model grows with the contexts of the sampled texts only."""
     shared = spark.sparkContext.broadcast(model)
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def identify(column: pa.Array) -> pa.Array:
-        found = [shared.value.predict(part) for part in texts.pieces(column)]
-        best = np.concatenate([b for b, _ in found]) if found else np.zeros(0, np.int64)
-        score = np.concatenate([s for _, s in found]) if found else np.zeros(0)
+        parts = [shared.value.predict(part) for part in texts.pieces(column)]
+        best = np.concatenate([b for b, _ in parts]) if parts else np.zeros(0, np.int64)
+        score = np.concatenate([s for _, s in parts]) if parts else np.zeros(0)
         return pa.StructArray.from_arrays([names.take(pa.array(best % len(names))), pa.array(score)],
                                           ["lang_pred", "score"])
 

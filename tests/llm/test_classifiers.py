@@ -1,5 +1,8 @@
 """Language, quality and toxicity: held-out accuracy on texts made up for the test."""
+import math
 import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,14 +54,43 @@ def test_language(spark, corpus):
     assert {r[0].lang_pred for r in corpus.select(language.language_column(spark, none)).collect()} == {"und"}
 
 
-def test_code_lengths_are_those_of_a_proper_code(spark, corpus):
-    model = language.train(corpus)
-    for bits in model.bits:
-        np.testing.assert_allclose(np.exp2(-bits.reshape(-1, language.SYMBOLS).astype(float)).sum(1), 1, atol=1e-3)
-    # The sum over a text is the same whether it stands alone or between others.
-    parts = ["takomi", "", "verlich ein", "ab"]
-    alone = np.vstack([model.code_lengths(*texts.utf8(pa.array([p]))) for p in parts])
-    np.testing.assert_allclose(model.code_lengths(*texts.utf8(pa.array(parts))), alone)
+def plain_code_length(training, text):
+    """Bits of a text by a recursive coder over the folded bytes of the training texts."""
+    fold = lambda t: [0] * 3 + [int(language.FOLDED[c]) for c in t.encode()]
+    seen = {}
+    for t in map(fold, training):
+        for k in range(3, len(t)):
+            for depth in range(4):
+                seen.setdefault(tuple(t[k - depth:k]), Counter())[t[k]] += 1
+
+    @cache
+    def probability(context, byte):
+        if context is None:
+            return 1 / 256
+        shorter = context[1:] if context else None
+        counts = seen.get(context)
+        if not counts:
+            return probability(shorter, byte)
+        total = counts.total() + len(counts)
+        if byte in counts:
+            return counts[byte] / total
+        left = sum(probability(shorter, b) for b in range(256) if b not in counts)
+        return len(counts) / total * probability(shorter, byte) / left
+
+    t = fold(text)
+    return -sum(math.log2(probability(tuple(t[k - 3:k]), t[k])) for k in range(3, len(t)))
+
+
+def test_code_lengths_equal_a_plain_coder_in_any_script(spark):
+    # Syllables strung together for the test.
+    scripts = {"el": "αβ γδε ζη. ", "ru": "где жзи лмн, ", "ja": "かき くけこ さし。", "en": "ab cde Fg 12 ", "he": "אב גדה "}
+    rng = random.Random(3)
+    said = {lang: ["".join(rng.choices(letters, k=60)) for _ in range(4)] for lang, letters in scripts.items()}
+    model = language.train(spark.createDataFrame([(k * 10 + i, t, lang) for k, (lang, own) in enumerate(said.items())
+                                                  for i, t in enumerate(own)], "doc_id long, text string, lang string"))
+    tests = [own[0][:30] for own in said.values()] + ["new: ζかж é", "", "a"]
+    want = [[plain_code_length(said[lang], t) for lang in model.languages] for t in tests]
+    np.testing.assert_allclose(model.code_lengths(*texts.utf8(pa.array(tests))), want, rtol=1e-9)
 
 
 def test_quality(corpus):
