@@ -18,13 +18,31 @@ the readings themselves come out of the window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.ordered import series_lags
 
 ORDER = ["timestamp", "reading_id"]
 
+# Latest values are added and taken away again along the whole series, which only
+# exact numbers survive.  Ten decimals are kept; values beyond BOUND count as infinite.
+EXACT = "decimal(31,10)"
+BOUND = 1e19
+
+
+def change(value, previous) -> Column:
+    """Exact difference between a value and the one before it (0 where there was none)."""
+    # least() and greatest() pass over nulls, so those are kept apart.
+    exact = lambda c: F.when(F.col(c).isNotNull(), F.greatest(F.least(F.col(c), F.lit(BOUND)), F.lit(-BOUND)).cast(EXACT))
+    return (exact(value) - F.coalesce(exact(previous), F.lit(0).cast(EXACT))).cast(EXACT)
+
+
+def _as_double(total: Column) -> Column:
+    """A sum of latest values; infinite while one of them is."""
+    x = total.cast("double")
+    return F.when(F.abs(x) >= BOUND / 2, F.signum(x) * float("inf")).otherwise(x)
+
 
 def change_events(readings: DataFrame, bucket: str, order=ORDER, extra=()) -> DataFrame:
     """(avenue, order..., bucket, extra..., delta, first) per reading.
@@ -36,7 +54,7 @@ def change_events(readings: DataFrame, bucket: str, order=ORDER, extra=()) -> Da
                          ["avenue"], order, bucket, ["congestion_index"], 1)
     prev = F.col("congestion_index_lag_1")
     return lagged.select("avenue", *order, bucket, *extra,
-                         (F.col("congestion_index") - F.coalesce(prev, F.lit(0.0))).alias("delta"),
+                         change("congestion_index", "congestion_index_lag_1").alias("delta"),
                          F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
 
 
@@ -60,6 +78,7 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     has the change events (``delta``, ``first``); ``keep`` names columns of the
     events that ride along on each reading's probe into the result.
     """
+    zero = F.lit(0).cast(EXACT)
     flag = [probe] if probe else []
     extra = [c for c in (key, *flag, *keep) if c not in order]
     if events is None:
@@ -69,7 +88,7 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     # Each reading yields its probe (kind 0) and its change event (kind 1), so
     # probes and events come out of one pass over the readings.
     both = F.inline(F.array(
-        F.struct(F.lit(0).alias("_kind"), F.lit(0.0).alias("_delta"), F.lit(0).alias("_first")),
+        F.struct(F.lit(0).alias("_kind"), zero.alias("_delta"), F.lit(0).alias("_first")),
         F.struct(F.lit(1).alias("_kind"), F.col("delta").alias("_delta"),
                  F.col("first").alias("_first"))))
     rows = events.select("avenue", *order, bucket, *extra, both)
@@ -85,7 +104,7 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     sums = []
     for h in hops:
         on = F.col("hop") == h
-        sums += [F.when(on, F.col("_delta")).otherwise(F.lit(0.0)).alias(f"_d{h}"),
+        sums += [F.when(on, F.col("_delta")).otherwise(zero).alias(f"_d{h}"),
                  F.when(on, F.col("_first")).otherwise(F.lit(0)).alias(f"_f{h}")]
     u = fanned.select("_target", *order, bucket, "_kind", "_probe", *keep, *sums)
 
@@ -103,13 +122,13 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
                                                          F.sum("first").alias("_tf"))
     totals = (member_totals.join(targets, member_totals["avenue"] == targets["_member"])
               .groupBy("_target", bucket).agg(
-        *[F.sum(F.when(F.col("hop") == h, F.col("_td")).otherwise(F.lit(0.0))).alias(f"_td{h}")
+        *[F.sum(F.when(F.col("hop") == h, F.col("_td")).otherwise(zero)).alias(f"_td{h}")
           for h in hops],
         *[F.sum(F.when(F.col("hop") == h, F.col("_tf")).otherwise(F.lit(0))).alias(f"_tf{h}")
           for h in hops]))
     before = Window.partitionBy("_target").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select("_target", bucket,
-                          *[F.coalesce(F.sum(f"_td{h}").over(before), F.lit(0.0)).alias(f"_bd{h}")
+                          *[F.coalesce(F.sum(f"_td{h}").over(before), zero).alias(f"_bd{h}")
                             for h in hops],
                           *[F.coalesce(F.sum(f"_tf{h}").over(before), F.lit(0)).alias(f"_bf{h}")
                             for h in hops])
@@ -117,6 +136,6 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
     cols = [F.col("_probe").alias(key), F.col("_target").alias("avenue"), *keep,
             *[c for c in order if c != key]]
     for h in hops:
-        cols += [(F.col(f"_s{h}") + F.col(f"_bd{h}")).alias(f"sum_{h}"),
+        cols += [_as_double(F.col(f"_s{h}") + F.col(f"_bd{h}")).alias(f"sum_{h}"),
                  (F.col(f"_c{h}") + F.col(f"_bf{h}")).cast("long").alias(f"seen_{h}")]
     return out.select(*cols)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from roadpulse.functions import timefeatures as TF
 from roadpulse.operators import graph as G
-from roadpulse.operators.neighbors import reach_sums
+from roadpulse.operators.neighbors import change, reach_sums
 from roadpulse.operators.ordered import series_lags
 from roadpulse.plans.series import DAY, SERIES_ORDER, congestion_readings, with_bucket
 from roadpulse.session import work_root
@@ -107,7 +107,7 @@ def examples(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
         *[F.coalesce(F.col(f"congestion_index_lag_{i}"), F.lit(0.0)).alias(f"lag{i}")
           for i in (1, 2, 3)],
         F.col("congestion_index").alias("label"),
-        (F.col("congestion_index") - F.coalesce(prev, F.lit(0.0))).alias("delta"),
+        change("congestion_index", "congestion_index_lag_1").alias("delta"),
         F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
     keep = ["timestamp", "label", "lag1", "lag2", "lag3"]
     sums = reach_sums(None, reach_of(spark, root, readings), "_bucket", events=events,

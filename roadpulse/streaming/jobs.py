@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from roadpulse.functions import timefeatures as TF
 from roadpulse.functions.congestion import classify_status, congestion_index, is_missing
 from roadpulse.plans import archive, models, topic
-from roadpulse.operators.neighbors import reach_sums
+from roadpulse.operators.neighbors import change, reach_sums
 from roadpulse.operators.ordered import series_lags
 from roadpulse.plans.online import reach_of
 from roadpulse.session import finished_batches, fresh_path, is_folder, read_batch, read_batches, write_batch
@@ -510,7 +510,7 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
         "avenue", *order, "_bucket", "_mid", "_probe", "timestamp",
         *zero_filled_lags(),
         F.col("congestion_index").alias("label"),
-        (F.col("congestion_index") - F.coalesce(prev, F.lit(0.0))).alias("delta"),
+        change("congestion_index", "congestion_index_lag_1").alias("delta"),
         F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
 
     keys = lagged.filter("_probe").select("avenue").distinct()
