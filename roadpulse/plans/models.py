@@ -144,10 +144,15 @@ def load_or_train(spark: SparkSession, base: str, train) -> PipelineModel:
     return load_model(spark, base)
 
 
+def saved_speed_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The saved speed model; it is trained and saved first if there is none."""
+    return load_or_train(spark, gbt_model_path(spark, root),
+                         lambda: train_speed_model(spark, root).rows.unpersist())
+
+
 def score_history(spark: SparkSession, root: str) -> DataFrame:
     """Held-out training-set rows scored by the saved speed model."""
-    model = load_or_train(spark, gbt_model_path(spark, root),
-                          lambda: train_speed_model(spark, root).rows.unpersist())
+    model = saved_speed_model(spark, root)
     test = with_split(gbt_training_set(spark, root)).filter(~F.col("is_train"))
     return model.transform(test).select("reading_id", "avenue", "current_speed", "prediction")
 

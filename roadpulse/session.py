@@ -137,6 +137,12 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def finished_versions(spark: SparkSession, base: str) -> list[str]:
+    """All finished version folders below ``base``, oldest first."""
+    paths = [f"{base.rstrip('/')}/{name}" for name in child_names(spark, base) if name.startswith(VERSION_PREFIX)]
+    return [path for path in paths if is_finished(spark, path)]
+
+
 # ------------------------------------------------------------- micro-batch outputs
 #
 # Each attempt at a batch writes a version folder of its own below ``batch_id=<b>``.

@@ -301,31 +301,32 @@ SLICE_SECONDS = 3600
 _FIRST = -(2 ** 63)
 
 
-def batch_lags(batch: DataFrame, recent: DataFrame | None, bucket_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Readings of one micro-batch with the three congestion values before each.
+def batch_lags(batch: DataFrame, recent: DataFrame | None, bucket_seconds: int = SLICE_SECONDS,
+               value: str = "congestion_index", k: int = 3) -> DataFrame:
+    """Readings of one micro-batch with the ``k`` values of their avenue before each.
 
-    ``recent`` (avenue, recent) carries each avenue's last three values (newest
+    ``recent`` (avenue, recent) carries each avenue's last ``k`` values (newest
     first) from earlier batches.  They are placed before this batch's messages
     and come back as rows with ``_probe`` false.
     """
     readings = topic.usable_readings(batch).select(
-        "avenue", "congestion_index", "timestamp", *KEY, F.unix_micros("publish_ts").alias("_pos"),
+        "avenue", value, "timestamp", *KEY, F.unix_micros("publish_ts").alias("_pos"),
         F.struct(*KEY).alias("_mid"), F.lit(True).alias("_probe"))
     if recent is not None:
         none = [F.lit(-1).alias("msg_partition"), F.lit(-1).cast("long").alias("msg_offset")]
         readings = readings.unionByName(
-            recent.select("avenue", F.posexplode("recent").alias("_i", "congestion_index"))
-                  .select("avenue", "congestion_index", F.lit(None).cast("double").alias("timestamp"), *none,
-                          (F.lit(_FIRST) + F.lit(3) - F.col("_i")).alias("_pos"),
+            recent.select("avenue", F.posexplode("recent").alias("_i", value))
+                  .select("avenue", value, F.lit(None).cast("double").alias("timestamp"), *none,
+                          (F.lit(_FIRST) + F.lit(k) - F.col("_i")).alias("_pos"),
                           F.struct(*none).alias("_mid"), F.lit(False).alias("_probe")))
     readings = readings.withColumn(
         "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
-    return series_lags(readings, ["avenue"], ["_pos", *KEY], "_bucket", ["congestion_index"], 3)
+    return series_lags(readings, ["avenue"], ["_pos", *KEY], "_bucket", [value], k)
 
 
-def recent_values(lagged: DataFrame) -> DataFrame:
-    """Each avenue's last three congestion values after a batch, newest first."""
-    values = ["congestion_index", "congestion_index_lag_1", "congestion_index_lag_2"]
+def recent_values(lagged: DataFrame, value: str = "congestion_index", k: int = 3) -> DataFrame:
+    """Each avenue's last ``k`` values after a batch, newest first."""
+    values = [value, *(f"{value}_lag_{i}" for i in range(1, k))]
     return (lagged.groupBy("avenue").agg(F.max_by(F.array(*values), F.struct("_pos", *KEY)).alias("recent"))
                   .select("avenue", F.array_compact("recent").alias("recent")))
 
@@ -334,8 +335,12 @@ def zero_filled_lags() -> list:
     return [F.coalesce(F.col(f"congestion_index_lag_{i}"), F.lit(0.0)).alias(f"lag{i}") for i in (1, 2, 3)]
 
 
-def lags_writer(output: str, state: str):
-    """foreachBatch function: readings with their lags, and the values the next batch needs.
+def congestion_lag_columns(lagged: DataFrame) -> DataFrame:
+    return lagged.select(*KEY, "avenue", "congestion_index", *zero_filled_lags())
+
+
+def lags_writer(output: str, state: str, value: str = "congestion_index", k: int = 3, result=congestion_lag_columns):
+    """foreachBatch function: what ``result`` makes of readings with their lags, and the values the next batch needs.
 
     Both are stored once under the batch id; a retried batch keeps what it finished before.
     """
@@ -344,9 +349,9 @@ def lags_writer(output: str, state: str):
         recent = None
         if batch_id:  # only the first batch starts with nothing seen
             recent = read_batch(batch.sparkSession, state, batch_id - 1)
-        lagged = batch_lags(batch, recent).persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(recent_values(lagged), state, batch_id)
-        write_batch(lagged.where("_probe").select(*KEY, "avenue", "congestion_index", *zero_filled_lags()), output, batch_id)
+        lagged = batch_lags(batch, recent, value=value, k=k).persist(StorageLevel.MEMORY_AND_DISK)
+        write_batch(recent_values(lagged, value, k), state, batch_id)
+        write_batch(result(lagged.where("_probe")), output, batch_id)
         lagged.unpersist()
 
     return write
@@ -368,6 +373,41 @@ def stream_congestion_lags(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{run}/out").drop("batch_id")
 
 
+# ------------------------------------------------------------- expected speed
+
+def expected_speeds(lagged: DataFrame, model, tz: str = "UTC") -> DataFrame:
+    """The speed that the boosted trees expect after an avenue's last two; its own speed plays no part.
+
+    The first two messages of an avenue have no such speeds and are left out.
+    """
+    known = (lagged.withColumnsRenamed({f"current_speed_lag_{i}": f"speed_lag_{i}" for i in (1, 2)})
+                   .where(F.col("speed_lag_2").isNotNull())
+                   .withColumns({"trend": F.col("speed_lag_1") - F.col("speed_lag_2"),
+                                 "hour": TF.hour_of_day("timestamp", tz), "day_of_week": TF.day_of_week("timestamp", tz)}))
+    return model.transform(known).select(*KEY, "avenue", "current_speed", "speed_lag_1", "speed_lag_2",
+                                         F.col("prediction").alias("expected_speed"))
+
+
+def start_expected_speed(stream: DataFrame, model_base: str, output: str, checkpoint: str, trigger: dict | None = None):
+    """Load the newest saved speed model once and score the stream with it.
+
+    Each avenue's last two speeds are kept beside the checkpoint across micro-batches.
+    """
+    model = models.load_model(stream.sparkSession, model_base)
+    writer = lags_writer(output, f"{checkpoint}/recent", "current_speed", 2, lambda lagged: expected_speeds(lagged, model))
+    return (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+                  .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
+
+
+def live_expected_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the topic through the saved speed model and return the expected speeds."""
+    models.saved_speed_model(spark, root)
+    run = fresh_path(spark, "streams", "expected_speed")
+    run_to_end(start_expected_speed(read_topic(spark, _topic_path(root)), models.gbt_model_path(spark, root),
+                                    f"{run}/out", f"{run}/checkpoint", {"availableNow": True}))
+    return read_batches(spark, f"{run}/out").drop("batch_id")
+
+
 # ------------------------------------------------------- congestion against usual
 
 def against_usual(stream: DataFrame, profile: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -35,6 +35,25 @@ def test_congestion_lags_survive_restart(spark, tmp_path, landed):
     assert not problems, problems[:3]
 
 
+def test_expected_speeds_equal_scoring_the_whole_topic_at_once(spark, tmp_path, landed):
+    root, paths = landed
+    models.train_speed_model(spark, root, str(tmp_path / "model")).rows.unpersist()
+    replay(spark, tmp_path, paths, lambda s, p: jobs.start_expected_speed(
+        s, str(p / "model"), str(p / "out"), str(p / "ckpt"), ONCE))
+    got = jobs.read_batches(spark, str(tmp_path / "out")).drop("batch_id")
+
+    w = Window.partitionBy("avenue").orderBy(*topic.ARRIVAL_ORDER)
+    when = F.timestamp_seconds(F.floor("timestamp"))
+    rows = (topic.usable_readings(tables.traffic_messages(spark, root))
+            .withColumns({f"speed_lag_{i}": F.lag("current_speed", i).over(w) for i in (1, 2)})
+            .withColumns({"trend": F.expr("speed_lag_1 - speed_lag_2"), "hour": F.hour(when), "day_of_week": F.dayofweek(when)})
+            .where("speed_lag_2 is not null"))
+    want = (models.load_model(spark, str(tmp_path / "model")).transform(rows)
+            .withColumnRenamed("prediction", "expected_speed").select(got.columns))
+    problems = compare(got.toPandas(), want.toPandas(), ["msg_partition", "msg_offset"])
+    assert not problems and not got.isEmpty(), problems[:3]
+
+
 def test_neighbor_congestion_survives_restart(spark, tmp_path, landed):
     root, paths = landed
     reach = jobs.full_reach(spark, root)
