@@ -162,8 +162,8 @@ def best_threshold(logits: np.ndarray, y: np.ndarray, otherwise: float) -> float
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel | None:
     """Fit on at most ``per_class`` labelled texts of each class; None if a class is missing."""
-    sample = texts.labelled_sample(docs, labels.join(docs.select("doc_id", "lang"), "doc_id"), "toxic", per_class,
-                                   keep=["lang"])
+    marked = labels.select("doc_id", "toxic").join(docs.select("doc_id", "lang"), "doc_id")
+    sample = texts.labelled_sample(docs, marked, "toxic", per_class, keep=["lang"])
 
     @F.arrow_udf("struct<words:array<int>,letters:array<int>>")
     def read(column: pa.Array) -> pa.Array:

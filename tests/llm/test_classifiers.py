@@ -105,7 +105,7 @@ def test_quality(corpus):
 
 def test_toxicity(spark, corpus):
     held = texts.fold("doc_id", 5, 0)
-    model = toxicity.train(corpus, corpus.where(~held).select("doc_id", "toxic"))
+    model = toxicity.train(corpus, corpus.where(~held))  # labels may have columns of documents, like lang
     pairs, _ = scored(corpus, toxicity.score_column(spark, model), "toxic", held)
     assert np.mean([(s >= toxicity.TOXIC_SCORE) == bool(y) for y, s in pairs]) > 0.95
     _, all_ = scored(corpus, toxicity.score_column(spark, model), "toxic", F.lit(True))
