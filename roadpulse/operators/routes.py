@@ -4,7 +4,9 @@ Labels (the best route known from a source to a node) improve in rounds: the
 labels that got better in one round are extended along the network in the next,
 until none gets better.  A round is one join and one aggregation, and its labels
 are written before the next one reads them, so a lost executor repeats one round
-only.  The work grows with the sources times the nodes that they reach.
+only.  A label names the node before its own instead of the whole way, and only
+the paths asked for are put together in the end.  The work grows with the sources
+times the nodes that they reach.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 
 # Lengths are added exactly, so that routes of equal length tie whatever their order of segments.
 LENGTH = "decimal(30,9)"
-WEIGHT = ["length", "cost", "path"]
 
 
 def open_segments(edges: DataFrame) -> DataFrame:
@@ -24,34 +25,9 @@ def open_segments(edges: DataFrame) -> DataFrame:
                  .where((F.col("length") >= 0) & F.col("cost").isNotNull()))
 
 
-def _joined(first: DataFrame, second: DataFrame, at: str, keep: list) -> DataFrame:
-    """Every route of ``first`` that ends in node ``at``, extended by the routes of ``second`` from there."""
-    a, b = first.alias("a"), second.alias("b")
-    return (a.join(b, (F.col("a.by_length") == F.col("b.by_length")) & (F.col(f"a.{at}") == F.col("b.u")))
-             .select("a.by_length", *keep, (F.col("a.length") + F.col("b.length")).cast(LENGTH).alias("length"),
-                     (F.col("a.cost") + F.col("b.cost")).alias("cost"),
-                     F.concat("a.path", "b.path").alias("path")))
-
-
-def _shortest(routes: DataFrame) -> DataFrame:
-    key = ["by_length", "u", "v"]
-    return routes.groupBy(*key).agg(F.min(F.struct(*WEIGHT)).alias("_best")).select(*key, "_best.*")
-
-
-def stretches(segments: DataFrame, doublings: int = 2) -> DataFrame:
-    """Best stretches of up to ``2 ** doublings`` segments, by cost alone and by length, then cost.
-
-    Longer stretches mean fewer rounds; a road junction has few neighbours, so
-    the table stays a small multiple of the network.
-    """
-    each = segments.select(F.explode(F.array(F.lit(False), F.lit(True))).alias("by_length"), "u", "v",
-                           "length", "cost", F.array("v").alias("path"))
-    hops = _shortest(each.withColumn(
-        "length", F.when(F.col("by_length"), F.col("length")).otherwise(F.lit(0).cast(LENGTH))))
-    for _ in range(doublings):
-        longer = _joined(hops, hops, "v", ["a.u", "b.v"]).where(F.col("u") != F.col("v"))
-        hops = _shortest(hops.unionByName(longer))
-    return hops
+def _by_both(rows: DataFrame, *columns) -> DataFrame:
+    """Each row once for the search by cost alone and once for that by length, then cost."""
+    return rows.select(F.explode(F.array(F.lit(False), F.lit(True))).alias("by_length"), *columns)
 
 
 def routes_between(segments: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
@@ -63,14 +39,15 @@ def routes_between(segments: DataFrame, nodes: DataFrame, folder: str) -> DataFr
     path (node ids from source to target).
     """
     spark = segments.sparkSession
-    stretches(segments).write.parquet(f"{folder}/stretches")
-    hops = spark.read.parquet(f"{folder}/stretches")
-    key = ["by_length", "source", "node"]
+    length = F.when(F.col("by_length"), F.col("length")).otherwise(F.lit(0).cast(LENGTH))
+    best = F.min(F.struct("length", "cost")).alias("_best")
+    (_by_both(segments, "u", "v", "length", "cost").withColumn("length", length).where("u != v")
+     .groupBy("by_length", "u", "v").agg(best).select("by_length", "u", "v", "_best.*")
+     .write.parquet(f"{folder}/segments"))
+    steps = spark.read.parquet(f"{folder}/segments").withColumnsRenamed({"length": "_length", "cost": "_cost"})
     nodes = nodes.select("id").distinct()
-    labels = nodes.select(F.explode(F.array(F.lit(False), F.lit(True))).alias("by_length"),
-                          F.col("id").alias("source"), F.col("id").alias("node"),
-                          F.lit(0).cast(LENGTH).alias("length"), F.lit(0.0).alias("cost"),
-                          F.array("id").alias("path"), F.lit(True).alias("better"))
+    labels = _by_both(nodes, F.col("id").alias("source"), F.col("id").alias("node"), F.lit(0).cast(LENGTH).alias("length"),
+                      F.lit(0.0).alias("cost"), F.lit(True).alias("better"), F.col("id").alias("before"))
     step = 0
     while True:
         labels.write.parquet(f"{folder}/round-{step}")
@@ -78,15 +55,37 @@ def routes_between(segments: DataFrame, nodes: DataFrame, folder: str) -> DataFr
         better = labels.where("better")
         if better.isEmpty():
             break
-        tried = _joined(better, hops, "node", ["a.source", F.col("b.v").alias("node")])
+        tried = (better.withColumnRenamed("node", "u").join(steps, ["by_length", "u"])
+                       .select("by_length", "source", F.col("v").alias("node"),
+                               (F.col("length") + F.col("_length")).cast(LENGTH).alias("length"),
+                               (F.col("cost") + F.col("_cost")).alias("cost"), "better", F.col("u").alias("before")))
         # A known label wins a tie, so only real improvements are extended again.
-        both = (labels.drop("better").withColumn("better", F.lit(False))
-                      .unionByName(tried.withColumn("better", F.lit(True))))
-        labels = (both.groupBy(*key).agg(F.min(F.struct("length", "cost", "better", "path")).alias("_best"))
-                      .select(*key, "_best.*"))
+        labels = (labels.withColumn("better", F.lit(False)).unionByName(tried).groupBy("by_length", "source", "node")
+                        .agg(F.min(F.struct("length", "cost", "better", "before")).alias("_best"))
+                        .select("by_length", "source", "node", "_best.*"))
         step += 1
-    ends = (labels.where(F.col("source") != F.col("node")).withColumnRenamed("node", "target")
+    ends = (labels.where("source != node").withColumnRenamed("node", "target")
                   .join(nodes.withColumnRenamed("id", "target"), "target", "left_semi"))
     usual = ends.where("by_length").select("source", "target", F.col("cost").alias("usual_cost"))
-    return (ends.where(~F.col("by_length")).join(usual, ["source", "target"])
-                .select("source", "target", F.least("cost", "usual_cost").alias("cost"), "usual_cost", "path"))
+    found = (ends.where("not by_length").join(usual, ["source", "target"])
+                 .select("source", "target", F.least("cost", "usual_cost").alias("cost"), "usual_cost"))
+    return found.join(_paths(labels.where("not by_length"), ends.where("not by_length"), folder), ["source", "target"])
+
+
+def _paths(labels: DataFrame, ends: DataFrame, folder: str) -> DataFrame:
+    """The path of each of ``ends`` (source, target), followed back from its target node by node."""
+    spark = labels.sparkSession
+    before = labels.select("source", "node", "before")
+    paths = ends.select("source", "target", F.col("before").alias("node"), F.array("before", "target").alias("path"))
+    step = 0
+    while True:
+        paths.write.parquet(f"{folder}/paths-{step}")
+        paths = spark.read.parquet(f"{folder}/paths-{step}")
+        if paths.where("source != node").isEmpty():
+            return paths.drop("node")
+        # A source comes before itself, so finished paths stay as they are.
+        paths = (paths.join(before, ["source", "node"])
+                      .select("source", "target", F.col("before").alias("node"),
+                              F.when(F.col("source") == F.col("node"), F.col("path"))
+                               .otherwise(F.concat(F.array("before"), "path")).alias("path")))
+        step += 1

@@ -48,6 +48,15 @@ def test_routes_equal_an_exhaustive_search(spark, tmp_path):
         assert sum(cost_of[a, b] for a, b in zip(r.path, r.path[1:])) == r.cost
 
 
+def test_tables_stay_as_small_as_the_network(spark, tmp_path):
+    # Four rows of twelve nodes, each node joined to every one of the next row.
+    edges = [(12 * row + a, 12 * row + 12 + b, 1.0, 1.0) for row in range(3) for a in range(12) for b in range(12)]
+    got = routes_between(open_segments(spark.createDataFrame(edges, SEGMENTS)),
+                         spark.createDataFrame([(0,), (47,)], "id long"), str(tmp_path / "routes")).collect()
+    assert [(r.source, r.target, r.cost, len(r.path)) for r in got] == [(0, 47, 3.0, 4)]
+    assert max(spark.read.parquet(str(table)).count() for table in (tmp_path / "routes").iterdir()) <= 2 * len(edges)
+
+
 def test_no_nodes_no_routes(spark, tmp_path):
     segments = open_segments(spark.createDataFrame([(1, 2, 1.0, 1.0)], SEGMENTS))
     nodes = spark.createDataFrame([], "id long")
