@@ -91,6 +91,12 @@ def k_hop_reach(links: DataFrame, keys: DataFrame, hops: int = 2) -> DataFrame:
     return visited.withColumn("hop", F.col("hop").cast("int"))
 
 
+def _rank_step(ranks: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
+    """Ranks after one more step; both sides meet where they lie, as a broadcast would send all ranks through the driver."""
+    return (ranks.hint("merge").join(weights, "id").groupBy(F.col("dst").alias("id"))
+                 .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("rank") * F.col("_w"))).alias("rank")))
+
+
 def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
              tol: float = 1e-11, max_iter: int = 500, checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank of every node (ranks sum to 1).
@@ -129,8 +135,7 @@ def pagerank(node_ids: DataFrame, links: DataFrame, damping: float = 0.85,
     total = 1.0
     try:
         for it in range(1, max_iter + 1):
-            ranks = (ranks.join(weights, "id").groupBy(F.col("dst").alias("id"))
-                          .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("rank") * F.col("_w"))).alias("rank")))
+            ranks = _rank_step(ranks, weights, damping)
             if it % checkpoint_every == 0 or it == max_iter:
                 ranks = ranks.checkpoint()
                 total, change = (ranks.join(previous.withColumnRenamed("rank", "_old"), "id")

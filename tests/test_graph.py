@@ -96,3 +96,12 @@ def test_hop_rings_worked_example(spark, avenue_links):
     assert [ring(rows[1], 1), ring(rows[1], 2)] == [None, None]
     # The avenue's own previous value, the hop-0 ring.
     assert rows[5]["seen_0"] == 1 and rows[5]["sum_0"] == pytest.approx(10.0)
+
+
+def test_no_rank_passes_through_the_driver(spark, capsys):
+    ranks = spark.createDataFrame([(1, 1.0), (2, 1.0)], "id long, rank double")
+    weights = spark.createDataFrame([(1, 2, 1.0), (2, 1, 0.5)], "id long, dst long, _w double")
+    step = G._rank_step(ranks, weights, 0.5)
+    step.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {r.id: r.rank for r in step.collect()} == {1: 1.25, 2: 1.5}
