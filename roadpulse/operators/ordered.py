@@ -61,11 +61,10 @@ def series_lags(df: DataFrame, key: list[str], order: list[str], bucket: str,
     """Append ``<value>_lag_<i>`` for i in 1..k: the value ``i`` rows earlier in the series.
 
     Null where the series has no such row.  Rows are ordered by ``order``
-    (which must be a total order within a key) and partitioned by
-    ``(key, bucket)``; ``bucket`` must be non-decreasing along ``order``.
+    (which must be a total order within a key); ``bucket`` must be non-decreasing
+    along ``order``.  Repartition ``df`` by ``(key, bucket)`` first: that one shuffle
+    then feeds the windows and the slice tails, with as many tasks as the caller chose.
     """
-    # One shuffle by (key, slice) feeds the windows and the slice tails.
-    df = df.repartition(*key, bucket)
     w = Window.partitionBy(*key, bucket).orderBy(*order)
     base = df.withColumns({"_rn": F.row_number().over(w),
                            **{f"{v}_lag_{i}": F.lag(v, i).over(w)

@@ -38,7 +38,8 @@ def keyed_history(spark: SparkSession, root: str, columns=None,
             cols.append(c)
     df = (tables.read_table(spark, root, "speed_history", cols)
                 .filter(F.col("avenue").isNotNull() & F.col("timestamp").isNotNull()))
-    return (with_bucket(df, bucket_seconds).repartition("avenue", "_bucket")
+    return (with_bucket(df, bucket_seconds)
+            .repartition(tables.task_count(spark, root, "speed_history"), "avenue", "_bucket")
             .dropDuplicates(["avenue", "_bucket", "reading_id"]))
 
 

@@ -321,7 +321,7 @@ def batch_lags(batch: DataFrame, recent: DataFrame | None, bucket_seconds: int =
                           F.struct(*none).alias("_mid"), F.lit(False).alias("_probe")))
     readings = readings.withColumn(
         "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
-    return series_lags(readings, ["avenue"], ["_pos", *KEY], "_bucket", [value], k)
+    return series_lags(readings.repartition("avenue", "_bucket"), ["avenue"], ["_pos", *KEY], "_bucket", [value], k)
 
 
 def recent_values(lagged: DataFrame, value: str = "congestion_index", k: int = 3) -> DataFrame:

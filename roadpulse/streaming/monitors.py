@@ -223,7 +223,7 @@ def resend_writer(folder: str, window: float = 3600.0):
         rows = batch.select(*KEY, "publish_ts", "value", F.unix_micros("publish_ts").alias("_at"), F.lit(True).alias("_new"))
         telling = F.coalesce(F.length("value") > 0, F.lit(False))
         rows = _with(rows.where(telling), _before(batch.sparkSession, f"{folder}/sent", batch_id))
-        sliced = rows.withColumns({"_bucket": F.floor(F.col("_at") / F.lit(max(wide, 1))), "_sent": F.col("_at")})
+        sliced = rows.withColumns({"_bucket": F.floor(F.col("_at") / F.lit(max(wide, 1))), "_sent": F.col("_at")}).repartition("value", "_bucket")
         sent = series_lags(sliced, ["value"], ["_at", *KEY], "_bucket", ["_sent"], 1).persist(StorageLevel.MEMORY_AND_DISK)
         repeat = F.coalesce(F.col("_at") - F.col("_sent_lag_1") <= wide, F.lit(False))
         columns = [*KEY, "publish_ts", "value"]

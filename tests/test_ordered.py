@@ -113,3 +113,13 @@ def test_half_hour_mean_does_not_depend_on_slices(spark, small_root):
 
     daily, short = (half_hour_congestion(spark, small_root, bucket_seconds=width).toPandas() for width in (86400, 600))
     assert not compare(daily, short)
+
+
+def test_series_are_shared_by_as_many_tasks_as_they_need(spark, small_root):
+    from roadpulse.plans import series
+    from roadpulse.sources import tables
+
+    rows = tables.read_table(spark, small_root, "speed_history").count()
+    assert tables.task_count(spark, small_root, "speed_history", rows=10) == -(-rows // 10)
+    assert (series.keyed_history(spark, small_root).rdd.getNumPartitions()
+            == tables.task_count(spark, small_root, "speed_history"))
