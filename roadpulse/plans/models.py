@@ -107,7 +107,9 @@ def train_speed_model(spark: SparkSession, root: str, path: str | None = None):
     The training rows are persisted for fitting and scoring; the caller
     releases them (``Trained.rows.unpersist()``) when done.
     """
-    rows = with_split(gbt_training_set(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each step of the trees runs a task per partition and merges their sums, so few well-filled ones pay off.
+    rows = (with_split(gbt_training_set(spark, root))
+            .repartition(tables.task_count(spark, root, "speed_history"), "reading_id").persist(StorageLevel.MEMORY_AND_DISK))
     train = rows.filter("is_train")
     avenues = train.select("avenue").distinct().count()
     model = speed_pipeline(avenues).fit(train)
@@ -159,7 +161,8 @@ def score_history(spark: SparkSession, root: str) -> DataFrame:
 
 def train_forest_model(spark: SparkSession, root: str, path: str | None = None):
     """Fit the 30-minute forest on the training split and save a new version of it."""
-    rows = with_split(forest_training_set(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = (with_split(forest_training_set(spark, root))
+            .repartition(tables.task_count(spark, root, "speed_history"), "reading_id").persist(StorageLevel.MEMORY_AND_DISK))
     model = forest_pipeline().fit(rows.filter("is_train"))
     target = new_version(path or forest_model_path(spark, root))
     model.write().save(target)

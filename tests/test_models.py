@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.plans import models, series
+from roadpulse.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,10 @@ def test_forecast_errors_use_the_first_message_in_range(spark):
         got = models.forecast_errors(sent, SameSpeed()).collect()
         # Only the first reading has a successor 30 to 40 minutes later: 33, the earlier of the two at 1800 s.
         assert [(r.avenue, r.forecasts, r.rmse, r.naive_rmse) for r in got] == [("Rue_A", 1, 2.0, 3.0)]
+
+
+def test_trees_grow_on_few_well_filled_partitions(spark, small_root):
+    tasks = tables.task_count(spark, small_root, "speed_history")
+    trained = models.train_forest_model(spark, small_root)
+    assert trained.rows.rdd.getNumPartitions() == tasks
+    trained.rows.unpersist()
