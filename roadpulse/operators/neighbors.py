@@ -60,7 +60,7 @@ def change_events(readings: DataFrame, bucket: str, order=ORDER, extra=()) -> Da
 
 def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2),
                order=ORDER, key: str = "reading_id", probe=None, events: DataFrame = None,
-               keep=()) -> DataFrame:
+               keep=(), tasks: int | None = None) -> DataFrame:
     """Per reading: sum and count of the latest values of its reach, by hop.
 
     ``readings``: reading_id, avenue, timestamp, congestion_index and a
@@ -76,7 +76,8 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
 
     ``events`` may be given instead of ``readings`` when the caller already
     has the change events (``delta``, ``first``); ``keep`` names columns of the
-    events that ride along on each reading's probe into the result.
+    events that ride along on each reading's probe into the result.  ``tasks`` is
+    how many tasks share the fanned-out events; Spark chooses if it is not given.
     """
     zero = F.lit(0).cast(EXACT)
     flag = [probe] if probe else []
@@ -107,6 +108,8 @@ def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2
         sums += [F.when(on, F.col("_delta")).otherwise(zero).alias(f"_d{h}"),
                  F.when(on, F.col("_first")).otherwise(F.lit(0)).alias(f"_f{h}")]
     u = fanned.select("_target", *order, bucket, "_kind", "_probe", *keep, *sums)
+    if tasks:
+        u = u.repartition(tasks, "_target", bucket)
 
     # Probes sort before events at the same position: an event counts only
     # when it is strictly earlier than the reading.

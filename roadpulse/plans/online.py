@@ -46,6 +46,18 @@ def reach_of(spark: SparkSession, root: str, keys: DataFrame, hops: int = 2) ->
     return G.k_hop_reach(links, keys.select("avenue").distinct(), hops).checkpoint()
 
 
+def fanned_tasks(spark: SparkSession, root: str, reach: DataFrame, rows: int = 1_000_000) -> int:
+    """How many tasks share the archive's events once they went to every avenue that they concern.
+
+    An event goes to as many avenues as have its own in their reach, so a task's
+    share of the archive is smaller by that number.
+    """
+    read = reach.select("avenue").distinct()
+    targets = reach.join(read.withColumnRenamed("avenue", "member"), "member", "left_semi").count()
+    fan = 1 + targets // max(1, read.count())
+    return tables.task_count(spark, root, "speed_history", max(1, rows // fan))
+
+
 def _bucketed(readings: DataFrame, bucket_seconds: int) -> DataFrame:
     cols = ["reading_id", "avenue", "timestamp", "congestion_index"]
     if "_bucket" in readings.columns:
@@ -71,7 +83,7 @@ def neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Mean latest congestion of each reading's two-hop road neighbourhood."""
     readings = congestion_readings(spark, root)
     reach = reach_of(spark, root, readings)
-    sums = reach_sums(_bucketed(readings, DAY), reach, "_bucket")
+    sums = reach_sums(_bucketed(readings, DAY), reach, "_bucket", tasks=fanned_tasks(spark, root, reach))
     total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
     seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
     own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
@@ -82,7 +94,8 @@ def neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
 def hop_split_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Neighbour congestion split into one-hop and two-hop rings."""
     readings = congestion_readings(spark, root)
-    sums = reach_sums(_bucketed(readings, DAY), reach_of(spark, root, readings), "_bucket")
+    reach = reach_of(spark, root, readings)
+    sums = reach_sums(_bucketed(readings, DAY), reach, "_bucket", tasks=fanned_tasks(spark, root, reach))
 
     def ring(h):
         return F.when(F.col(f"seen_{h}") > 0, F.col(f"sum_{h}") / F.col(f"seen_{h}"))
@@ -110,8 +123,9 @@ def examples(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
         change("congestion_index", "congestion_index_lag_1").alias("delta"),
         F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
     keep = ["timestamp", "label", "lag1", "lag2", "lag3"]
-    sums = reach_sums(None, reach_of(spark, root, readings), "_bucket", events=events,
-                      keep=[c for c in keep if c not in SERIES_ORDER])
+    reach = reach_of(spark, root, readings)
+    sums = reach_sums(None, reach, "_bucket", events=events, keep=[c for c in keep if c not in SERIES_ORDER],
+                      tasks=fanned_tasks(spark, root, reach))
     total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
     seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
     own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))

@@ -467,7 +467,7 @@ def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame,
              .alias("_mid"), F.lit(False).alias("_probe"))
         readings = readings.unionByName(carried)
     readings = readings.withColumn(
-        "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+        "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long")).repartition("avenue", "_bucket")
 
     keys = readings.filter("_probe").select("avenue").distinct()
     known = reach.join(keys, "avenue", "left_semi")

@@ -60,3 +60,13 @@ def test_predicted_map_layer_agrees_with_shadow_predictions(spark, small_root):
         assert row.congestion_index == pytest.approx(latest.loc[rid, "label"])
         assert row.elevation == pytest.approx(row.congestion_index * 50)
         assert list(row.predicted_color)[3] == online.GHOST_ALPHA
+
+
+def test_more_neighbours_mean_more_tasks(spark, small_root):
+    from roadpulse.plans.online import fanned_tasks
+    from roadpulse.sources import tables
+
+    # C is in reach but never read, so two avenues get three events between them.
+    reach = spark.createDataFrame([("A", "A", 0), ("A", "B", 1), ("A", "C", 1), ("B", "B", 0)],
+                                  "avenue string, member string, hop int")
+    assert fanned_tasks(spark, small_root, reach, rows=20) == tables.task_count(spark, small_root, "speed_history", rows=10)
