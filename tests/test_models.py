@@ -76,6 +76,6 @@ def test_forecast_errors_use_the_first_message_in_range(spark):
 
 def test_trees_grow_on_few_well_filled_partitions(spark, small_root):
     tasks = tables.task_count(spark, small_root, "speed_history")
-    trained = models.train_forest_model(spark, small_root)
+    trained = models.train_speed_model(spark, small_root)
     assert trained.rows.rdd.getNumPartitions() == tasks
     trained.rows.unpersist()
