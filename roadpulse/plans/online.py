@@ -2,10 +2,8 @@
 
 For every reading, the neighbour feature averages the latest congestion of
 each avenue within two steps on the avenue graph, as known strictly before
-the reading.  This is an as-of lookup per (reading, member): the reach is
-joined to the readings to form probes, probes and observations are sorted
-together per member and time slice, and the last observation is carried
-forward.  No pairs of readings are ever formed.
+the reading.  Time slices with about as many readings each are worked on side
+by side, and every reading is sent once (:mod:`roadpulse.operators.neighbors`).
 
 The linear model takes one gradient step per daily batch.  Each step only
 needs the batch's ``mean(x x^T)`` and ``mean(x y)``, which one distributed
@@ -22,7 +20,7 @@ from pyspark.sql import types as T
 
 from roadpulse.functions import timefeatures as TF
 from roadpulse.operators import graph as G
-from roadpulse.operators.neighbors import change, reach_sums
+from roadpulse.operators.neighbors import even_slices, mean_latest, reach_sums
 from roadpulse.operators.ordered import series_lags
 from roadpulse.plans.series import DAY, SERIES_ORDER, congestion_readings, with_bucket
 from roadpulse.session import work_root
@@ -46,11 +44,11 @@ def reach_of(spark: SparkSession, root: str, keys: DataFrame, hops: int = 2) ->
     return G.k_hop_reach(links, keys.select("avenue").distinct(), hops).checkpoint()
 
 
-def fanned_tasks(spark: SparkSession, root: str, reach: DataFrame, rows: int = 1_000_000) -> int:
-    """How many tasks share the archive's events once they went to every avenue that they concern.
+def fanned_tasks(spark: SparkSession, root: str, reach: DataFrame, rows: int = 8_000_000) -> int:
+    """How many tasks share the archive's readings so that none looks up much more than ``rows`` latest values.
 
-    An event goes to as many avenues as have its own in their reach, so a task's
-    share of the archive is smaller by that number.
+    A reading needs the values of all avenues in its reach, so a task's
+    share of the archive is smaller by their number.
     """
     read = reach.select("avenue").distinct()
     targets = reach.join(read.withColumnRenamed("avenue", "member"), "member", "left_semi").count()
@@ -58,6 +56,17 @@ def fanned_tasks(spark: SparkSession, root: str, reach: DataFrame, rows: int = 1
     return tables.task_count(spark, root, "speed_history", max(1, rows // fan))
 
 
+def archive_sums(spark: SparkSession, root: str, readings: DataFrame, keep=()) -> DataFrame:
+    """Sums and counts of latest values by hop for every reading of the archive.
+
+    A time slice holds half a million readings at most, fewer where each has many neighbours.
+    """
+    reach = reach_of(spark, root, readings)
+    slices = max(fanned_tasks(spark, root, reach), tables.task_count(spark, root, "speed_history", 500_000))
+    cut = even_slices(readings, tables.read_table(spark, root, "speed_history", ["timestamp"]), slices, "_slice")
+    return reach_sums(cut, reach, "_slice", keep=keep, tasks=slices)
+
+
 def _bucketed(readings: DataFrame, bucket_seconds: int) -> DataFrame:
     cols = ["reading_id", "avenue", "timestamp", "congestion_index"]
     if "_bucket" in readings.columns:
@@ -73,29 +82,18 @@ def add_neighbor_congestion(readings: DataFrame, reach: DataFrame,
     which counts as 0 until it has been seen.
     """
     sums = reach_sums(_bucketed(readings, bucket_seconds), reach, "_bucket")
-    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
-    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
-    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
-    return sums.select("reading_id", (total / (seen + own_unseen)).alias("neighbor_congestion"))
+    return sums.select("reading_id", mean_latest().alias("neighbor_congestion"))
 
 
 def neighbor_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Mean latest congestion of each reading's two-hop road neighbourhood."""
-    readings = congestion_readings(spark, root)
-    reach = reach_of(spark, root, readings)
-    sums = reach_sums(_bucketed(readings, DAY), reach, "_bucket", tasks=fanned_tasks(spark, root, reach))
-    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
-    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
-    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
-    return sums.select("reading_id", "avenue",
-                       (total / (seen + own_unseen)).alias("neighbor_congestion"))
+    sums = archive_sums(spark, root, congestion_readings(spark, root))
+    return sums.select("reading_id", "avenue", mean_latest().alias("neighbor_congestion"))
 
 
 def hop_split_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Neighbour congestion split into one-hop and two-hop rings."""
-    readings = congestion_readings(spark, root)
-    reach = reach_of(spark, root, readings)
-    sums = reach_sums(_bucketed(readings, DAY), reach, "_bucket", tasks=fanned_tasks(spark, root, reach))
+    sums = archive_sums(spark, root, congestion_readings(spark, root))
 
     def ring(h):
         return F.when(F.col(f"seen_{h}") > 0, F.col(f"sum_{h}") / F.col(f"seen_{h}"))
@@ -105,34 +103,17 @@ def hop_split_congestion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def examples(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
-    """Labelled examples: three lags, neighbour congestion, cyclic hour.
-
-    One sliced lag pass yields both the three lags and the change events that
-    feed the neighbour sums; the lags ride along on each reading's probe, so
-    no join back to the readings is needed.
-    """
-    readings = congestion_readings(spark, root)
-    lagged = series_lags(_bucketed(readings, DAY), ["avenue"], SERIES_ORDER, "_bucket",
-                         ["congestion_index"], 3)
-    prev = F.col("congestion_index_lag_1")
-    events = lagged.select(
-        "avenue", *SERIES_ORDER, "_bucket",
-        *[F.coalesce(F.col(f"congestion_index_lag_{i}"), F.lit(0.0)).alias(f"lag{i}")
-          for i in (1, 2, 3)],
-        F.col("congestion_index").alias("label"),
-        change("congestion_index", "congestion_index_lag_1").alias("delta"),
-        F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
-    keep = ["timestamp", "label", "lag1", "lag2", "lag3"]
-    reach = reach_of(spark, root, readings)
-    sums = reach_sums(None, reach, "_bucket", events=events, keep=[c for c in keep if c not in SERIES_ORDER],
-                      tasks=fanned_tasks(spark, root, reach))
-    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
-    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
-    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
-    df = sums.withColumn("neighbor_congestion", total / (seen + own_unseen))
+    """Labelled examples: three lags, neighbour congestion, cyclic hour."""
+    sums = archive_sums(spark, root, congestion_readings(spark, root), keep=["congestion_index"])
+    known = with_bucket(sums.withColumn("neighbor_congestion", mean_latest())
+                            .select("reading_id", "avenue", "timestamp", "congestion_index", "neighbor_congestion"))
+    # One shuffle by (avenue, day) feeds the lags and what each day carries over from those before.
+    known = known.repartition(tables.task_count(spark, root, "speed_history"), "avenue", "_bucket")
+    df = series_lags(known, ["avenue"], SERIES_ORDER, "_bucket", ["congestion_index"], 3)
+    df = df.withColumns({f"lag{i}": F.coalesce(F.col(f"congestion_index_lag_{i}"), F.lit(0.0)) for i in (1, 2, 3)})
     df = TF.cyclic_hour(df, "timestamp", tz)
-    return df.select("reading_id", "avenue", "timestamp",
-                     TF.event_timestamp("timestamp").alias("event_ts"), "label", *FEATURES)
+    return df.select("reading_id", "avenue", "timestamp", TF.event_timestamp("timestamp").alias("event_ts"),
+                     F.col("congestion_index").alias("label"), *FEATURES)
 
 
 def online_features(spark: SparkSession, root: str) -> DataFrame:

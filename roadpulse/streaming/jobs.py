@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from roadpulse.functions import timefeatures as TF
 from roadpulse.functions.congestion import classify_status, congestion_index, is_missing
 from roadpulse.plans import archive, models, topic
-from roadpulse.operators.neighbors import change, reach_sums
+from roadpulse.operators.neighbors import even_slices, mean_latest, reach_sums
 from roadpulse.operators.ordered import series_lags
 from roadpulse.plans.online import reach_of
 from roadpulse.session import finished_batches, fresh_path, is_folder, read_batch, read_batches, write_batch
@@ -301,13 +301,12 @@ SLICE_SECONDS = 3600
 _FIRST = -(2 ** 63)
 
 
-def batch_lags(batch: DataFrame, recent: DataFrame | None, bucket_seconds: int = SLICE_SECONDS,
-               value: str = "congestion_index", k: int = 3) -> DataFrame:
-    """Readings of one micro-batch with the ``k`` values of their avenue before each.
+def continued_readings(batch: DataFrame, recent: DataFrame | None, value: str = "congestion_index", k: int = 3) -> DataFrame:
+    """Readings of one micro-batch, led by the last values from before it.
 
     ``recent`` (avenue, recent) carries each avenue's last ``k`` values (newest
-    first) from earlier batches.  They are placed before this batch's messages
-    and come back as rows with ``_probe`` false.
+    first) from earlier batches.  They are placed before this batch's messages,
+    as rows with ``_probe`` false.
     """
     readings = topic.usable_readings(batch).select(
         "avenue", value, "timestamp", *KEY, F.unix_micros("publish_ts").alias("_pos"),
@@ -319,6 +318,11 @@ def batch_lags(batch: DataFrame, recent: DataFrame | None, bucket_seconds: int =
                   .select("avenue", value, F.lit(None).cast("double").alias("timestamp"), *none,
                           (F.lit(_FIRST) + F.lit(k) - F.col("_i")).alias("_pos"),
                           F.struct(*none).alias("_mid"), F.lit(False).alias("_probe")))
+    return readings
+
+
+def with_lags(readings: DataFrame, bucket_seconds: int = SLICE_SECONDS, value: str = "congestion_index", k: int = 3) -> DataFrame:
+    """Append the ``k`` values of the avenue before each reading of :func:`continued_readings`."""
     readings = readings.withColumn(
         "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
     return series_lags(readings.repartition("avenue", "_bucket"), ["avenue"], ["_pos", *KEY], "_bucket", [value], k)
@@ -349,7 +353,7 @@ def lags_writer(output: str, state: str, value: str = "congestion_index", k: int
         recent = None
         if batch_id:  # only the first batch starts with nothing seen
             recent = read_batch(batch.sparkSession, state, batch_id - 1)
-        lagged = batch_lags(batch, recent, value=value, k=k).persist(StorageLevel.MEMORY_AND_DISK)
+        lagged = with_lags(continued_readings(batch, recent, value, k), value=value, k=k).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(recent_values(lagged, value, k), state, batch_id)
         write_batch(result(lagged.where("_probe")), output, batch_id)
         lagged.unpersist()
@@ -446,14 +450,23 @@ def full_reach(spark: SparkSession, root: str, hops: int = 2) -> DataFrame:
     return reach_of(spark, root, keys, hops)
 
 
-def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame,
-                   bucket_seconds: int = SLICE_SECONDS):
+def batch_sums(batch: DataFrame, readings: DataFrame, reach: DataFrame, keep=(), probe: str | None = "_probe",
+               rows: int = 250_000) -> DataFrame:
+    """Sums and counts of latest values by hop for the readings of one micro-batch.
+
+    The batch is cut into time slices of about ``rows`` messages.
+    """
+    slices = -(-batch.count() // rows)
+    cut = even_slices(readings, batch.select(F.unix_micros("publish_ts").alias("_pos")), slices, "_slice")
+    return reach_sums(cut, reach, "_slice", order=["_pos", *KEY], key="_mid", probe=probe, keep=keep, tasks=slices)
+
+
+def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame):
     """Neighbour congestion of one micro-batch and the latest values after it.
 
     ``latest`` (avenue, congestion_index) is the state carried in from the
     previous batch: each avenue's latest value, placed before every message
-    of this batch.  Only avenues read in this batch are targets, so events
-    fan out to the reaches that can use them.  Returns (results, new latest).
+    of this batch.  Returns (results, new latest).
     """
     readings = topic.usable_readings(batch).select(
         "avenue", "congestion_index", "msg_partition", "msg_offset",
@@ -466,29 +479,15 @@ def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame,
             F.struct(F.lit(-1).alias("msg_partition"), F.lit(-1).cast("long").alias("msg_offset"))
              .alias("_mid"), F.lit(False).alias("_probe"))
         readings = readings.unionByName(carried)
-    readings = readings.withColumn(
-        "_bucket", F.floor(F.col("_pos") / F.lit(bucket_seconds * 1_000_000)).cast("long")).repartition("avenue", "_bucket")
-
-    keys = readings.filter("_probe").select("avenue").distinct()
-    known = reach.join(keys, "avenue", "left_semi")
-    unknown = (keys.join(reach.select("avenue").distinct(), "avenue", "left_anti")
-                   .select("avenue", F.col("avenue").alias("member"), F.lit(0).alias("hop")))
-    sums = reach_sums(readings, known.unionByName(unknown), "_bucket",
-                      order=["_pos", "msg_partition", "msg_offset"], key="_mid",
-                      probe="_probe")
-    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
-    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
-    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
-    result = sums.select("_mid.msg_partition", "_mid.msg_offset", "avenue",
-                         (total / (seen + own_unseen)).alias("neighbor_congestion"))
+    result = batch_sums(batch, readings, reach).select(
+        "_mid.msg_partition", "_mid.msg_offset", "avenue", mean_latest().alias("neighbor_congestion"))
     order = F.struct("_pos", "msg_partition", "msg_offset")
     new_latest = (readings.groupBy("avenue")
                           .agg(F.max_by("congestion_index", order).alias("congestion_index")))
     return result, new_latest
 
 
-def neighbor_writer(output: str, state: str, reach: DataFrame,
-                    bucket_seconds: int = SLICE_SECONDS):
+def neighbor_writer(output: str, state: str, reach: DataFrame):
     """foreachBatch function: results and latest values stored under the batch id.
 
     Batch ``b`` reads the latest values saved by batch ``b - 1``; its writes
@@ -500,7 +499,7 @@ def neighbor_writer(output: str, state: str, reach: DataFrame,
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         # Only the first batch starts with nothing seen; state that can't be read stops the query.
         latest = read_batch(spark, state, batch_id - 1) if batch_id else None
-        result, new_latest = neighbor_batch(batch, latest, reach, bucket_seconds)
+        result, new_latest = neighbor_batch(batch, latest, reach)
         write_batch(new_latest, state, batch_id)
         write_batch(result, output, batch_id)
         batch.unpersist()
@@ -539,38 +538,21 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
     values (most recent first) from earlier batches; they are placed before
     this batch's messages, so lags and neighbour values continue across
     batches.  ``weights`` are the six weights before this batch.  Returns
-    (predictions, moments row, new recent values).
+    (predictions, moments row, new recent values, the persisted rows behind them).
     """
     from roadpulse.plans.online import FEATURES, SCALED
 
-    order = ["_pos", *KEY]
-    lagged = batch_lags(batch, recent, bucket_seconds)
-    prev = F.col("congestion_index_lag_1")
-    events = lagged.select(
-        "avenue", *order, "_bucket", "_mid", "_probe", "timestamp",
-        *zero_filled_lags(),
-        F.col("congestion_index").alias("label"),
-        change("congestion_index", "congestion_index_lag_1").alias("delta"),
-        F.when(prev.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("first"))
-
-    keys = lagged.filter("_probe").select("avenue").distinct()
-    known = reach.join(keys, "avenue", "left_semi")
-    unknown = (keys.join(reach.select("avenue").distinct(), "avenue", "left_anti")
-                   .select("avenue", F.col("avenue").alias("member"), F.lit(0).alias("hop")))
-    sums = reach_sums(None, known.unionByName(unknown), "_bucket", order=order, key="_mid",
-                      probe="_probe", events=events,
-                      keep=["timestamp", "label", "lag1", "lag2", "lag3"])
-    total = F.col("sum_0") + F.col("sum_1") + F.col("sum_2")
-    seen = F.col("seen_0") + F.col("seen_1") + F.col("seen_2")
-    own_unseen = F.when(F.col("seen_0") == 0, F.lit(1)).otherwise(F.lit(0))
-    ex = TF.cyclic_hour(sums.withColumn("neighbor_congestion", total / (seen + own_unseen)),
+    readings = continued_readings(batch, recent)
+    sums = batch_sums(batch, readings, reach, keep=["timestamp", "congestion_index", "_probe"], probe=None)
+    known = sums.withColumn("neighbor_congestion", mean_latest()).select(*readings.columns, "neighbor_congestion")
+    # Predictions, moments and the next batch's values all read these rows: compute them once per batch.
+    lagged = with_lags(known, bucket_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+    ex = TF.cyclic_hour(lagged.filter("_probe").select("*", *zero_filled_lags(), F.col("congestion_index").alias("label")),
                         "timestamp", tz)
     for c in SCALED:
         ex = ex.withColumn(c, F.col(c) / F.lit(scale))
     ex = ex.withColumn("label", F.col("label") / F.lit(scale))
 
-    # Predictions and moments both read the examples: compute them once per batch.
-    ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     dot = sum(F.col(f) * F.lit(float(w)) for f, w in zip(FEATURES, weights))
     predictions = ex.select("_mid.msg_partition", "_mid.msg_offset", "avenue",
                             (F.lit(scale) * dot).alias("prediction"))
@@ -580,7 +562,7 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
             aggs.append(F.avg(F.col(a) * F.col(b)).alias(f"g_{i}_{j}"))
         aggs.append(F.avg(F.col(a) * F.col("label")).alias(f"b_{i}"))
     moments = ex.agg(*aggs)
-    return predictions, moments, recent_values(lagged), ex
+    return predictions, moments, recent_values(lagged), lagged
 
 
 WEIGHT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())]
@@ -606,7 +588,7 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
             recent = read_batch(spark, f"{state}/recent", batch_id - 1)
             before = read_batch(spark, f"{state}/weights", batch_id - 1).first()
             weights = [before[f"w{i}"] for i in range(1, 7)]
-        predictions, moments, new_recent, ex = learner_batch(batch, recent, weights, reach, scale,
+        predictions, moments, new_recent, rows = learner_batch(batch, recent, weights, reach, scale,
                                                              step)
         write_batch(predictions, f"{folder}/predictions", batch_id)
         row = moments.first()
@@ -615,7 +597,7 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
             after = replay_weights([{**row.asDict(), "batch_date": None}], step, start=weights)[0][3]
         write_batch(spark.createDataFrame([(int(row["rows"]), *map(float, after))], WEIGHT_SCHEMA), f"{state}/weights", batch_id)
         write_batch(new_recent, f"{state}/recent", batch_id)
-        ex.unpersist()
+        rows.unpersist()
         batch.unpersist()
 
     return write

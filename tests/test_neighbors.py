@@ -1,6 +1,9 @@
 """Neighbour congestion is the plain mean of the latest values, also after extreme ones."""
 import math
+import random
 
+from roadpulse.operators import neighbors
+from roadpulse.operators.neighbors import even_slices
 from roadpulse.plans.online import add_neighbor_congestion
 
 
@@ -17,3 +20,27 @@ def test_extreme_values_leave_no_trace(spark):
         want[k] = sum(seen) / (len(seen) + (avenue not in latest)) if seen else 0.0
         latest[avenue] = index
     assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want), (got, want)
+
+
+def test_a_reading_is_sent_once_however_many_neighbours_it_has(spark, capsys):
+    rng = random.Random(1)
+    names = [f"R{k}" for k in range(30)]
+    # Readings made up for the test; most fall into the same minute.
+    rows = [(k, rng.choice(names), float(rng.choice([rng.randrange(60), rng.randrange(90_000)])), float(rng.randrange(100))) for k in range(600)]
+    readings = spark.createDataFrame(rows, "reading_id long, avenue string, timestamp double, congestion_index double")
+    reach = spark.createDataFrame([(a, b, min(2, (k - j) % 30)) for j, a in enumerate(names) for k, b in enumerate(names)],
+                                  "avenue string, member string, hop int")
+    cut = even_slices(readings, readings.select("timestamp"), 6, "_slice")
+    sizes = [r["count"] for r in cut.groupBy("_slice").count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 200
+    sums = neighbors.reach_sums(cut, reach, "_slice", tasks=3)
+    sums.explain()
+    assert "Join" not in capsys.readouterr().out.split("FlatMapCoGroupsInArrow")[1].split("_latest")[0]
+    got = {r.reading_id: r for r in sums.collect()}
+    latest = {}
+    for k, avenue, _, index in sorted(rows, key=lambda r: (r[2], r[0])):
+        for hop in range(3):
+            members = [latest[b] for j, b in enumerate(names) if b in latest and min(2, (j - names.index(avenue)) % 30) == hop]
+            assert (got[k][f"sum_{hop}"], got[k][f"seen_{hop}"]) == (sum(members), len(members))
+        latest[avenue] = index
+    assert len(got) == len(rows)
