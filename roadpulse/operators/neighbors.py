@@ -81,6 +81,16 @@ def _earlier(rows: pa.Table, order: list[str]) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
 
 
+def _ten_decimals(x: np.ndarray) -> np.ndarray:
+    return np.where(np.abs(x) < 1e5, np.round(x, 10), x)
+
+
+def _steady(sums: np.ndarray) -> np.ndarray:
+    """Sums of such values to nine decimals, halves away from zero: the order of adding up leaves no trace."""
+    nine = np.copysign(np.floor(np.rint(np.abs(sums) * 1e10) / 10 + 0.5) / 1e9, sums)
+    return np.where(np.abs(sums) < 1e5, nine, sums)
+
+
 def _add_up(rows: pa.Table, states: pa.Table, order: list[str], hops: tuple, probe: str | None):
     """The rows of one slice that want a result, and the sum and number of latest values by hop for each."""
     rows = rows.sort_by([(name, "ascending") for name in order])
@@ -94,7 +104,7 @@ def _add_up(rows: pa.Table, states: pa.Table, order: list[str], hops: tuple, pro
     value = np.concatenate([states["_latest"].to_numpy(), rows["congestion_index"].to_numpy()]).astype(float)
     there = np.concatenate([states["_latest"].is_valid().to_numpy(), np.ones(n, bool)])
     by_place = np.argsort(place)
-    place, value, there = place[by_place], np.where(there, value, 0.0)[by_place], there[by_place]
+    place, value, there = place[by_place], _ten_decimals(np.where(there, value, 0.0))[by_place], there[by_place]
 
     sizes = pc.fill_null(pc.list_value_length(states["_members"]), 0).to_numpy().astype(np.int64)
     starts = np.cumsum(sizes) - sizes
@@ -115,7 +125,7 @@ def _add_up(rows: pa.Table, states: pa.Table, order: list[str], hops: tuple, pro
             for h in hops:
                 sums[h, a:b], seen[h, a:b] = values[level == h].sum(axis=0), known[level == h].sum(axis=0)
             a = b
-    return rows.take(pa.array(wanted)), sums, seen
+    return rows.take(pa.array(wanted)), _steady(sums), seen
 
 
 def reach_sums(readings: DataFrame, reach: DataFrame, bucket: str, hops=(0, 1, 2), order=ORDER,
