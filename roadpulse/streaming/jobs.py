@@ -538,14 +538,16 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
     values (most recent first) from earlier batches; they are placed before
     this batch's messages, so lags and neighbour values continue across
     batches.  ``weights`` are the six weights before this batch.  Returns
-    (predictions, moments row, new recent values, the persisted rows behind them).
+    (predictions, moments row, new recent values, the persisted frames behind them).
     """
     from roadpulse.plans.online import FEATURES, SCALED
 
     readings = continued_readings(batch, recent)
     sums = batch_sums(batch, readings, reach, keep=["timestamp", "congestion_index", "_probe"], probe=None)
     known = sums.withColumn("neighbor_congestion", mean_latest()).select(*readings.columns, "neighbor_congestion")
-    # Predictions, moments and the next batch's values all read these rows: compute them once per batch.
+    # The lags read the sums several times; predictions, moments and the next batch's values
+    # all read the lags: compute each once per batch.
+    known = known.persist(StorageLevel.MEMORY_AND_DISK)
     lagged = with_lags(known, bucket_seconds).persist(StorageLevel.MEMORY_AND_DISK)
     ex = TF.cyclic_hour(lagged.filter("_probe").select("*", *zero_filled_lags(), F.col("congestion_index").alias("label")),
                         "timestamp", tz)
@@ -562,7 +564,7 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
             aggs.append(F.avg(F.col(a) * F.col(b)).alias(f"g_{i}_{j}"))
         aggs.append(F.avg(F.col(a) * F.col("label")).alias(f"b_{i}"))
     moments = ex.agg(*aggs)
-    return predictions, moments, recent_values(lagged), lagged
+    return predictions, moments, recent_values(lagged), [lagged, known]
 
 
 WEIGHT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())]
@@ -588,7 +590,7 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
             recent = read_batch(spark, f"{state}/recent", batch_id - 1)
             before = read_batch(spark, f"{state}/weights", batch_id - 1).first()
             weights = [before[f"w{i}"] for i in range(1, 7)]
-        predictions, moments, new_recent, rows = learner_batch(batch, recent, weights, reach, scale,
+        predictions, moments, new_recent, held = learner_batch(batch, recent, weights, reach, scale,
                                                              step)
         write_batch(predictions, f"{folder}/predictions", batch_id)
         row = moments.first()
@@ -597,7 +599,8 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
             after = replay_weights([{**row.asDict(), "batch_date": None}], step, start=weights)[0][3]
         write_batch(spark.createDataFrame([(int(row["rows"]), *map(float, after))], WEIGHT_SCHEMA), f"{state}/weights", batch_id)
         write_batch(new_recent, f"{state}/recent", batch_id)
-        rows.unpersist()
+        for rows in held:
+            rows.unpersist()
         batch.unpersist()
 
     return write
