@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from roadpulse.functions import timefeatures as TF
 from roadpulse.functions.congestion import JAM_AT, is_missing
-from roadpulse.operators.ordered import series_lags, time_bucket
+from roadpulse.operators.ordered import time_bucket
 from roadpulse.plans import models, topic
 from roadpulse.plans.series import add_future_speed
 from roadpulse.session import finished_batches, fresh_path, read_batch, read_batches, write_batch
@@ -216,6 +216,10 @@ def resend_writer(folder: str, window: float = 3600.0):
 
     Remembers the last time that a value was sent, for as long as the window lasts.
     Null and empty values always pass.
+
+    Values are compared within time slices of eight windows.  A message goes to the next
+    slice as well if it still counts there, so each slice is complete in itself and the
+    values are moved once.
     """
     wide = int(window * 1_000_000)
 
@@ -223,18 +227,19 @@ def resend_writer(folder: str, window: float = 3600.0):
         rows = batch.select(*KEY, "publish_ts", "value", F.unix_micros("publish_ts").alias("_at"), F.lit(True).alias("_new"))
         telling = F.coalesce(F.length("value") > 0, F.lit(False))
         rows = _with(rows.where(telling), _before(batch.sparkSession, f"{folder}/sent", batch_id))
-        sliced = rows.withColumns({"_bucket": F.floor(F.col("_at") / F.lit(max(wide, 1))), "_sent": F.col("_at")}).repartition("value", "_bucket")
-        sent = series_lags(sliced, ["value"], ["_at", *KEY], "_bucket", ["_sent"], 1).persist(StorageLevel.MEMORY_AND_DISK)
-        repeat = F.coalesce(F.col("_at") - F.col("_sent_lag_1") <= wide, F.lit(False))
-        columns = [*KEY, "publish_ts", "value"]
-        write_batch(sent.where(F.col("_new") & ~repeat).select(*columns).unionByName(batch.where(~telling).select(*columns)),
+        own, last = (F.floor(at / F.lit(max(8 * wide, 1))) for at in (F.col("_at"), F.col("_at") + wide))
+        sliced = rows.drop("publish_ts").withColumn("_slice", F.explode_outer(F.sequence(own, last)))
+        before = F.lag("_at").over(Window.partitionBy("value", "_slice").orderBy("_at", *KEY))
+        repeat = F.coalesce(F.col("_at") - F.col("_before") <= wide, F.lit(False))
+        first = sliced.withColumn("_before", before).where(F.col("_new") & ~repeat & own.eqNullSafe(F.col("_slice")))
+        write_batch(first.select(*KEY, F.timestamp_micros("_at").alias("publish_ts"), "value")
+                         .unionByName(batch.where(~telling).select(*KEY, "publish_ts", "value")),
                     f"{folder}/messages", batch_id)
-        clock = sent.agg(F.max("_at")).first()[0]
-        last = F.max(F.struct("_at", *KEY, "publish_ts")).alias("s")
-        write_batch(sent.where(F.col("_at") >= F.lit((clock or 0) - wide)).groupBy("value").agg(last)
+        clock = rows.agg(F.max("_at")).first()[0]
+        newest = F.max(F.struct("_at", *KEY, "publish_ts")).alias("s")
+        write_batch(rows.where(F.col("_at") >= F.lit((clock or 0) - wide)).groupBy("value").agg(newest)
                         .select(*(f"s.{c}" for c in KEY), "s.publish_ts", "value", "s._at", F.lit(False).alias("_new")),
                     f"{folder}/sent", batch_id)
-        sent.unpersist()
 
     return write
 

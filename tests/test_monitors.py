@@ -66,3 +66,14 @@ def test_a_silence_is_reported_while_it_lasts(spark, tmp_path):
     for b, rows in enumerate(batches):
         write(messages(spark, rows), b)
     assert [alerts(b) for b in range(5)] == [[], [("B", 1040, "silent")], [("A", 1080, "silent")], [], [("A", 3000, "back")]]
+
+
+def test_resent_values_pass_again_after_the_window_and_are_moved_once(spark, tmp_path, monkeypatch):
+    at = [0, 3600, 28_799, 28_801, 32_401, 36_002]  # slices of the values begin at 0 and 28,800
+    rows = messages(spark, [(k, t, "A") for k, t in enumerate(at)])
+    monitors.resend_writer(str(tmp_path))(rows, 0)
+    assert sorted(r.msg_offset for r in read_batch(spark, str(tmp_path / "messages"), 0).collect()) == [0, 2, 5]
+    plans = {}
+    monkeypatch.setattr(monitors, "write_batch", lambda df, folder, b: plans.update({folder: df._jdf.queryExecution().toString()}))
+    monitors.resend_writer(str(tmp_path))(rows, 0)
+    assert plans[f"{tmp_path}/messages"].count("Exchange hashpartitioning") == 1
