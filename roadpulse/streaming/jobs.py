@@ -450,14 +450,15 @@ def full_reach(spark: SparkSession, root: str, hops: int = 2) -> DataFrame:
     return reach_of(spark, root, keys, hops)
 
 
-def batch_sums(batch: DataFrame, readings: DataFrame, reach: DataFrame, keep=(), probe: str | None = "_probe",
-               rows: int = 250_000) -> DataFrame:
+def batch_sums(readings: DataFrame, reach: DataFrame, keep=(), probe: str | None = "_probe", rows: int = 250_000) -> DataFrame:
     """Sums and counts of latest values by hop for the readings of one micro-batch.
 
-    The batch is cut into time slices of about ``rows`` messages.
+    The batch is cut into time slices of about ``rows`` readings.  They are read
+    several times, so the caller should have persisted them.
     """
-    slices = -(-batch.count() // rows)
-    cut = even_slices(readings, batch.select(F.unix_micros("publish_ts").alias("_pos")), slices, "_slice")
+    times = readings.where("_probe").select("_pos")
+    slices = -(-times.count() // rows)
+    cut = even_slices(readings, times, slices, "_slice")
     return reach_sums(cut, reach, "_slice", order=["_pos", *KEY], key="_mid", probe=probe, keep=keep, tasks=slices)
 
 
@@ -466,7 +467,7 @@ def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame)
 
     ``latest`` (avenue, congestion_index) is the state carried in from the
     previous batch: each avenue's latest value, placed before every message
-    of this batch.  Returns (results, new latest).
+    of this batch.  Returns (results, new latest, the persisted readings behind them).
     """
     readings = topic.usable_readings(batch).select(
         "avenue", "congestion_index", "msg_partition", "msg_offset",
@@ -479,12 +480,14 @@ def neighbor_batch(batch: DataFrame, latest: DataFrame | None, reach: DataFrame)
             F.struct(F.lit(-1).alias("msg_partition"), F.lit(-1).cast("long").alias("msg_offset"))
              .alias("_mid"), F.lit(False).alias("_probe"))
         readings = readings.unionByName(carried)
-    result = batch_sums(batch, readings, reach).select(
+    # Decoding takes most of the time, and the readings are needed several times.
+    readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
+    result = batch_sums(readings, reach).select(
         "_mid.msg_partition", "_mid.msg_offset", "avenue", mean_latest().alias("neighbor_congestion"))
     order = F.struct("_pos", "msg_partition", "msg_offset")
     new_latest = (readings.groupBy("avenue")
                           .agg(F.max_by("congestion_index", order).alias("congestion_index")))
-    return result, new_latest
+    return result, new_latest, readings
 
 
 def neighbor_writer(output: str, state: str, reach: DataFrame):
@@ -495,14 +498,12 @@ def neighbor_writer(output: str, state: str, reach: DataFrame):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         # Only the first batch starts with nothing seen; state that can't be read stops the query.
-        latest = read_batch(spark, state, batch_id - 1) if batch_id else None
-        result, new_latest = neighbor_batch(batch, latest, reach)
+        latest = read_batch(batch.sparkSession, state, batch_id - 1) if batch_id else None
+        result, new_latest, held = neighbor_batch(batch, latest, reach)
         write_batch(new_latest, state, batch_id)
         write_batch(result, output, batch_id)
-        batch.unpersist()
+        held.unpersist()
 
     return write
 
@@ -542,8 +543,8 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
     """
     from roadpulse.plans.online import FEATURES, SCALED
 
-    readings = continued_readings(batch, recent)
-    sums = batch_sums(batch, readings, reach, keep=["timestamp", "congestion_index", "_probe"], probe=None)
+    readings = continued_readings(batch, recent).persist(StorageLevel.MEMORY_AND_DISK)
+    sums = batch_sums(readings, reach, keep=["timestamp", "congestion_index", "_probe"], probe=None)
     known = sums.withColumn("neighbor_congestion", mean_latest()).select(*readings.columns, "neighbor_congestion")
     # The lags read the sums several times; predictions, moments and the next batch's values
     # all read the lags: compute each once per batch.
@@ -564,7 +565,7 @@ def learner_batch(batch: DataFrame, recent: DataFrame | None, weights, reach: Da
             aggs.append(F.avg(F.col(a) * F.col(b)).alias(f"g_{i}_{j}"))
         aggs.append(F.avg(F.col(a) * F.col("label")).alias(f"b_{i}"))
     moments = ex.agg(*aggs)
-    return predictions, moments, recent_values(lagged), [lagged, known]
+    return predictions, moments, recent_values(lagged), [lagged, known, readings]
 
 
 WEIGHT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())]
@@ -584,7 +585,6 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         recent, weights = None, [0.0] * 6
         if batch_id:  # only the first batch starts with nothing seen and zero weights
             recent = read_batch(spark, f"{state}/recent", batch_id - 1)
@@ -601,7 +601,6 @@ def learner_writer(folder: str, state: str, reach: DataFrame, scale: float = 100
         write_batch(new_recent, f"{state}/recent", batch_id)
         for rows in held:
             rows.unpersist()
-        batch.unpersist()
 
     return write
 

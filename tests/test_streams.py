@@ -198,3 +198,15 @@ def test_a_message_without_an_avenue_is_forecast(spark, tmp_path):
     messages = spark.createDataFrame([(0, 1, value)], "msg_partition int, msg_offset long, value binary")
     [r] = jobs.forecast_stream(messages, models.load_model(spark, str(tmp_path / "forest"))).collect()
     assert r.avenue is None and r.predicted_speed_30_min > 0
+
+
+def test_neighbour_readings_are_decoded_once_per_batch(spark):
+    # Messages made up for the test.
+    batch = spark.createDataFrame(
+        [(0, k, bytearray(b'{"avenue": "%s", "timestamp": %d, "current_speed": 20, "free_flow_speed": 40}' % (a, k))) for k, a in enumerate([b"A", b"B", b"A"])],
+        "msg_partition int, msg_offset long, value binary").withColumn("publish_ts", F.timestamp_seconds("msg_offset"))
+    reach = spark.createDataFrame([("A", "A", 0), ("A", "B", 1), ("B", "B", 0)], "avenue string, member string, hop int")
+    result, latest, readings = jobs.neighbor_batch(batch, None, reach)
+    assert readings.is_cached
+    assert [r.neighbor_congestion for r in result.orderBy("msg_offset").collect()] == [0.0, 0.0, 50.0]
+    readings.unpersist()
