@@ -94,10 +94,10 @@ def error_report(spark: SparkSession, scored: DataFrame, label: str) -> DataFram
     return spark.createDataFrame(report.collect(), REPORT_SCHEMA)
 
 
-def _same_predictions(a: DataFrame, b: DataFrame, key: str = "reading_id") -> bool:
-    diff = (a.select(key, F.col("prediction").alias("_a"))
-             .join(b.select(key, F.col("prediction").alias("_b")), key)
-             .agg(F.max(F.abs(F.col("_a") - F.col("_b")))).first()[0])
+def _same_predictions(rows: DataFrame, a: PipelineModel, b: PipelineModel) -> bool:
+    """Whether both models predict the same for every row; each row is scored by one after the other, without a join."""
+    first = a.transform(rows).select(*rows.columns, F.col("prediction").alias("_first"))
+    diff = b.transform(first).agg(F.max(F.abs(F.col("_first") - F.col("prediction")))).first()[0]
     return diff is None or diff == 0.0
 
 
@@ -107,20 +107,19 @@ def train_speed_model(spark: SparkSession, root: str, path: str | None = None):
     The training rows are persisted for fitting and scoring; the caller
     releases them (``Trained.rows.unpersist()``) when done.
     """
-    # Each step of the trees runs a task per partition and merges their sums, so few well-filled ones pay off.
+    # Each step of the trees runs a task per partition and merges their sums, which hold a bin for every avenue:
+    # few well-filled partitions pay off.
     rows = (with_split(gbt_training_set(spark, root))
-            .repartition(tables.task_count(spark, root, "speed_history"), "reading_id").persist(StorageLevel.MEMORY_AND_DISK))
+            .repartition(tables.task_count(spark, root, "speed_history", 2_000_000), "reading_id").persist(StorageLevel.MEMORY_AND_DISK))
     train = rows.filter("is_train")
     avenues = train.select("avenue").distinct().count()
     model = speed_pipeline(avenues).fit(train)
     target = new_version(path or gbt_model_path(spark, root))
     model.write().save(target)
     finish(spark, target)
-    scored = model.transform(rows)
-    reloaded = PipelineModel.load(target).transform(rows)
-    if not _same_predictions(scored, reloaded):
+    if not _same_predictions(rows, model, PipelineModel.load(target)):
         raise RuntimeError("reloaded speed model predicts differently")
-    return Trained(model, scored, rows)
+    return Trained(model, model.transform(rows), rows)
 
 
 def gbt_speed_training(spark: SparkSession, root: str) -> DataFrame:
@@ -166,10 +165,9 @@ def train_forest_model(spark: SparkSession, root: str, path: str | None = None):
     target = new_version(path or forest_model_path(spark, root))
     model.write().save(target)
     finish(spark, target)
-    scored = model.transform(rows)
-    if not _same_predictions(scored, PipelineModel.load(target).transform(rows)):
+    if not _same_predictions(rows, model, PipelineModel.load(target)):
         raise RuntimeError("reloaded forest predicts differently")
-    return Trained(model, scored, rows)
+    return Trained(model, model.transform(rows), rows)
 
 
 def forest_forecast_training(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,11 @@ def test_trees_grow_on_few_well_filled_partitions(spark, small_root):
     trained = models.train_speed_model(spark, small_root)
     assert trained.rows.rdd.getNumPartitions() == tasks
     trained.rows.unpersist()
+
+
+def test_models_are_compared_row_by_row_even_where_ids_repeat(spark):
+    rows = spark.createDataFrame([(1, 8, 1, float(v), 50.0, v + 1.0) for v in range(40)],
+                                 "reading_id long, hour int, day_of_week int, current_speed double, free_flow_speed double, label_speed double")
+    one, other = (models.forest_pipeline(num_trees=n).fit(rows) for n in (2, 3))
+    assert models._same_predictions(rows, one, one)
+    assert not models._same_predictions(rows, one, other)
