@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from roadpulse.llm import texts
@@ -185,14 +187,43 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def ids_of(path: str, column: pa.Array) -> pa.Array:
+    """Ids of every text of an Arrow column."""
+    found = [encoder(path).encode(part) for part in texts.pieces(column)]
+    ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
+    ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(size for _, size in found)]))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
+
+@cache
+def token_strings(path: str) -> pa.Array:
+    """The string of every token, by id."""
+    tokenizer = encoder(path).tokenizer
+    return pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], pa.string())
+
+
+def text_of(path: str, column: pa.Array) -> pa.Array:
+    """The text that the ids of every row of an Arrow column stand for."""
+    tokenizer = encoder(path).tokenizer
+    if tokenizer.decoder is not None:
+        return pa.array(tokenizer.decode_batch(column.to_pylist(), skip_special_tokens=False), pa.string())
+    # Without a decoder the library joins the tokens' strings with blanks.
+    at = column.offsets.to_numpy().astype(np.int64)
+    parts, start = [], 0
+    while start < len(column):  # about a million ids at a time, one text at least
+        end = max(start + 1, int(np.searchsorted(at, at[start] + (1 << 20), "right")) - 1)
+        words = token_strings(path).take(column.values.slice(at[start], at[end] - at[start]))
+        lists = pa.ListArray.from_arrays(pa.array(at[start:end + 1] - at[start], pa.int32()), words)
+        parts.append(pc.binary_join(lists, " "))
+        start = end
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def encode_column(path: str, text: str = "text") -> Column:
     """Ids of a text column as array<int>."""
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        found = [encoder(path).encode(part) for part in texts.pieces(column)]
-        ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
-        ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(size for _, size in found)]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+        return ids_of(path, column)
 
     return encode(F.col(text))
 
@@ -201,20 +232,7 @@ def decode_column(path: str, ids: str = "ids") -> Column:
     """Text of an id column."""
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        tokenizer = encoder(path).tokenizer
-        if tokenizer.decoder is not None:
-            return pa.array(tokenizer.decode_batch(column.to_pylist(), skip_special_tokens=False), pa.string())
-        # Without a decoder the library joins the tokens' strings with blanks.
-        strings = pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], pa.string())
-        at = column.offsets.to_numpy().astype(np.int64)
-        parts, start = [], 0
-        while start < len(column):  # about a million ids at a time, one text at least
-            end = max(start + 1, int(np.searchsorted(at, at[start] + (1 << 20), "right")) - 1)
-            words = strings.take(column.values.slice(at[start], at[end] - at[start]))
-            lists = pa.ListArray.from_arrays(pa.array(at[start:end + 1] - at[start], pa.int32()), words)
-            parts.append(pc.binary_join(lists, " "))
-            start = end
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        return text_of(path, column)
 
     return decode(F.col(ids))
 
@@ -229,9 +247,29 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode_column(path))
 
 
+def encode_and_check(docs: DataFrame, path: str) -> DataFrame:
+    """doc_id, ids and the decoded text of every document.
+
+    Texts are encoded once and decoded right away, a slice at a time, so that a task
+    never holds the ids and decoded texts of all the rows that Spark hands it at once.
+    """
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
+
+    def both(batches):
+        for batch in batches:
+            start = 0
+            for part in texts.pieces(batch["text"]):
+                ids = ids_of(path, part)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(part)), ids, text_of(path, ids)], schema.names)
+                start += len(part)
+
+    return docs.select("doc_id", "text").mapInArrow(both, schema)
+
+
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
     """Ids and decoded text of every document, as digests: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    both = decode_documents(encode_documents(docs, path), path)
+    both = encode_and_check(docs, path)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

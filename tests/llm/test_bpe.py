@@ -52,3 +52,15 @@ def test_digests(spark, library):
     assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
     assert row.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
     assert bpe.round_trip(docs.limit(0), bpe.default_vocabulary()).count() == 0
+
+
+def test_texts_are_encoded_and_decoded_a_slice_at_a_time(spark, library):
+    rows = [(k, t) for k, t in enumerate(odd_texts() * 3)]
+    got = {r.doc_id: r for r in bpe.encode_and_check(
+        spark.createDataFrame(rows, "doc_id long, text string"), bpe.default_vocabulary()).collect()}
+    assert len(got) == len(rows)
+    for k, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert (got[k].ids, got[k].decoded) == (ids, library.decode(ids, skip_special_tokens=False)), k
+    plan = bpe.round_trip(spark.createDataFrame(rows, "doc_id long, text string"), bpe.default_vocabulary())._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
