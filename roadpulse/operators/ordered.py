@@ -150,6 +150,15 @@ def last_value_before(probes: DataFrame, observations: DataFrame, key: list[str]
              .select(*probe_cols, out))
 
 
+def walk_slices(u: DataFrame, key: list[str], order: list[str], bucket: str, out: str) -> DataFrame:
+    """Append ``out``: the first observation at or after each row within its slice (see :func:`walk_forward`)."""
+    # Walk each slice backwards: the running last observation is the first at or after.
+    w = (Window.partitionBy(*key, bucket)
+               .orderBy(*[F.col(c).desc() for c in order], F.col("_kind").desc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return u.withColumn(out, F.last("_obs", ignorenulls=True).over(w))
+
+
 def walk_forward(u: DataFrame, key: list[str], order: list[str], bucket: str,
                  out: str) -> DataFrame:
     """Forward as-of walk over probes and observations already in one DataFrame.
@@ -162,11 +171,7 @@ def walk_forward(u: DataFrame, key: list[str], order: list[str], bucket: str,
     that same shuffled data.
     """
     u = u.repartition(*key, bucket)
-    # Walk each slice backwards: the running last observation is the first at or after.
-    w = (Window.partitionBy(*key, bucket)
-               .orderBy(*[F.col(c).desc() for c in order], F.col("_kind").desc())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    walked = u.withColumn("_walk", F.last("_obs", ignorenulls=True).over(w))
+    walked = walk_slices(u, key, order, bucket, "_walk")
 
     # First observation of each slice (the count keeps every column referenced,
     # so this branch reads the same shuffled data as the walk above).

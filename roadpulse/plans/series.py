@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import timefeatures as T
 from roadpulse.functions.congestion import JAM_AT, congestion_index, is_missing
 from roadpulse.operators.graph import avenue_adjacency
-from roadpulse.operators.ordered import series_lags, time_bucket, walk_forward
+from roadpulse.operators.ordered import series_lags, time_bucket, walk_slices
 from roadpulse.sources import tables
 
 SERIES_ORDER = ["timestamp", "reading_id"]
@@ -129,7 +129,9 @@ def add_future_speed(df: DataFrame, horizon: float = 1800.0, tolerance: float =
 
     Every reading yields, in one pass, a probe at ``t + horizon`` (carrying
     the reading's own columns) and an observation at ``t``; one forward walk
-    per (avenue, slice) then finds each probe's next observation.
+    per (avenue, slice) then finds each probe's next observation.  An observation
+    also goes to the slices before that it can be in range of, so each slice is
+    complete in itself and the readings are moved once.
     """
     own = [c for c in df.columns if c != "_bucket"]
     shifted = F.col("timestamp") + F.lit(float(horizon))
@@ -140,14 +142,15 @@ def add_future_speed(df: DataFrame, horizon: float = 1800.0, tolerance: float =
                      time_bucket(shifted, bucket_seconds).alias("_bucket"),
                      F.lit(None).cast(types["seen"].dataType).alias("_obs"),
                      F.struct(*[F.col(c) for c in own]).alias("_row"))
-    obs = F.struct(F.lit(0).alias("_kind"), F.col("timestamp").alias("_t"),
-                   F.col(row_id).alias("_id"),
-                   time_bucket(F.col("timestamp"), bucket_seconds).alias("_bucket"),
-                   seen.alias("_obs"),
-                   F.lit(None).cast(df.select(F.struct(*[F.col(c) for c in own]).alias("r"))
-                                      .schema["r"].dataType).alias("_row"))
-    u = df.select("avenue", F.inline(F.array(probe, obs)))
-    hit = walk_forward(u, ["avenue"], ["_t", "_id"], "_bucket", "_next")
+    no_row = F.lit(None).cast(df.select(F.struct(*[F.col(c) for c in own]).alias("r")).schema["r"].dataType)
+    # A millisecond more than the tolerance makes up for rounding at the edge of a slice.
+    slices = [F.coalesce(time_bucket(t, bucket_seconds), F.lit(0).cast("long"))
+              for t in (F.col("timestamp") - F.lit(tolerance + 0.001), F.col("timestamp"))]
+    obs = F.transform(F.sequence(*slices), lambda b: F.struct(
+        F.lit(0).alias("_kind"), F.col("timestamp").alias("_t"), F.col(row_id).alias("_id"), b.alias("_bucket"),
+        seen.alias("_obs"), no_row.alias("_row")))
+    u = df.select("avenue", F.inline(F.concat(F.array(probe), obs)))
+    hit = walk_slices(u.repartition("avenue", "_bucket"), ["avenue"], ["_t", "_id"], "_bucket", "_next").where("_kind = 1")
     in_range = F.col("_next.timestamp") <= F.col("_t") + F.lit(float(tolerance))
     return hit.select("_row.*",
                       F.when(in_range, F.col("_next.current_speed")).alias("label_speed"),

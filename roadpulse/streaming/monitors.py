@@ -105,16 +105,21 @@ def forecast_check_writer(folder: str, model, max_delay: float = 3600.0, horizon
     def write(batch: DataFrame, batch_id: int) -> None:
         delay = F.unix_micros("publish_ts") / 1_000_000 - F.col("timestamp")
         fields = ["avenue", "timestamp", "current_speed", "free_flow_speed"]
-        decoded = (decode_readings(batch, keep=[*ARRIVAL, "value"]).select(*ARRIVAL, "value", *fields)
-                   .withColumn("_timely", F.coalesce(delay.between(0, max_delay), F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK))
+        # A digest stands for the bytes of a timely message, so that whole values are neither kept nor moved.
+        decoded = (decode_readings(batch, keep=[*ARRIVAL, "value"])
+                   .withColumn("_timely", F.coalesce(delay.between(0, max_delay), F.lit(False)))
+                   .select(*ARRIVAL, *fields, "_timely", F.when(~F.col("_timely"), F.col("value")).alias("value"),
+                           F.when(F.col("_timely"), F.unhex(F.sha2("value", 256))).alias("said")).persist(StorageLevel.MEMORY_AND_DISK))
         write_batch(decoded.where("not _timely").select(*ARRIVAL, "value"), f"{folder}/untimely", batch_id)
 
         arrival = F.struct(*ARRIVAL)
         fresh = decoded.where("_timely and avenue is not null").select(
-            F.sha2("value", 256).alias("said"), arrival.alias("arrival"), *fields, F.lit(None).cast(decoded.select(arrival.alias("a")).schema["a"].dataType).alias("checked"))
-        known = _with(fresh, _before(batch.sparkSession, f"{folder}/readings", batch_id))
+            "said", arrival.alias("arrival"), *fields, F.lit(None).cast(decoded.select(arrival.alias("a")).schema["a"].dataType).alias("checked"))
+        before = _before(batch.sparkSession, f"{folder}/readings", batch_id)
+        known = _with(fresh, None if before is None else before.withColumn("said", F.unhex("said")))
         # Of messages with the same bytes the first to arrive counts.
-        firsts = known.groupBy("said").agg(F.min_by(F.struct(*[c for c in known.columns if c != "said"]), "arrival").alias("r")).select("said", "r.*")
+        firsts = known.groupBy("said").agg(F.min_by(F.struct(*[c for c in known.columns if c != "said"]), "arrival").alias("r"))
+        firsts = firsts.select("said", "r.*").persist(StorageLevel.MEMORY_AND_DISK)
         rows = add_future_speed(firsts, horizon, tolerance, bucket_seconds=3600, row_id="arrival").persist(StorageLevel.MEMORY_AND_DISK)
 
         new = rows.where(~(is_missing("label_speed") | is_missing("current_speed") | is_missing("free_flow_speed"))
@@ -125,9 +130,9 @@ def forecast_check_writer(folder: str, model, max_delay: float = 3600.0, horizon
                     f"{folder}/checks", batch_id)
         clock = rows.agg(F.max(F.unix_micros("arrival.publish_ts")) / 1_000_000).first()[0]
         write_batch(rows.where(F.col("timestamp") >= F.lit((clock or 0.0) - max_delay - horizon - tolerance))
-                        .select("said", "arrival", *fields, F.col("label_arrival").alias("checked")), f"{folder}/readings", batch_id)
-        rows.unpersist()
-        decoded.unpersist()
+                        .select(F.hex("said").alias("said"), "arrival", *fields, F.col("label_arrival").alias("checked")), f"{folder}/readings", batch_id)
+        for held in (rows, firsts, decoded):
+            held.unpersist()
 
     return write
 

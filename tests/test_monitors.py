@@ -77,3 +77,16 @@ def test_resent_values_pass_again_after_the_window_and_are_moved_once(spark, tmp
     monkeypatch.setattr(monitors, "write_batch", lambda df, folder, b: plans.update({folder: df._jdf.queryExecution().toString()}))
     monitors.resend_writer(str(tmp_path))(rows, 0)
     assert plans[f"{tmp_path}/messages"].count("Exchange hashpartitioning") == 1
+
+
+def test_forecasts_are_checked_on_digests_that_are_sorted_out_once(spark, tmp_path, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look(firsts, *args, **kwargs):
+        assert firsts.is_cached and firsts.schema["said"].dataType.typeName() == "binary"
+        raise Seen
+
+    monkeypatch.setattr(monitors, "add_future_speed", look)
+    with pytest.raises(Seen):
+        monitors.forecast_check_writer(str(tmp_path), None)(messages(spark, [(1, 0, "A")]), 0)
