@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import cache
 from itertools import chain, repeat
 
@@ -95,10 +96,54 @@ def agreement(side: list, window: list, begin: int, end: int) -> tuple[int, int]
 
 #: Lower-case words of Latin letters in UTF-8: a to z, ß to ÿ without the division sign.
 LATIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
-#: A single stop or comma between such a letter and white space is a piece of its own.
-LONE_STOP = re.compile(rb"([.,])(?=[ \n\t\r\x0b\f]|$)(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))")
-#: Stands between texts; this byte occurs in no UTF-8 text.
-BETWEEN = b"\xff"
+#: After a letter these begin a piece of their own; an apostrophe may go with the letters behind it.
+STOPS = string.punctuation.replace("'", "")
+
+
+def _among(*spans: tuple[int, int], without: int | None = None) -> np.ndarray:
+    """For every byte whether it lies in one of the spans."""
+    table = np.zeros(256, bool)
+    for first, last in spans:
+        table[first:last + 1] = True
+    if without is not None:
+        table[without] = False
+    return table
+
+
+SPACE = _among((9, 13), (32, 32))
+CAPITAL, SMALL = _among((ord("A"), ord("Z"))), _among((ord("a"), ord("z")))
+#: Second bytes of À to Þ and of ß to ÿ; the first one is always 0xC3.
+ACCENTED_CAPITAL, ACCENTED_SMALL = _among((0x80, 0x9E), without=0x97), _among((0x9F, 0xBF), without=0xB7)
+
+
+def _letters(data: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Where letters of one byte, or of 0xC3 and a second byte, end."""
+    found = one[data]
+    found[1:] |= (data[:-1] == 0xC3) & two[data[1:]]
+    return found
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with Latin letters in lower case, but for those with a combining mark, which may fit one case only."""
+    capital = _letters(data, CAPITAL, ACCENTED_CAPITAL)
+    capital[:-1] &= (data[1:] & 0xFE) != 0xCC  # U+0300 to U+036F and a few more
+    return data + (capital.view(np.uint8) << 5)
+
+
+def cut_words(data: np.ndarray, offsets: np.ndarray, stops: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Words of texts that lie end to end, and the n+1 offsets of the texts in them.
+
+    Words end at white space, at the end of a text, and between a small Latin letter and one of the ``stops``.
+    """
+    inside = ~SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | (_letters(data, SMALL, ACCENTED_SMALL)[:-1] & stops[data[1:]])
+    firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[firsts] = inside[firsts]
+    starts = np.flatnonzero(begins)
+    ends = np.append(np.cumsum(inside)[starts] - 1, np.count_nonzero(inside))
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[inside])])
+    return words, np.searchsorted(starts, offsets)
 
 
 def byte_letters() -> dict[int, int]:
@@ -119,13 +164,15 @@ class WordEncoder:
         if one("One two.") != one("one") + one("two") + one("."):
             raise ValueError("the vocabulary keeps white space or capitals; texts can't be cut into words")
         self.marks = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.stops = np.zeros(256, bool)
+        self.stops[[ord(m) for m in STOPS if one(f"one{m}{m}") == one("one") + one(m + m)]] = True
         self.letters = byte_letters()
         self.plain = all(one(w) == self._word(w.encode()) for w in ("wonder", "größe", "señoría", "ÿà"))
         self.tree, self.cached = TreeEncoder(self.tokenizer), cached
         self.forget()
 
     def forget(self):
-        self.number, self.used = {BETWEEN: 0}, 0
+        self.number, self.used = {}, 0
         self.start, self.size = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
         self.ids = np.zeros(1 << 18, np.int32)
 
@@ -160,21 +207,26 @@ class WordEncoder:
         """All ids of the texts in a row, and how many each text has."""
         if len(self.number) > self.cached:
             self.forget()
-        raw = (b" " + BETWEEN + b" ").join([*column.cast(pa.large_binary()).fill_null(b"").to_pylist(), b""])
-        lowered = raw.lower()
-        if not any(mark in lowered for mark in self.marks):  # special tokens count in their own spelling only
-            raw = lowered
-        words = LONE_STOP.sub(rb" \1", raw).split()
-        number = np.fromiter(map(self.number.get, words, repeat(-1)), np.int32, len(words))
-        new = np.flatnonzero(number < 0)
-        if len(new):
-            self.learn(list({words[k] for k in new.tolist()}))
-            number[new] = [self.number[words[k]] for k in new.tolist()]
+        data, offsets = texts.utf8(column)
+        lowered = lower_case(data)
+        raw = lowered.tobytes()
+        if any(mark in raw for mark in self.marks):  # special tokens count whole and in their own spelling only
+            words, at = cut_words(data, offsets, np.zeros(256, bool))
+        else:
+            words, at = cut_words(lowered, offsets, self.stops)
+        found = words.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        number = np.fromiter(map(self.number.get, distinct, repeat(-1)), np.int32, len(distinct))
+        new = np.flatnonzero(number < 0).tolist()
+        if new:
+            self.learn([distinct[k] for k in new])
+            number[new] = [self.number[distinct[k]] for k in new]
+        number = number[found.indices.to_numpy()]
         size = self.size[number]
-        ends = np.cumsum(size)
-        place = np.repeat(self.start[number] - ends + size, size)
+        ends = np.append(0, np.cumsum(size))
+        place = np.repeat(self.start[number] - ends[:-1], size)
         place += np.arange(len(place))
-        return self.ids[place], np.diff(ends[number == 0], prepend=0)
+        return self.ids[place], np.diff(ends[at])
 
 
 _encoders: dict[str, WordEncoder] = {}

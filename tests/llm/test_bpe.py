@@ -2,6 +2,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,3 +65,18 @@ def test_texts_are_encoded_and_decoded_a_slice_at_a_time(spark, library):
         assert (got[k].ids, got[k].decoded) == (ids, library.decode(ids, skip_special_tokens=False)), k
     plan = bpe.round_trip(spark.createDataFrame(rows, "doc_id long, text string"), bpe.default_vocabulary())._jdf.queryExecution().toString()
     assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
+def test_words_are_encoded_once_whatever_marks_follow(library):
+    encoder = bpe.WordEncoder(bpe.default_vocabulary())
+    texts = ["Größe größe!! GRÖSSE### größe,%%% don't. it's", "größe", None, " \t", "!größe$ a.b'll:", "ß"]
+    ids, sizes = encoder.encode(pa.array(texts))
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == sum(want, [])
+    assert {w for w in encoder.number if w.startswith("größe".encode())} == {"größe".encode()}
+
+
+def test_letters_with_combining_marks_keep_their_case(library):
+    texts = ["H̱ ẖ J̌ T̈a W̊", "Ét Ẹ́ ̱", "H", "̱H×Þ÷"]
+    ids, _ = bpe.WordEncoder(bpe.default_vocabulary()).encode(pa.array(texts))
+    assert ids.tolist() == sum((library.encode(t, add_special_tokens=False).ids for t in texts), [])
